@@ -5,8 +5,10 @@ Two formats are supported:
 * **plain lines** (the default export): values joined by commas with no
   quoting, null written as ``null``, header first. Cheap and readable, but a
   comma inside a value makes the line ambiguous.
-* **quoted CSV**: every value quoted, quotes doubled, null left empty and an
-  empty string written as ``""``, so any text reads back unchanged.
+* **quoted CSV**: values holding a comma, quote or line break are quoted,
+  quotes are doubled, surrounding spaces are kept, null is an empty unquoted
+  field and empty text is ``""``, so any text reads back unchanged. (Quoting
+  every value would not do: Spark then writes null as ``""`` too.)
 
 A single-file export is written by one task after a shuffle to one
 partition (the stage before it stays parallel) and then renamed to exactly
@@ -26,26 +28,34 @@ from pyspark.sql import types as T
 from summit.functions.render import delimited_line, header_line
 from summit.sources import files
 
-# Writer and reader options of the quoted format: quote every value, double
-# embedded quotes, keep surrounding spaces, null as an unquoted empty field.
+# Writer options of the quoted format: quote where needed, double embedded
+# quotes, keep surrounding spaces, null as an unquoted empty field and empty
+# text as a quoted empty field.
 QUOTED_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
+    "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
 }
 
+# Reading the quoted format: an unquoted empty field is null and a quoted
+# empty field is empty text. The reader maps unquoted empty fields to its
+# ``nullValue`` and then turns every field equal to it into null, so that
+# marker must differ from ``""``; a lone NUL character is used, which means a
+# value consisting of exactly one NUL character would read back as null.
+READ_NULL_MARKER = "\u0000"
+
 QUOTED_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": READ_NULL_MARKER,
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",
@@ -69,6 +79,7 @@ def _single_file(spark: SparkSession, parts_dir: str, target: str) -> str:
     if len(written) != 1:
         raise RuntimeError(f"expected one part file in {parts_dir}, found {len(written)}")
     files.rename(spark, written[0], target)
+    files.drop_checksum_sidecar(spark, target)
     files.delete_own_folder(spark, parts_dir)
     return target
 

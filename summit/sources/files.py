@@ -55,6 +55,15 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def drop_checksum_sidecar(spark: SparkSession, path: str) -> None:
+    """Remove the hidden ``.<name>.crc`` file a checksumming local file system
+    keeps beside ``path``, when this library just wrote ``path`` itself."""
+    fs, p = _jvm_path(spark, path)
+    sidecar = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".crc")
+    if fs.exists(sidecar):
+        fs.delete(sidecar, False)
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, p = _jvm_path(spark, path)
