@@ -25,10 +25,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     """``df`` sorted by ``order`` with a 1-based ``name`` column giving each row's place.
 
     Rows that are equal on every ordering value take consecutive positions
-    in some order. The sorted rows are persisted so the offsets and the
+    in some order. A unique row id is the last sort key, so even a value
+    shared by a third of the rows is spread over many range partitions
+    instead of one. The sorted rows are persisted so the offsets and the
     positions come from the same sort.
     """
-    sorted_rows = df.orderBy(*order).select(
+    with_id = df.withColumn("_tiebreak", F.monotonically_increasing_id())
+    sorted_rows = with_id.orderBy(*order, F.col("_tiebreak")).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_INDEX_MASK)).alias("_index"),

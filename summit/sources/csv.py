@@ -104,10 +104,12 @@ def write_single_csv(df: DataFrame, prefix: str, quoted: bool = False) -> str:
             files.delete_own_folder(spark, parts_dir)
             _header_only(spark, df.columns, parts_dir)
     else:
-        header = spark.createDataFrame([(0, header_line(df.columns))], "_tag int, value string")
-        body = df.select(F.lit(1).alias("_tag"), delimited_line(df.columns).alias("value"))
-        lines = header.unionAll(body).repartition(1).sortWithinPartitions("_tag").select("value")
-        lines.write.text(parts_dir)
+        # The rendering stays parallel; one shuffle gathers the lines into one
+        # partition, and coalescing the header's partition with it keeps the
+        # partition order, so the header is written first without a sort.
+        header = spark.createDataFrame([(header_line(df.columns),)], "value string").coalesce(1)
+        body = df.select(delimited_line(df.columns).alias("value")).repartition(1)
+        header.unionAll(body).coalesce(1).write.text(parts_dir)
     return _single_file(spark, parts_dir, target)
 
 
