@@ -151,6 +151,25 @@ def measure_diff(
     return joined.where((lm != rm) | lm.isNull() | rm.isNull())
 
 
+def repeated_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Keys carried by more than one row, which multiply in the key-matched diffs.
+
+    Output: the keys, ``rows`` (repeats counted) and ``distinct_rows``
+    (distinct whole rows, nulls equal). Null keys are left out, since they
+    never pair. Counted by a two-level aggregate, combined map-side.
+    """
+    keys = _keys(keys)
+    present = df
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    copies = present.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        copies.groupBy(*keys)
+        .agg(F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+        .where(F.col("rows") > 1)
+    )
+
+
 def count_report(
     left: DataFrame,
     right: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from summit.operators import compare, setops
 from summit.plans import tables
 from summit.plans.jobs import expected_top_rows, reconcile_job, summary_of, top_record_job
+from summit.plans.winners import top_name_per_year
 from summit.schema import BIRTH_SCHEMA, NUMBER, YEAR
 from summit.session import new_work_dir
 from summit.sources.csv import read_csv
@@ -124,11 +125,25 @@ def expected_reported_full_join(spark: SparkSession, data_dir: str) -> DataFrame
 
 def winners_vs_reported_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years where the computed winner and the reported row differ, or only one exists."""
-    from summit.plans.winners import top_name_per_year
-
     return compare.row_diff(
         top_name_per_year(spark, data_dir),
         tables.reported_top_names(spark, data_dir),
         [YEAR],
         prefixes=("computed_", "reported_"),
     )
+
+
+def winners_vs_reported_measure_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years where the computed winner's count and the reported count differ or one is missing."""
+    return compare.measure_diff(
+        top_name_per_year(spark, data_dir),
+        tables.reported_top_names(spark, data_dir),
+        [YEAR],
+        NUMBER,
+        prefixes=("computed_", "reported_"),
+    )
+
+
+def reported_repeated_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years the reported table carries more than once: they multiply in the year-matched diffs."""
+    return compare.repeated_keys(tables.reported_top_names(spark, data_dir), [YEAR])
