@@ -32,7 +32,7 @@ def test_reads_every_record_from_several_files_and_blocks(spark, tmp_out):
     assert bag(df.collect()) == bag(ROWS * 50 + ROWS[:3])
 
 
-def test_reference_test_rows_filtered_to_1960(spark, tmp_out):
+def test_year_filter_after_avro_scan(spark, tmp_out):
     write_avro(spark, f"{tmp_out}/in.avro", birth_schema(nullable=False), ROWS[:3] + [("TX", "F", 1961, "Ann", 1)])
     rows = read_avro(spark, f"{tmp_out}/in.avro").where("year = 1960").collect()
     assert bag(rows) == bag(ROWS[:3])

@@ -36,8 +36,8 @@ def names(rows):
     return sorted(r["name"] for r in rows)
 
 
-def test_reference_rows_keep_the_largest_count(spark):
-    # The three 1960 records of the original job's test.
+def test_three_records_of_a_year_keep_the_largest_count(spark):
+    # Three records of 1960: the largest count wins, unchanged.
     df = births(
         spark,
         [("CA", "M", 1960, "David", 7922), ("NY", "M", 1960, "John", 8333), ("NY", "M", 1960, "Michael", 8938)],

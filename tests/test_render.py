@@ -13,7 +13,7 @@ def test_delimited_line_keeps_nulls_and_commas(spark):
     assert to_delimited(births(spark, [ROW])).first()["line"] == "null,F,3,a,b,1"
 
 
-def test_reference_line(spark):
+def test_plain_record_line(spark):
     row = ("NY", "M", 1960, "Michael", 8938)
     assert to_delimited(births(spark, [row])).first()["line"] == "NY,M,1960,Michael,8938"
 
