@@ -4,9 +4,9 @@ A reader given a schema silently fills a missing column with nulls and, for
 some formats, coerces mistyped values. Record sources here are strict
 instead: the files' own schema is read first (footers only, merged across
 files in a distributed job when there are many) and every required field
-must be present with the required type. Only then are the rows read, with
-the fixed schema, so Catalyst can prune columns and push filters into the
-scan.
+must be present with the required type. The checked scan then returns the
+fixed schema's columns in order, so Catalyst can still prune columns and
+push filters into it.
 """
 
 from __future__ import annotations
@@ -44,9 +44,11 @@ def read_records(
     its order.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    found = spark.read.format(fmt).option("mergeSchema", "true").load(paths).schema
-    check_schema(found, schema, ", ".join(paths))
-    return spark.read.format(fmt).schema(schema).load(paths).select(*schema.fieldNames())
+    found = spark.read.format(fmt).option("mergeSchema", "true").load(paths)
+    check_schema(found.schema, schema, ", ".join(paths))
+    # The checked relation is the scan: its columns already have the fixed
+    # types, so selecting them in order keeps pruning and pushdown intact.
+    return found.select(*schema.fieldNames())
 
 
 def read_table(spark: SparkSession, name_or_path: str, schema: T.StructType = BIRTH_SCHEMA) -> DataFrame:
