@@ -2,9 +2,10 @@
 
 A static size estimate is a guess; a broadcast that turns out large takes
 down the driver and every executor. Here the candidate side is materialised
-once (it is needed for the join anyway), its rows are counted, and it is
-broadcast only if the count is within a bound. Beyond the bound the join is
-left to Spark's shuffle join, where adaptive execution can still split skewed
+once (it is needed for the join anyway), its rows are counted and the size
+of the materialised data is read back, and it is broadcast only if both are
+within bounds. Beyond them the side is released again and the join is left
+to Spark's shuffle join, where adaptive execution can still split skewed
 partitions.
 """
 
@@ -14,9 +15,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a side that may always be broadcast. A maxima table holds one row
-# per group (a few key columns and a measure), so this stays a few MB.
+# Rows and materialised bytes of a side that may be broadcast. A maxima
+# table holds one row per group (a few key columns and a measure), far below
+# both; the byte bound guards sides with wide rows.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _cached: list[DataFrame] = []
 
@@ -31,20 +34,37 @@ def broadcast_rows_limit(df: DataFrame) -> int:
     return int(value) if value is not None else DEFAULT_BROADCAST_ROWS
 
 
+def broadcast_bytes_limit(df: DataFrame) -> int:
+    """Byte bound for broadcasting; ``summit.broadcastBytes`` overrides the default."""
+    value = df.sparkSession.conf.get("summit.broadcastBytes", None)
+    return int(value) if value is not None else DEFAULT_BROADCAST_BYTES
+
+
+def materialised_bytes(df: DataFrame) -> int:
+    """Size of a persisted, materialised DataFrame as measured while caching it."""
+    # A fresh plan picks up the cached relation's measured size, not an estimate.
+    return int(df.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def bounded_side(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
     """Materialise ``df`` and tell whether it is small enough to broadcast.
 
     The side is persisted (memory and disk, so a lost executor only means
-    recomputation) and counted once; that count is the proof of size.
-    Returns the side, marked for broadcast when small, and that verdict.
+    recomputation) and counted once; the count and the measured size of the
+    cached data are the proof of size. Returns the side, marked for
+    broadcast when small, and that verdict. A side too large is unpersisted
+    at once rather than kept in the cache.
     """
     limit = broadcast_rows_limit(df) if max_rows is None else max_rows
     if limit < 0:
         return df, False
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _cached.append(df)
-    small = df.count() <= limit
-    return (F.broadcast(df) if small else df), small
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    small = cached.count() <= limit and materialised_bytes(cached) <= broadcast_bytes_limit(cached)
+    if not small:
+        cached.unpersist()
+        return df, False
+    _cached.append(cached)
+    return F.broadcast(cached), True
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:

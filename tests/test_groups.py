@@ -151,3 +151,19 @@ def test_plan_has_no_python_and_reads_two_columns_for_maxima(spark, sf0001, ties
     plan = top_per_group(name_counts(spark, sf0001), ["year"], "number", ties=ties)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_broadcast_bounds_are_checked(spark):
+    from summit.operators.broadcast import bounded_side
+
+    small = spark.range(10)
+    _, ok = bounded_side(small, 100)
+    assert ok
+    _, ok = bounded_side(spark.range(1000), 100)
+    assert not ok
+    spark.conf.set("summit.broadcastBytes", "16")
+    try:
+        _, ok = bounded_side(spark.range(50), 100)
+        assert not ok
+    finally:
+        spark.conf.unset("summit.broadcastBytes")
