@@ -17,11 +17,14 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings the operators are planned for: adaptive execution (runtime
 # coalescing of the small post-aggregation shuffles and skew-join splitting),
+# large scan splits (the per-row work of the scans is a two-column hash
+# aggregate or a broadcast hash lookup, so fewer, bigger tasks cost less),
 # UTC timestamps and no web UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
