@@ -167,7 +167,10 @@ def cross_group_max_matches(
     own = _maxima_side(df, keys, F.col(measure), broadcast_rows)
     below = df.join(own, _null_safe_keys(df, own, keys, "_g_"), "inner").where(F.col(measure) < F.col("_g_top"))
     below = below.select(*df.columns)
-    maxima = broadcast_if_small(distinct_group_maxima(df, keys, measure), broadcast_rows)
+    # The distinct maxima come from the materialised per-group maxima, so the
+    # records are not scanned again for them.
+    values = own.select(F.col("_g_top").alias("_max")).where(F.col("_max").isNotNull()).distinct()
+    maxima = broadcast_if_small(values, broadcast_rows)
     return below.join(maxima, F.col(measure) == maxima["_max"], "left_semi")
 
 
