@@ -13,10 +13,11 @@ Plan shape shared by the operators here:
    is also partial-then-final, so a group with many tied rows still sends
    one row per task.
 
-This beats a ``row_number()`` window, which shuffles every record by group
-and sorts whole groups (a group holding a third of the table lands in one
-task), and a one-pass ``max(struct)`` over all records, whose sort-based
-aggregate sorts the whole input.
+No step sorts the records. A one-pass ``max(struct)`` over all records
+runs as a sort-based aggregate, and a ``row_number() = 1`` window sorts each
+task's rows by group and ordering before limiting them; both shuffle as
+little as this plan, but their per-task sorts make them several times
+slower (measured on 20 million rows with a third in one group).
 """
 
 from __future__ import annotations
