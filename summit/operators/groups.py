@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from summit.operators.broadcast import broadcast_if_small
 
@@ -98,7 +99,8 @@ def top_per_group(
     remaining ties go to the row greatest by the ordering values, then by the
     other columns in schema order, each descending with nulls last, so the
     answer never depends on partitioning. ``ties="all"`` keeps every row that
-    ties on the first ordering value. Counts are never added up: the winner is
+    ties on the first ordering value. Columns that cannot be compared (maps)
+    are carried along but not used to break ties. Counts are never added up: the winner is
     an input row, unchanged, with the input's columns.
     """
     keys = _keys(keys)
@@ -116,8 +118,17 @@ def top_per_group(
     named_order = {o: i for i, o in enumerate(order) if isinstance(o, str)}
     payload = [c for c in df.columns if c not in keys and c not in named_order]
     fields = [_col(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [F.col(c).alias(f"_p_{c}") for c in payload]
-    best = candidates.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    orderable = [c for c in payload if _orderable(types[c])]
+    if len(orderable) == len(payload):
+        fields += [F.col(c).alias(f"_p_{c}") for c in payload]
+        best = candidates.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
+    else:
+        # Maps cannot be compared: the row rides along as the value of
+        # max_by, ranked by the ordering values and the comparable columns.
+        fields += [F.col(c).alias(f"_p_{c}") for c in orderable]
+        row = F.struct(*[_col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c).alias(f"_p_{c}") for c in payload])
+        best = candidates.groupBy(*keys).agg(F.max_by(row, F.struct(*fields)).alias("_best"))
 
     out = []
     for c in df.columns:
@@ -130,6 +141,16 @@ def top_per_group(
     return best.select(*out)
 
 
+def _orderable(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.MapType):
+        return False
+    if isinstance(data_type, T.ArrayType):
+        return _orderable(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return all(_orderable(f.dataType) for f in data_type.fields)
+    return True
+
+
 def distinct_group_maxima(df: DataFrame, keys: str | Sequence[str], measure: ColumnLike) -> DataFrame:
     """The distinct non-null group maxima, as one column ``_max``."""
     return group_max(df, keys, measure, "_max").where(F.col("_max").isNotNull()).select("_max").distinct()

@@ -167,3 +167,10 @@ def test_broadcast_bounds_are_checked(spark):
         assert not ok
     finally:
         spark.conf.unset("summit.broadcastBytes")
+
+
+def test_rows_with_map_columns_keep_their_maps(spark):
+    rows = [(1, 5, "a", {"k": 1}), (1, 7, "b", {"k": 2}), (1, 7, "c", None), (2, None, "d", {"x": 0})]
+    df = spark.createDataFrame(rows, "g int, n bigint, s string, m map<string,int>")
+    out = {r["g"]: (r["n"], r["s"], r["m"]) for r in top_per_group(df, ["g"], "n").collect()}
+    assert out == {1: (7, "c", None), 2: (None, "d", {"x": 0})}
