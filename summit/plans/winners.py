@@ -27,6 +27,7 @@ from summit.plans.jobs import top_record_job
 from summit.schema import BIRTH_COLUMNS, BIRTH_LABEL, BIRTH_SCHEMA, NUMBER, YEAR
 from summit.session import new_work_dir
 from summit.sources.logs import log_rows, preview
+from summit.streaming.top_records import run_top_records
 
 # The year the single-year queries look at by default.
 DEFAULT_YEAR = 1960
@@ -134,3 +135,18 @@ def top_name_per_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "top-names")
     result = top_record_job(tables.name_counts(spark, data_dir), f"{out}/top_names")
     return result.winners
+
+
+def streaming_top_name_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-year winners maintained by the streaming job over the record files.
+
+    The record files are read as a file stream (everything available now),
+    the state keeps one winner per year, and the winners table written by the
+    last micro-batch is returned; it equals the batch winners.
+    """
+    work = new_work_dir(spark, "top-names-stream")
+    query = run_top_records(
+        spark, data_dir, f"{work}/winners", f"{work}/state", file_pattern="name_counts.parquet"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/winners").select(*BIRTH_COLUMNS)

@@ -55,7 +55,9 @@ def log_rows(df: DataFrame, column: str, logger: str = LOGGER_NAME) -> int:
 
         log = worker_logging.getLogger(logger)
         if not log.handlers:
-            log.addHandler(worker_logging.StreamHandler(worker_sys.stderr))
+            handler = worker_logging.StreamHandler(worker_sys.stderr)
+            handler.setFormatter(worker_logging.Formatter("%(asctime)s %(name)s %(levelname)s %(message)s"))
+            log.addHandler(handler)
             log.setLevel(worker_logging.INFO)
         for batch in batches:
             values = batch.column(0).to_pylist()

@@ -27,15 +27,21 @@ def streaming_top_records(
     measure: str = "number",
     schema: T.StructType = BIRTH_SCHEMA,
     fmt: str = "parquet",
+    file_pattern: str | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of the current winner per group.
 
     Same ranking as the batch operator: the largest measure, nulls lowest,
     ties to the greatest remaining columns in schema order. The streaming
     aggregate keeps one struct per group and combines each micro-batch
-    map-side before updating the state.
+    map-side before updating the state. ``file_pattern`` (a glob on file
+    names, such as ``part-*.parquet``) picks the record files when the
+    watched folder holds other files too.
     """
-    records = spark.readStream.schema(schema).format(fmt).load(source_dir)
+    reader = spark.readStream.schema(schema).format(fmt)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    records = reader.load(source_dir)
     keys = list(keys)
     rest = [c for c in schema.fieldNames() if c not in keys and c != measure]
     best = records.groupBy(*keys).agg(F.max(F.struct(F.col(measure), *[F.col(c) for c in rest])).alias("_best"))
@@ -51,6 +57,7 @@ def run_top_records(
     keys: Sequence[str] = ("year",),
     measure: str = "number",
     available_now: bool = True,
+    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; each micro-batch writes the full table of winners as Parquet.
 
@@ -63,7 +70,7 @@ def run_top_records(
         batch.write.mode("overwrite").parquet(output_dir)
 
     writer = (
-        streaming_top_records(spark, source_dir, keys, measure)
+        streaming_top_records(spark, source_dir, keys, measure, file_pattern=file_pattern)
         .writeStream.outputMode("complete")
         .foreachBatch(write_winners)
         .option("checkpointLocation", checkpoint_location)
