@@ -28,13 +28,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from summit.errors import ReconciliationError
 from summit.operators import setops
+from summit.session import materialize_reliably
 
 # Message of the strict count check.
 COUNT_MISMATCH = "Tables must contain equal number of rows."
@@ -267,14 +267,16 @@ def reconcile(
 ) -> Reconciliation:
     """Check ``actual`` against ``expected`` by count, whole row, measure and set.
 
-    ``expected`` is persisted once and reused by every check. The counts run
+    ``expected`` is computed once into the shared checkpoint folder (see
+    :func:`~summit.session.materialize_reliably`) and reused by every check,
+    so no check reads the source tables again. The counts run
     first; in strict mode differing counts raise
     :class:`~summit.errors.ReconciliationError` before any diff is computed.
     With ``view_prefix`` each report is also registered as a temporary view
     (``<prefix>origin``, ``<prefix>row_diff`` and so on). Call
     ``release()`` when done.
     """
-    expected = expected.persist(StorageLevel.MEMORY_AND_DISK)
+    expected = materialize_reliably(expected)
     row = count_check(expected, actual).first()
     if strict and not row["equal"]:
         expected.unpersist()

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -67,6 +68,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def has_shared_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether reliable checkpoints can be written (set on the session, or local mode)."""
+    try:
+        checkpoint_dir(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
+def materialize_reliably(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a shared checkpoint folder the rows are written there
+    (``DataFrame.checkpoint``), so losing an executor later costs a re-read of
+    those files, not a recomputation from the source tables. Without one
+    (a cluster session that names no ``spark.checkpoint.dir``) the rows are
+    persisted to executor memory and disk instead.
+    """
+    if has_shared_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
