@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from summit.errors import ReconciliationError
 from summit.operators import setops
+from summit.operators.broadcast import bounded_side
 from summit.session import materialize_reliably
 
 # Message of the strict count check.
@@ -61,6 +62,43 @@ def _key_match(keys: Sequence[str], left_prefix: str, right_prefix: str):
     return cond
 
 
+def _one_sided(big: DataFrame, small: DataFrame, keys: Sequence[str], big_prefix: str, small_prefix: str) -> DataFrame:
+    """Rows of ``small`` whose keys never occur in ``big`` (null keys never occur)."""
+    present = big.select(*[F.col(big_prefix + k) for k in keys])
+    for k in keys:
+        present = present.where(F.col(big_prefix + k).isNotNull())
+    return small.join(present.distinct(), _key_match(keys, small_prefix, big_prefix), "left_anti")
+
+
+def full_outer_on_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], prefixes: tuple[str, str], broadcast_rows: int | None = None
+) -> DataFrame:
+    """Full outer join of two prefixed frames on equal non-null keys.
+
+    When one side is small (counted, see
+    :func:`~summit.operators.broadcast.bounded_side`) the join is split in
+    two: the large side left-joined to the broadcast small side (the large
+    side is streamed, never shuffled, so a key holding a third of its rows
+    is no hot spot), plus the small side's rows whose keys never occur on the
+    large side (an anti join against the large side's distinct keys, which
+    combine map-side). Otherwise Spark's full outer join is used.
+    """
+    lp, rp = prefixes
+    small_right, ok = bounded_side(right, broadcast_rows)
+    if ok:
+        pairs = left.join(small_right, _key_match(keys, lp, rp), "left")
+        right_only = _one_sided(left, right, keys, lp, rp)
+        filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
+        return pairs.unionByName(right_only.select(*filler, *right.columns))
+    small_left, ok = bounded_side(left, broadcast_rows)
+    if ok:
+        pairs = right.join(small_left, _key_match(keys, lp, rp), "left")
+        left_only = _one_sided(right, left, keys, rp, lp)
+        filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+        return pairs.unionByName(left_only.select(*left.columns, *filler)).select(*left.columns, *right.columns)
+    return left.join(right, _key_match(keys, lp, rp), "full")
+
+
 def full_join_using(
     left: DataFrame,
     right: DataFrame,
@@ -76,7 +114,7 @@ def full_join_using(
     """
     keys = _keys(keys)
     lp, rp = prefixes
-    joined = _prefixed(left, lp).join(_prefixed(right, rp), _key_match(keys, lp, rp), "full")
+    joined = full_outer_on_keys(_prefixed(left, lp), _prefixed(right, rp), keys, prefixes)
     merged = [F.coalesce(F.col(lp + k), F.col(rp + k)).alias(k) for k in keys]
     rest_l = [F.col(lp + c) for c in left.columns if c not in keys]
     rest_r = [F.col(rp + c) for c in right.columns if c not in keys]
@@ -97,7 +135,7 @@ def full_join_on(
     lp, rp = prefixes
     left = left.select(*keys, *[c for c in left.columns if c not in keys])
     right = right.select(*keys, *[c for c in right.columns if c not in keys])
-    return _prefixed(left, lp).join(_prefixed(right, rp), _key_match(keys, lp, rp), "full")
+    return full_outer_on_keys(_prefixed(left, lp), _prefixed(right, rp), keys, prefixes)
 
 
 def row_diff(
@@ -118,7 +156,7 @@ def row_diff(
     lp, rp = prefixes
     left_rows = left.withColumn("_row", F.struct(*left.columns))
     right_rows = right.withColumn("_row", F.struct(*right.columns))
-    joined = _prefixed(left_rows, lp).join(_prefixed(right_rows, rp), _key_match(keys, lp, rp), "full")
+    joined = full_outer_on_keys(_prefixed(left_rows, lp), _prefixed(right_rows, rp), keys, prefixes)
     differing = joined.where(~F.col(lp + "_row").eqNullSafe(F.col(rp + "_row")))
     merged = [F.coalesce(F.col(lp + k), F.col(rp + k)).alias(k) for k in keys]
     rest_l = [F.col(lp + c) for c in left.columns if c not in keys]

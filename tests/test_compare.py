@@ -131,3 +131,28 @@ def test_full_joins(sides):
     on = compare.full_join_on(e, a, ["year"])
     assert using.columns[0] == "year" and on.columns[0] == "expected_year" and on.columns[5] == "actual_year"
     assert using.count() == on.count() == 10
+
+
+def test_full_outer_strategies_agree(spark):
+    # Large-left / small-right, the mirror, and the plain full outer join.
+    big = EXPECTED * 3 + [("ZZ", "M", 9, "Solo", 1), ("ZZ", "M", None, "Nil", None)]
+    small = ACTUAL
+    results = {}
+    for label, bound, left, right in (
+        ("right small", "1000", big, small),
+        ("left small", "10", small, big),
+        ("neither", "-1", big, small),
+    ):
+        spark.conf.set("summit.broadcastRows", bound)
+        try:
+            e, a = births(spark, left, 3), births(spark, right, 2)
+            results[label] = (
+                bag(compare.full_join_on(e, a, ["year"]).collect()),
+                bag(compare.row_diff(e, a, ["year"]).collect()),
+                bag(compare.measure_diff(e, a, ["year"], "number").collect()),
+            )
+        finally:
+            spark.conf.unset("summit.broadcastRows")
+    assert results["right small"] == results["neither"]
+    swapped = bag(r[5:] + r[:5] for r in results["right small"][0].elements())
+    assert results["left small"][0] == swapped
