@@ -75,28 +75,34 @@ def full_outer_on_keys(
 ) -> DataFrame:
     """Full outer join of two prefixed frames on equal non-null keys.
 
-    When one side is small (counted, see
-    :func:`~summit.operators.broadcast.bounded_side`) the join is split in
-    two: the large side left-joined to the broadcast small side (the large
-    side is streamed, never shuffled, so a key holding a third of its rows
-    is no hot spot), plus the small side's rows whose keys never occur on the
-    large side (an anti join against the large side's distinct keys, which
-    combine map-side). Otherwise Spark's full outer join is used.
+    The join is split in two: one side left-joined to the other, plus the
+    other side's rows whose keys never occur on the first (an anti join
+    against the first side's distinct keys, which combine map-side). When
+    one side is provably small (counted, see
+    :func:`~summit.operators.broadcast.bounded_side`) it is broadcast and the
+    large side is streamed, never shuffled, so a key holding a third of its
+    rows is no hot spot. Otherwise both sides are shuffled for a left outer
+    join, which adaptive execution can split by skew (a full outer join
+    cannot be split).
     """
     lp, rp = prefixes
     small_right, ok = bounded_side(right, broadcast_rows)
     if ok:
-        pairs = left.join(small_right, _key_match(keys, lp, rp), "left")
-        right_only = _one_sided(left, right, keys, lp, rp)
-        filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
-        return pairs.unionByName(right_only.select(*filler, *right.columns))
+        return _outer_then_one_sided(left, small_right, right, keys, lp, rp)
     small_left, ok = bounded_side(left, broadcast_rows)
     if ok:
-        pairs = right.join(small_left, _key_match(keys, lp, rp), "left")
-        left_only = _one_sided(right, left, keys, rp, lp)
-        filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-        return pairs.unionByName(left_only.select(*left.columns, *filler)).select(*left.columns, *right.columns)
-    return left.join(right, _key_match(keys, lp, rp), "full")
+        mirrored = _outer_then_one_sided(right, small_left, left, keys, rp, lp)
+        return mirrored.select(*left.columns, *right.columns)
+    return _outer_then_one_sided(left, right, right, keys, lp, rp)
+
+
+def _outer_then_one_sided(
+    outer: DataFrame, inner: DataFrame, inner_rows: DataFrame, keys: Sequence[str], op: str, ip: str
+) -> DataFrame:
+    pairs = outer.join(inner, _key_match(keys, op, ip), "left")
+    inner_only = _one_sided(outer, inner_rows, keys, op, ip)
+    filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in outer.schema.fields]
+    return pairs.unionByName(inner_only.select(*filler, *inner_rows.columns)).select(*outer.columns, *inner_rows.columns)
 
 
 def full_join_using(
