@@ -28,6 +28,7 @@ def streaming_top_records(
     schema: T.StructType = BIRTH_SCHEMA,
     fmt: str = "parquet",
     file_pattern: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of the current winner per group.
 
@@ -36,11 +37,14 @@ def streaming_top_records(
     aggregate keeps one struct per group and combines each micro-batch
     map-side before updating the state. ``file_pattern`` (a glob on file
     names, such as ``part-*.parquet``) picks the record files when the
-    watched folder holds other files too.
+    watched folder holds other files too. ``max_files_per_batch`` bounds a
+    micro-batch, so a large backlog is worked off in steps of known size.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     records = reader.load(source_dir)
     keys = list(keys)
     rest = [c for c in schema.fieldNames() if c not in keys and c != measure]
@@ -58,6 +62,7 @@ def run_top_records(
     measure: str = "number",
     available_now: bool = True,
     file_pattern: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the stream; each micro-batch writes the full table of winners as Parquet.
 
@@ -70,7 +75,9 @@ def run_top_records(
         batch.write.mode("overwrite").parquet(output_dir)
 
     writer = (
-        streaming_top_records(spark, source_dir, keys, measure, file_pattern=file_pattern)
+        streaming_top_records(
+            spark, source_dir, keys, measure, file_pattern=file_pattern, max_files_per_batch=max_files_per_batch
+        )
         .writeStream.outputMode("complete")
         .foreachBatch(write_winners)
         .option("checkpointLocation", checkpoint_location)

@@ -21,3 +21,12 @@ def test_stream_keeps_winners_across_batches(spark, tmp_out):
     everything = births(spark, FIRST + SECOND)
     got = spark.read.parquet(out).select("state", "gender", "year", "name", "number").collect()
     assert bag(got) == bag(top_per_group(everything, ["year"], "number").collect())
+
+
+def test_backlog_in_small_batches_gives_the_same_winners(spark, tmp_out):
+    source, out, checkpoint = f"{tmp_out}/in", f"{tmp_out}/out", f"{tmp_out}/checkpoint"
+    for i, rows in enumerate([FIRST, SECOND, FIRST[:1]]):
+        births(spark, rows, 2).write.parquet(f"{source}/part={i}")
+    run_top_records(spark, source, out, checkpoint, max_files_per_batch=1).awaitTermination()
+    got = spark.read.parquet(out).select("state", "gender", "year", "name", "number").collect()
+    assert bag(got) == bag(top_per_group(births(spark, FIRST + SECOND), ["year"], "number").collect())
