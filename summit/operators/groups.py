@@ -60,9 +60,14 @@ def group_max(df: DataFrame, keys: str | Sequence[str], measure: ColumnLike, ali
     return df.groupBy(*keys).agg(F.max(_col(measure)).alias(alias))
 
 
+def _group_maxima(df: DataFrame, keys: Sequence[str], order_value: Column) -> DataFrame:
+    # One plan shape for every per-group maximum, so a maximum materialised
+    # by one operator is found in the cache by the next one over the same input.
+    return df.groupBy(*[F.col(k).alias("_g_" + k) for k in keys]).agg(F.max(order_value).alias("_g_top"))
+
+
 def _maxima_side(df: DataFrame, keys: Sequence[str], order_value: Column, broadcast_rows: int | None) -> DataFrame:
-    maxima = df.groupBy(*[F.col(k).alias("_g_" + k) for k in keys]).agg(F.max(order_value).alias("_g_top"))
-    return broadcast_if_small(maxima, broadcast_rows)
+    return broadcast_if_small(_group_maxima(df, keys, order_value), broadcast_rows)
 
 
 def rows_at_group_max(
@@ -153,7 +158,8 @@ def _orderable(data_type: T.DataType) -> bool:
 
 def distinct_group_maxima(df: DataFrame, keys: str | Sequence[str], measure: ColumnLike) -> DataFrame:
     """The distinct non-null group maxima, as one column ``_max``."""
-    return group_max(df, keys, measure, "_max").where(F.col("_max").isNotNull()).select("_max").distinct()
+    maxima = _group_maxima(df, _keys(keys), _col(measure))
+    return maxima.where(F.col("_g_top").isNotNull()).select(F.col("_g_top").alias("_max")).distinct()
 
 
 def matches_any_group_max(
