@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from summit.operators.broadcast import broadcast_if_small
+from summit.operators.broadcast import bounded_side, broadcast_if_small
 
 ColumnLike = str | Column
 
@@ -70,6 +70,11 @@ def _maxima_side(df: DataFrame, keys: Sequence[str], order_value: Column, broadc
     return broadcast_if_small(_group_maxima(df, keys, order_value), broadcast_rows)
 
 
+def _rows_matching(df: DataFrame, keys: Sequence[str], value: Column, maxima: DataFrame) -> DataFrame:
+    cond = _null_safe_keys(df, maxima, keys, "_g_") & value.eqNullSafe(maxima["_g_top"])
+    return df.join(maxima, cond, "left_semi")
+
+
 def rows_at_group_max(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -84,9 +89,7 @@ def rows_at_group_max(
     """
     keys = _keys(keys)
     value = _col(by)
-    maxima = _maxima_side(df, keys, value, broadcast_rows)
-    cond = _null_safe_keys(df, maxima, keys, "_g_") & value.eqNullSafe(maxima["_g_top"])
-    return df.join(maxima, cond, "left_semi")
+    return _rows_matching(df, keys, value, _maxima_side(df, keys, value, broadcast_rows))
 
 
 def top_per_group(
@@ -105,8 +108,8 @@ def top_per_group(
     other columns in schema order, each descending with nulls last, so the
     answer never depends on partitioning. ``ties="all"`` keeps every row that
     ties on the first ordering value. Columns that cannot be compared (maps)
-    are carried along but not used to break ties. Counts are never added up: the winner is
-    an input row, unchanged, with the input's columns.
+    are carried along but not used to break ties. Counts are never added up:
+    the winner is an input row, unchanged, with the input's columns.
     """
     keys = _keys(keys)
     if ties not in ("one", "all"):
@@ -114,9 +117,15 @@ def top_per_group(
     order = [by] if isinstance(by, (str, Column)) else list(by)
     if not order:
         raise ValueError("at least one ordering column is needed")
-    candidates = rows_at_group_max(df, keys, _col(order[0]), broadcast_rows)
+    first = _col(order[0])
+    maxima, small = bounded_side(_group_maxima(df, keys, first), broadcast_rows)
     if ties == "all":
-        return candidates
+        return _rows_matching(df, keys, first, maxima)
+    # With few groups only the rows at their group's maximum go on to the
+    # tie-break. With too many groups to broadcast, filtering would shuffle
+    # every record, so the struct maximum runs over all rows instead: its
+    # partial aggregate still ships at most one row per group per task.
+    candidates = _rows_matching(df, keys, first, maxima) if small else df
 
     # Ordering values first, then the row itself in schema order; struct
     # comparison is field by field, nulls lowest, strings by code point.

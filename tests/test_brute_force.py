@@ -97,6 +97,9 @@ def test_group_operators(spark, rows):
             tied.setdefault(r[2], []).append(r)
     expected = Counter((y, m[y], len(g), len(set(g))) for y, g in tied.items() if len(g) >= 2)
     assert bag(tied_groups(df, ["year"], "number").collect()) == expected
+    # The paths taken when the maxima are too many to broadcast.
+    assert bag(top_per_group(df, ["year"], "number", broadcast_rows=-1).collect()) == brute_top(rows, default_order)
+    assert bag(top_per_group(df, ["year"], "number", ties="all", broadcast_rows=-1).collect()) == ties
 
 
 def pairs(left, right):
