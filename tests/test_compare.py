@@ -156,3 +156,16 @@ def test_full_outer_strategies_agree(spark):
     assert results["right small"] == results["neither"]
     swapped = bag(r[5:] + r[:5] for r in results["right small"][0].elements())
     assert results["left small"][0] == swapped
+
+
+def test_two_key_reconciliation(spark):
+    # Keys (state, year): a null in either key never pairs.
+    left = [("CA", "F", 1, "Ann", 1), ("CA", "F", 2, "Bo", 2), (None, "F", 1, "Cy", 3), ("NY", "M", 1, "Di", 4)]
+    right = [("CA", "M", 1, "Ann", 1), ("CA", "F", 2, "Bo", 5), (None, "F", 1, "Cy", 3), ("TX", "M", 1, "Ed", 6)]
+    e, a = births(spark, left), births(spark, right)
+    pairs = compare.full_join_using(e, a, ["state", "year"]).collect()
+    assert len(pairs) == 6 and pairs[0].__fields__[:2] == ["state", "year"]
+    rows = compare.row_diff(e, a, ["state", "year"]).collect()
+    assert sorted((r["state"] or "-", r["year"]) for r in rows) == [("-", 1), ("-", 1), ("CA", 1), ("CA", 2), ("NY", 1), ("TX", 1)]
+    measures = compare.measure_diff(e, a, ["state", "year"], "number").collect()
+    assert len(measures) == 5
