@@ -86,11 +86,15 @@ def materialize_reliably(df: DataFrame) -> DataFrame:
     (a cluster session that names no ``spark.checkpoint.dir``) the rows are
     persisted to executor memory and disk instead.
     """
-    if has_shared_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
+    if not has_shared_checkpoint_dir(df.sparkSession):
+        cached.count()
+        return cached
+    # Writing a checkpoint recomputes its input unless it is cached, so the
+    # rows are computed once into the cache, written out, and the cache freed.
+    checkpointed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return checkpointed
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
