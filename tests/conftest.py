@@ -51,9 +51,17 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+def data_folder(data_root: str, name: str) -> str:
+    """A data folder under ``TEST_DATA_DIR``; tests needing an absent one are skipped."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return os.path.join(data_root, "odd")
+    return data_folder(data_root, "odd")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,7 +11,7 @@ import pytest
 
 from summit.plans import exports, reconciliation, relational, winners
 from summit.plans.oracles import read_sql
-from tests.conftest import duck
+from tests.conftest import data_folder, duck
 from tests.helpers import bag
 
 CASES = [
@@ -69,7 +69,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[1] + ":" + c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, data_root, folder, query, sql):
-    data_dir = f"{data_root}/{folder}"
+    data_dir = data_folder(data_root, folder)
     df = query(spark, data_dir)
     got = df.collect()
     res = duck(data_dir).execute(read_sql(sql))
@@ -79,7 +79,7 @@ def test_query_matches_sql(spark, data_root, folder, query, sql):
 
 
 def test_round_trip_with_small_files(spark, data_root):
-    data_dir = f"{data_root}/odd"
+    data_dir = data_folder(data_root, "odd")
     got = exports.extract_csv_round_trip(spark, data_dir, max_records_per_file=50).collect()
     assert bag(got) == bag(duck(data_dir).execute(read_sql("extract_rows")).fetchall())
 
