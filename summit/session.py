@@ -75,6 +75,9 @@ def has_shared_checkpoint_dir(spark: SparkSession) -> bool:
         return True
     except RuntimeError:
         return False
+    except AttributeError:
+        # A Spark Connect session exposes no SparkContext to set one on.
+        return False
 
 
 def materialize_reliably(df: DataFrame) -> DataFrame:
