@@ -12,7 +12,7 @@ from summit.sources.avro import read_avro
 from tests.avro_files import birth_schema, write_avro
 from tests.helpers import bag
 
-# Records with the usual hazards: quotes, commas, a newline, non-ASCII text,
+# Made-up records with the usual hazards: quotes, commas, a newline, non-ASCII text,
 # nulls, a count beyond 32 bits and negative values.
 ROWS = [
     ("CA", "M", 1960, "David", 7922),
