@@ -109,32 +109,38 @@ def bag_counts(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 # Copies are generated in blocks of this many, so one row repeated a huge
-# number of times never becomes one huge array in one task.
-_BLOCK = 4096
+# number of times never becomes one huge array in one task: up to about 10^13
+# copies, neither the list of blocks nor one block's copies exceed 10^7 values.
+DEFAULT_BLOCK = 1 << 20
 
 
-def replicate(df: DataFrame, count_col: str) -> DataFrame:
+def replicate(df: DataFrame, count_col: str, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Each row repeated ``count_col`` times (0 or less drops it); the column is dropped.
 
-    Copies are made in two steps: first one row per block of up to
-    ``_BLOCK`` copies, spread over the cluster by a shuffle on the row and
-    block number, then the copies inside each block. A row with a billion
-    surplus copies thus becomes a quarter of a million blocks across many
-    tasks instead of one task's array.
+    Copies are made in two steps: first one row per block of up to ``block``
+    copies, spread over the cluster by a shuffle on the row and block
+    number, then the copies inside each block. A row with a trillion surplus
+    copies thus becomes about a million blocks across many tasks instead of
+    one task's array.
     """
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
     blocks = df.where(n > 0).select(
         *cols,
         n.alias("_n"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / _BLOCK).cast("bigint"))).alias("_block"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / block).cast("bigint"))).alias("_block"),
     )
-    size = F.least(F.lit(_BLOCK).cast("bigint"), F.col("_n") - F.col("_block") * _BLOCK)
+    size = F.least(F.lit(block).cast("bigint"), F.col("_n") - F.col("_block") * block)
     spread = blocks.repartition(*[F.col(c) for c in cols], F.col("_block"))
     return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_copy")).drop("_copy")
 
 
-def bag_diff(left: DataFrame, right: DataFrame, labels: tuple[str, str] = ("expected", "actual")) -> DataFrame:
+def bag_diff(
+    left: DataFrame,
+    right: DataFrame,
+    labels: tuple[str, str] = ("expected", "actual"),
+    block: int = DEFAULT_BLOCK,
+) -> DataFrame:
     """Surplus copies that make two tables differ as bags.
 
     A row occurring ``e`` times on the left and ``a`` times on the right
@@ -154,7 +160,7 @@ def bag_diff(left: DataFrame, right: DataFrame, labels: tuple[str, str] = ("expe
         F.when(F.col("_delta") > 0, F.lit(labels[0])).otherwise(F.lit(labels[1])).alias("side"),
         F.abs(F.col("_delta")).alias("_times"),
     )
-    return replicate(labelled, "_times")
+    return replicate(labelled, "_times", block)
 
 
 def bag_equal(left: DataFrame, right: DataFrame) -> DataFrame:

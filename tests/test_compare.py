@@ -90,7 +90,8 @@ def test_bag_diff_and_equal(sides):
 def test_bag_diff_many_copies(spark):
     # More copies than one block, to exercise the two-step replication.
     rows = [("AA", "F", 1, "Ann", 1)] * 9000 + [("AA", "F", 2, "Bo", 2)]
-    out = setops.bag_diff(births(spark, rows, 4), births(spark, [("AA", "F", 2, "Bo", 2)] * 3)).collect()
+    right = births(spark, [("AA", "F", 2, "Bo", 2)] * 3)
+    out = setops.bag_diff(births(spark, rows, 4), right, block=4096).collect()
     counted = bag((r["name"], r["side"]) for r in out)
     assert counted == {("Ann", "expected"): 9000, ("Bo", "actual"): 2}
 
