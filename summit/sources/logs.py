@@ -40,11 +40,13 @@ def preview(df: DataFrame, n: int = 10, logger: str = LOGGER_NAME) -> list[Row]:
     return rows
 
 
-def log_rows(df: DataFrame, column: str, logger: str = LOGGER_NAME) -> int:
-    """Log every value of one text column on the executors; return how many.
+def log_rows(df: DataFrame, column: str | None = None, logger: str = LOGGER_NAME) -> int:
+    """Log every row on the executors; return how many were logged.
 
-    The rows stay on the executors: each task logs its own Arrow batches to
-    its worker's log and reports only its count.
+    With ``column`` its values are logged as text; without, each whole row
+    is logged as a compact JSON object (null fields kept). The rows stay on
+    the executors: each task logs its own Arrow batches to its worker's log
+    and reports only its count.
     """
 
     def log_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +67,10 @@ def log_rows(df: DataFrame, column: str, logger: str = LOGGER_NAME) -> int:
                 log.info(value)
             yield pa.RecordBatch.from_pydict({"n": [len(values)]}, schema=pa.schema([("n", pa.int64())]))
 
-    counted = df.select(F.col(column).cast("string")).mapInArrow(log_batches, "n long")
+    if column is None:
+        text = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    else:
+        text = F.col(column).cast("string")
+    counted = df.select(text.alias("_text")).mapInArrow(log_batches, "n long")
     total = counted.agg(F.sum("n")).first()[0]
     return int(total or 0)

@@ -129,3 +129,12 @@ def test_temp_table_is_computed_once_and_released(spark):
     assert "InMemoryRelation" in spark.table("tricky_rows")._jdf.queryExecution().optimizedPlan().toString()
     view.release()
     assert not spark.catalog.tableExists("tricky_rows")
+
+
+def test_log_sink_counts_every_row(spark):
+    from summit.sources.logs import log_rows
+
+    df = births(spark, TRICKY * 20, 5)
+    assert log_rows(df) == len(TRICKY) * 20
+    assert log_rows(df.select("name"), "name") == len(TRICKY) * 20
+    assert log_rows(df.limit(0)) == 0
