@@ -99,8 +99,8 @@ def write_single_csv(df: DataFrame, prefix: str, quoted: bool = False) -> str:
     if quoted:
         df.repartition(1).write.options(**QUOTED_OPTIONS).csv(parts_dir)
         written = files.part_files(spark, parts_dir)
-        if len(written) == 1 and _is_empty_file(spark, written[0]):
-            # Spark writes nothing for an empty partition; keep the header.
+        if not written or (len(written) == 1 and _is_empty_file(spark, written[0])):
+            # Empty input may leave no rows and no header; write the header alone.
             files.delete_own_folder(spark, parts_dir)
             _header_only(spark, df.columns, parts_dir)
     else:
@@ -118,9 +118,15 @@ def _is_empty_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).getLen() == 0
 
 
+def _quote_if_needed(name: str) -> str:
+    if any(ch in name for ch in ',"\r\n') or name != name.strip():
+        return '"' + name.replace('"', '""') + '"'
+    return name
+
+
 def _header_only(spark: SparkSession, columns: list[str], parts_dir: str) -> None:
-    quoted = ",".join('"' + c.replace('"', '""') + '"' for c in columns)
-    spark.createDataFrame([(quoted,)], "value string").repartition(1).write.text(parts_dir)
+    header = ",".join(_quote_if_needed(c) for c in columns)
+    spark.createDataFrame([(header,)], "value string").repartition(1).write.text(parts_dir)
 
 
 def write_csv_folder(df: DataFrame, folder: str, max_records_per_file: int | None = None) -> str:
