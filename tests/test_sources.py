@@ -138,3 +138,15 @@ def test_log_sink_counts_every_row(spark):
     assert log_rows(df) == len(TRICKY) * 20
     assert log_rows(df.select("name"), "name") == len(TRICKY) * 20
     assert log_rows(df.limit(0)) == 0
+
+
+def test_per_file_check_finds_a_file_missing_a_field(spark, tmp_out):
+    folder = f"{tmp_out}/mixed"
+    births(spark, TRICKY).write.parquet(f"{folder}/a")
+    births(spark, TRICKY).drop("number").write.parquet(f"{folder}/b")
+    paths = [f"{folder}/a", f"{folder}/b"]
+    # The merged schema holds every field, so only the per-file check sees the gap.
+    assert read_records(spark, paths).count() == 2 * len(TRICKY)
+    with pytest.raises(SchemaMismatchError, match="missing field 'number'"):
+        read_records(spark, paths, check="per_file")
+    assert bag(read_records(spark, f"{folder}/a", check="per_file").collect()) == bag(TRICKY)
