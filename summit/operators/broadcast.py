@@ -46,7 +46,7 @@ def materialised_bytes(df: DataFrame) -> int:
     return int(df.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def bounded_side(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool = False) -> tuple[DataFrame, bool]:
     """Materialise ``df`` and tell whether it is small enough to broadcast.
 
     The side is persisted (memory and disk, so a lost executor only means
@@ -54,10 +54,16 @@ def bounded_side(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame,
     cached data are the proof of size. Returns the side, marked for
     broadcast when small, and that verdict. A side too large is unpersisted
     at once rather than kept in the cache.
+
+    With ``probe_first`` a side that may well be large (a table rather than
+    an aggregate) is first counted through ``limit(bound + 1)``, which reads
+    at most that many rows per task, and is only materialised if it passes.
     """
     limit = broadcast_rows_limit(df) if max_rows is None else max_rows
     if limit < 0:
         return df, False
+    if probe_first and df.limit(limit + 1).count() > limit:
+        return df, False
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     small = cached.count() <= limit and materialised_bytes(cached) <= broadcast_bytes_limit(cached)
     if not small:

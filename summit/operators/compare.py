@@ -86,10 +86,10 @@ def full_outer_on_keys(
     cannot be split).
     """
     lp, rp = prefixes
-    small_right, ok = bounded_side(right, broadcast_rows)
+    small_right, ok = bounded_side(right, broadcast_rows, probe_first=True)
     if ok:
         return _outer_then_one_sided(left, small_right, right, keys, lp, rp)
-    small_left, ok = bounded_side(left, broadcast_rows)
+    small_left, ok = bounded_side(left, broadcast_rows, probe_first=True)
     if ok:
         mirrored = _outer_then_one_sided(right, small_left, left, keys, rp, lp)
         return mirrored.select(*left.columns, *right.columns)

@@ -55,7 +55,7 @@ def intersect_distinct(left: DataFrame, right: DataFrame, broadcast_rows: int |
     is used.
     """
     right = align(left, right)
-    distinct_left, small = bounded_side(left.distinct(), broadcast_rows)
+    distinct_left, small = bounded_side(left.distinct(), broadcast_rows, probe_first=True)
     if not small:
         return left.intersect(right)
     return _left_rows_found_in(distinct_left, right)
@@ -69,7 +69,7 @@ def except_distinct(left: DataFrame, right: DataFrame, broadcast_rows: int | Non
     from the left side's distinct rows.
     """
     right = align(left, right)
-    distinct_left, small = bounded_side(left.distinct(), broadcast_rows)
+    distinct_left, small = bounded_side(left.distinct(), broadcast_rows, probe_first=True)
     if not small:
         return left.subtract(right)
     found = _left_rows_found_in(distinct_left, right)
