@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from summit.session import has_shared_checkpoint_dir
+
 # Rows and materialised bytes of a side that may be broadcast. A maxima
 # table holds one row per group (a few key columns and a measure), far below
 # both; the byte bound guards sides with wide rows.
@@ -69,6 +71,13 @@ def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool =
     if not small:
         cached.unpersist()
         return df, False
+    if has_shared_checkpoint_dir(df.sparkSession):
+        # Keep the proven-small rows as a checkpoint, not a cache entry: a cache
+        # entry would be reused by any later plan over the same path, even
+        # after the data there is rewritten, and would pile up on executors.
+        frozen = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return F.broadcast(frozen), True
     _cached.append(cached)
     return F.broadcast(cached), True
 
@@ -79,6 +88,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 def release_cached() -> None:
-    """Unpersist every side materialised by :func:`broadcast_if_small`."""
+    """Unpersist the sides kept in the cache by sessions without a checkpoint folder."""
     while _cached:
         _cached.pop().unpersist()

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from summit.session import materialize_reliably
+
 # monotonically_increasing_id puts the partition id in the upper 31 bits and
 # the row's index inside the partition in the lower 33 bits.
 _INDEX_BITS = 33
@@ -27,7 +28,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     Rows that are equal on every ordering value take consecutive positions
     in some order. A unique row id is the last sort key, so even a value
     shared by a third of the rows is spread over many range partitions
-    instead of one. The sorted rows are persisted so the offsets and the
+    instead of one. The sorted rows are stored once (see
+    :func:`~summit.session.materialize_reliably`) so the offsets and the
     positions come from the same sort.
     """
     with_id = df.withColumn("_tiebreak", F.monotonically_increasing_id())
@@ -36,7 +38,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_INDEX_MASK)).alias("_index"),
     )
-    sorted_rows = sorted_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    sorted_rows = materialize_reliably(sorted_rows)
     sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the bound is the partition count, not the data.
     offsets = sizes.select(

@@ -13,12 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from summit.functions.render import delimited_line
 from summit.operators.compare import Reconciliation, reconcile
 from summit.operators.groups import matches_any_group_max, top_per_group
+from summit.session import materialize_reliably
 from summit.sources.csv import write_single_csv
 from summit.sources.logs import preview
 
@@ -52,8 +52,8 @@ def top_record_job(
     """
     columns = list(records.columns)
     winners = top_per_group(records, keys, measure)
-    winners = winners.select(*columns, delimited_line(columns).alias("line"))
-    winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+    # Computed once for both sinks and the caller, with its lineage cut.
+    winners = materialize_reliably(winners.select(*columns, delimited_line(columns).alias("line")))
     shown = [row["line"] for row in preview(winners.select("line"), preview_rows)]
     path = write_single_csv(winners.select(*columns), output_prefix, quoted=quoted)
     return TopRecordResult(winners=winners, csv_path=path, preview=shown)

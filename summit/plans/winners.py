@@ -26,6 +26,7 @@ from summit.plans import tables
 from summit.plans.jobs import top_record_job
 from summit.schema import BIRTH_COLUMNS, BIRTH_LABEL, BIRTH_SCHEMA, NUMBER, YEAR
 from summit.session import new_work_dir
+from summit.sources.files import is_dir
 from summit.sources.logs import log_rows, preview
 from summit.streaming.top_records import run_top_records
 
@@ -145,8 +146,14 @@ def streaming_top_name_per_year(spark: SparkSession, data_dir: str) -> DataFrame
     last micro-batch is returned; it equals the batch winners.
     """
     work = new_work_dir(spark, "top-names-stream")
-    query = run_top_records(
-        spark, data_dir, f"{work}/winners", f"{work}/state", file_pattern="name_counts.parquet"
-    )
+    source = tables.table_path(data_dir, "name_counts")
+    if is_dir(spark, source):
+        query = run_top_records(spark, source, f"{work}/winners", f"{work}/state")
+    else:
+        # A single-file table: watch its folder for that file name only.
+        query = run_top_records(spark, data_dir, f"{work}/winners", f"{work}/state", file_pattern="name_counts.parquet")
     query.awaitTermination()
+    if not is_dir(spark, f"{work}/winners"):
+        # No record file yet: no micro-batch ran, so there are no winners.
+        return spark.createDataFrame([], BIRTH_SCHEMA)
     return spark.read.parquet(f"{work}/winners").select(*BIRTH_COLUMNS)

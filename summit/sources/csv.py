@@ -97,7 +97,7 @@ def write_single_csv(df: DataFrame, prefix: str, quoted: bool = False) -> str:
         raise FileExistsError(target)
     parts_dir = f"{prefix}.csv-parts-{uuid.uuid4().hex}"
     if quoted:
-        df.repartition(1).write.options(**QUOTED_OPTIONS).csv(parts_dir)
+        df.repartition(1).write.options(**QUOTED_OPTIONS).option("maxRecordsPerFile", 0).csv(parts_dir)
         written = files.part_files(spark, parts_dir)
         if not written or (len(written) == 1 and _is_empty_file(spark, written[0])):
             # Empty input may leave no rows and no header; write the header alone.
@@ -109,7 +109,8 @@ def write_single_csv(df: DataFrame, prefix: str, quoted: bool = False) -> str:
         # partition order, so the header is written first without a sort.
         header = spark.createDataFrame([(header_line(df.columns),)], "value string").coalesce(1)
         body = df.select(delimited_line(df.columns).alias("value")).repartition(1)
-        header.unionAll(body).coalesce(1).write.text(parts_dir)
+        # A session-wide file size limit must not split the one file.
+        header.unionAll(body).coalesce(1).write.option("maxRecordsPerFile", 0).text(parts_dir)
     return _single_file(spark, parts_dir, target)
 
 

@@ -20,24 +20,33 @@ def _jvm_path(spark: SparkSession, path: str):
     return fs, p
 
 
+def _hidden(name: str) -> bool:
+    # Spark's file sources skip names starting with "_" or ".", at any depth.
+    return name.startswith(("_", "."))
+
+
 def list_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Files matching a path or glob (a folder lists its visible files); raises if none."""
+    """Files matching a path or glob, folders walked recursively; raises if none.
+
+    Hidden files and folders found inside a folder (names starting with
+    ``_`` or ``.``) are left out, as Spark's file sources leave them out; a
+    file named by the path itself is always kept.
+    """
     fs, p = _jvm_path(spark, pattern)
     statuses = fs.globStatus(p)
     if statuses is None or len(statuses) == 0:
         raise MissingInputError(f"no input matches {pattern}")
     files = []
-    for st in statuses:
+    pending = list(statuses)
+    while pending:
+        st = pending.pop()
         if st.isDirectory():
-            for child in fs.listStatus(st.getPath()):
-                name = child.getPath().getName()
-                if child.isFile() and not name.startswith(("_", ".")):
-                    files.append(child.getPath().toString())
+            pending.extend(child for child in fs.listStatus(st.getPath()) if not _hidden(child.getPath().getName()))
         else:
             files.append(st.getPath().toString())
     if not files:
         raise MissingInputError(f"no input file under {pattern}")
-    return files
+    return sorted(files)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -45,6 +54,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _jvm_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename one file; raises if the target exists or the rename fails."""
     fs, s = _jvm_path(spark, src)

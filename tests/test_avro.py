@@ -64,3 +64,10 @@ def test_absent_or_skipped_inputs_fail(spark, tmp_out):
         read_avro(spark, tmp_out)
     os.remove(f"{tmp_out}/renamed.bin")
     assert read_avro(spark, tmp_out).count() == 3
+
+
+def test_nested_folders_are_read(spark, tmp_out):
+    os.makedirs(f"{tmp_out}/year=2020")
+    write_avro(spark, f"{tmp_out}/a.avro", birth_schema(), ROWS[:2])
+    write_avro(spark, f"{tmp_out}/year=2020/b.avro", birth_schema(), ROWS[2:4])
+    assert bag(read_avro(spark, tmp_out).collect()) == bag(ROWS[:4])

@@ -174,3 +174,15 @@ def test_rows_with_map_columns_keep_their_maps(spark):
     df = spark.createDataFrame(rows, "g int, n bigint, s string, m map<string,int>")
     out = {r["g"]: (r["n"], r["s"], r["m"]) for r in top_per_group(df, ["g"], "n").collect()}
     assert out == {1: (7, "c", None), 2: (None, "d", {"x": 0})}
+
+
+def test_rewritten_input_gives_fresh_winners(spark, tmp_out):
+    from summit.sources.records import read_records
+
+    path = f"{tmp_out}/records"
+    births(spark, [("CA", "F", 1, "Ann", 5)]).write.parquet(path)
+    first = top_per_group(read_records(spark, path), ["year"], "number").collect()
+    births(spark, [("CA", "F", 1, "Bea", 9)]).write.mode("overwrite").parquet(path)
+    # A fresh read of the path must not be served maxima kept from the first run.
+    second = top_per_group(read_records(spark, path), ["year"], "number").collect()
+    assert [r["name"] for r in first] == ["Ann"] and [r["name"] for r in second] == ["Bea"]

@@ -14,7 +14,9 @@ def physical(df) -> str:
 def test_year_filter_and_pruning_reach_the_scan(spark, sf001):
     plan = physical(winners.top_name_of_year(spark, sf001))
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,1960)]" in plan
-    assert "ReadSchema: struct<year:bigint,number:bigint>" in plan
+    # The maxima are computed from the two columns they need.
+    maxima = physical(winners.max_count_per_year(spark, sf001))
+    assert "ReadSchema: struct<year:bigint,number:bigint>" in maxima
 
 
 def test_top_per_group_streams_records_past_broadcast_maxima(spark, sf001):

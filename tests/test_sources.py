@@ -126,7 +126,8 @@ def test_temp_table_is_computed_once_and_released(spark):
     view = materialize(births(spark, TRICKY), "tricky_rows")
     assert view.rows == len(TRICKY)
     assert bag(spark.sql("SELECT * FROM tricky_rows").collect()) == bag(TRICKY)
-    assert "InMemoryRelation" in spark.table("tricky_rows")._jdf.queryExecution().optimizedPlan().toString()
+    # The view reads the stored rows, not the rows it was computed from.
+    assert "LocalRelation" not in spark.table("tricky_rows")._jdf.queryExecution().optimizedPlan().toString()
     view.release()
     assert not spark.catalog.tableExists("tricky_rows")
 
@@ -150,3 +151,14 @@ def test_per_file_check_finds_a_file_missing_a_field(spark, tmp_out):
     with pytest.raises(SchemaMismatchError, match="missing field 'number'"):
         read_records(spark, paths, check="per_file")
     assert bag(read_records(spark, f"{folder}/a", check="per_file").collect()) == bag(TRICKY)
+
+
+def test_single_file_despite_a_session_file_size_limit(spark, tmp_out):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    try:
+        for quoted in (False, True):
+            path = write_single_csv(births(spark, TRICKY, 3), f"{tmp_out}/limited{int(quoted)}", quoted=quoted)
+            assert path.endswith(".csv")
+        assert sorted(os.listdir(tmp_out)) == ["limited0.csv", "limited1.csv"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")

@@ -30,3 +30,11 @@ def test_backlog_in_small_batches_gives_the_same_winners(spark, tmp_out):
     run_top_records(spark, source, out, checkpoint, max_files_per_batch=1).awaitTermination()
     got = spark.read.parquet(out).select("state", "gender", "year", "name", "number").collect()
     assert bag(got) == bag(top_per_group(births(spark, FIRST + SECOND), ["year"], "number").collect())
+
+
+def test_streaming_query_reads_a_folder_dataset(spark, tmp_out):
+    from summit.plans.winners import streaming_top_name_per_year
+
+    births(spark, FIRST + SECOND, 3).write.parquet(f"{tmp_out}/name_counts.parquet")
+    got = streaming_top_name_per_year(spark, tmp_out).collect()
+    assert bag(got) == bag(top_per_group(births(spark, FIRST + SECOND), ["year"], "number").collect())
