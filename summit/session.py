@@ -28,6 +28,8 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of materialised results once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
