@@ -23,6 +23,11 @@ from summit.session import has_shared_checkpoint_dir
 DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Sides at most this small are kept as local rows of the plan instead of a
+# checkpoint.
+LOCAL_ROWS = 10_000
+LOCAL_BYTES = 1024 * 1024
+
 _cached: list[DataFrame] = []
 
 
@@ -67,10 +72,18 @@ def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool =
     if probe_first and df.limit(limit + 1).count() > limit:
         return df, False
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    small = cached.count() <= limit and materialised_bytes(cached) <= broadcast_bytes_limit(cached)
-    if not small:
+    rows = cached.count()
+    size = materialised_bytes(cached)
+    if rows > limit or size > broadcast_bytes_limit(cached):
         cached.unpersist()
         return df, False
+    if rows <= LOCAL_ROWS and size <= LOCAL_BYTES:
+        # A tiny side (one row per group, typically) becomes rows of the plan
+        # itself: a broadcast gathers it on the driver anyway, and a local
+        # relation is neither a cache entry nor lost with an executor.
+        local = df.sparkSession.createDataFrame(cached.collect(), cached.schema)
+        cached.unpersist()
+        return F.broadcast(local), True
     if has_shared_checkpoint_dir(df.sparkSession):
         # Keep the proven-small rows as a checkpoint, not a cache entry: a cache
         # entry would be reused by any later plan over the same path, even
