@@ -11,11 +11,10 @@ partitions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from summit.session import has_shared_checkpoint_dir
+from summit.session import cache_measured, freeze
 
 # Rows and materialised bytes of a side that may be broadcast. A maxima
 # table holds one row per group (a few key columns and a measure), far below
@@ -23,10 +22,6 @@ from summit.session import has_shared_checkpoint_dir
 DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Sides at most this small are kept as local rows of the plan instead of a
-# checkpoint.
-LOCAL_ROWS = 10_000
-LOCAL_BYTES = 1024 * 1024
 
 _cached: list[DataFrame] = []
 
@@ -47,12 +42,6 @@ def broadcast_bytes_limit(df: DataFrame) -> int:
     return int(value) if value is not None else DEFAULT_BROADCAST_BYTES
 
 
-def materialised_bytes(df: DataFrame) -> int:
-    """Size of a persisted, materialised DataFrame as measured while caching it."""
-    # A fresh plan picks up the cached relation's measured size, not an estimate.
-    return int(df.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool = False) -> tuple[DataFrame, bool]:
     """Materialise ``df`` and tell whether it is small enough to broadcast.
 
@@ -71,28 +60,17 @@ def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool =
         return df, False
     if probe_first and df.limit(limit + 1).count() > limit:
         return df, False
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    size = materialised_bytes(cached)
+    cached, rows, size = cache_measured(df)
     if rows > limit or size > broadcast_bytes_limit(cached):
         cached.unpersist()
         return df, False
-    if rows <= LOCAL_ROWS and size <= LOCAL_BYTES:
-        # A tiny side (one row per group, typically) becomes rows of the plan
-        # itself: a broadcast gathers it on the driver anyway, and a local
-        # relation is neither a cache entry nor lost with an executor.
-        local = df.sparkSession.createDataFrame(cached.collect(), cached.schema)
-        cached.unpersist()
-        return F.broadcast(local), True
-    if has_shared_checkpoint_dir(df.sparkSession):
-        # Keep the proven-small rows as a checkpoint, not a cache entry: a cache
-        # entry would be reused by any later plan over the same path, even
-        # after the data there is rewritten, and would pile up on executors.
-        frozen = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return F.broadcast(frozen), True
-    _cached.append(cached)
-    return F.broadcast(cached), True
+    # Keep the proven-small rows as local rows or a checkpoint, not a cache
+    # entry: a cache entry would be reused by any later plan over the same
+    # path, even after the data there is rewritten, and would pile up.
+    frozen = freeze(cached, rows, size)
+    if frozen is cached:
+        _cached.append(cached)
+    return F.broadcast(frozen), True
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:

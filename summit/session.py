@@ -82,26 +82,64 @@ def has_shared_checkpoint_dir(spark: SparkSession) -> bool:
         return False
 
 
-def materialize_reliably(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+# Results at most this small are kept as local rows of the plan rather than
+# as a checkpoint: cheaper, and equally safe from executor loss.
+LOCAL_ROWS = 10_000
+LOCAL_BYTES = 1024 * 1024
 
-    With a shared checkpoint folder the rows are written there
-    (``DataFrame.checkpoint``), so losing an executor later costs a re-read of
-    those files, not a recomputation from the source tables. Without one
-    (a cluster session that names no ``spark.checkpoint.dir``) the rows are
-    persisted to executor memory and disk instead.
+
+def materialised_bytes(df: DataFrame) -> int:
+    """Size of a persisted, materialised DataFrame as measured while caching it."""
+    # A fresh plan picks up the cached relation's measured size, not an estimate.
+    return int(df.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def cache_measured(df: DataFrame) -> tuple[DataFrame, int, int]:
+    """Persist and compute ``df``; return it with its row count and measured bytes.
+
+    A private projection of ``df`` is cached, not ``df`` itself, so neither
+    the caller's DataFrame nor any other plan over the same input picks up
+    this temporary cache entry.
+    """
+    cached = df.select("*").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    return cached, rows, materialised_bytes(cached)
+
+
+def freeze(cached: DataFrame, rows: int, size: int) -> DataFrame:
+    """Turn a persisted, computed DataFrame into one that no longer needs the cache.
+
+    Tiny results become local rows of the plan; others are checkpointed into
+    the shared checkpoint folder; the cache entry is dropped either way, so it
+    cannot serve stale rows to a later plan over the same input. Without a
+    shared folder (a cluster session that names no ``spark.checkpoint.dir``)
+    the persisted data is returned as it is.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not has_shared_checkpoint_dir(df.sparkSession):
-        cached.count()
+    if rows <= LOCAL_ROWS and size <= LOCAL_BYTES:
+        local = cached.sparkSession.createDataFrame(cached.collect(), cached.schema)
+        cached.unpersist()
+        return local
+    if not has_shared_checkpoint_dir(cached.sparkSession):
         return cached
-    # Writing a checkpoint recomputes its input unless it is cached, so the
-    # rows are computed once into the cache, written out, and the cache freed.
+    # Writing a checkpoint recomputes its input unless it is cached, so it is
+    # written from the cache, which is freed afterwards.
     checkpointed = cached.checkpoint(eager=True)
     cached.unpersist()
     return checkpointed
 
 
+def materialize_reliably(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    The rows are computed once; tiny results are kept as local rows of the
+    plan, others are written to the shared checkpoint folder
+    (``DataFrame.checkpoint``), so losing an executor later costs a re-read of
+    those files, not a recomputation from the source tables. Without a shared
+    folder the rows stay persisted to executor memory and disk.
+    """
+    return freeze(*cache_measured(df))
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")

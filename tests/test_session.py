@@ -27,3 +27,19 @@ def test_read_table_by_name_and_path(spark, tmp_out):
     births(spark, rows).drop("name").createOrReplaceTempView("short_result")
     with pytest.raises(SchemaMismatchError):
         read_table(spark, "short_result")
+
+
+def test_materialised_results_leave_no_cache_entry(spark, tmp_out):
+    from summit.session import materialize_reliably
+
+    births(spark, [("CA", "F", 1, "Ann", 2)] * 3).write.parquet(f"{tmp_out}/p")
+    src = spark.read.parquet(f"{tmp_out}/p")
+    tiny = materialize_reliably(src)
+    big = materialize_reliably(spark.range(20_000).selectExpr("id", "repeat('x', 100) AS pad"))
+    assert tiny.count() == 3 and big.count() == 20_000
+    # Neither result is served from Spark's cache to later plans over the same input.
+    assert not src.storageLevel.useMemory
+    assert "InMemoryRelation" not in src._jdf.queryExecution().withCachedData().toString()
+    fresh = spark.read.parquet(f"{tmp_out}/p")
+    assert "InMemoryRelation" not in fresh._jdf.queryExecution().withCachedData().toString()
+    assert "LogicalRDD" in big._jdf.queryExecution().optimizedPlan().toString()

@@ -122,12 +122,13 @@ def test_export_line_parsing(spark):
     assert out[7]["state"] is None
 
 
-def test_temp_table_is_computed_once_and_released(spark):
-    view = materialize(births(spark, TRICKY), "tricky_rows")
+def test_temp_table_is_computed_once_and_released(spark, tmp_out):
+    births(spark, TRICKY).write.parquet(f"{tmp_out}/src")
+    view = materialize(read_records(spark, f"{tmp_out}/src"), "tricky_rows")
     assert view.rows == len(TRICKY)
     assert bag(spark.sql("SELECT * FROM tricky_rows").collect()) == bag(TRICKY)
-    # The view reads the stored rows, not the rows it was computed from.
-    assert "LocalRelation" not in spark.table("tricky_rows")._jdf.queryExecution().optimizedPlan().toString()
+    # The view reads the stored rows, not the Parquet source they came from.
+    assert "parquet" not in spark.table("tricky_rows")._jdf.queryExecution().optimizedPlan().toString().lower()
     view.release()
     assert not spark.catalog.tableExists("tricky_rows")
 
