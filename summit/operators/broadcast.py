@@ -52,13 +52,20 @@ def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool =
     at once rather than kept in the cache.
 
     With ``probe_first`` a side that may well be large (a table rather than
-    an aggregate) is first counted through ``limit(bound + 1)``, which reads
-    at most that many rows per task, and is only materialised if it passes.
+    an aggregate) and whose static size estimate exceeds the byte bound is
+    first counted through ``limit(bound + 1)``, which reads at most that many
+    rows per task, and is only materialised if it passes. A side that is
+    already rows of the plan is judged from its exact size without a job.
     """
     limit = broadcast_rows_limit(df) if max_rows is None else max_rows
     if limit < 0:
         return df, False
-    if probe_first and df.limit(limit + 1).count() > limit:
+    local = _local_rows(df)
+    if local is not None:
+        # Rows held in the plan itself: their count and size are exact.
+        rows, size = local
+        return (F.broadcast(df), True) if rows <= limit and size <= broadcast_bytes_limit(df) else (df, False)
+    if probe_first and _estimated_bytes(df) > broadcast_bytes_limit(df) and df.limit(limit + 1).count() > limit:
         return df, False
     cached, rows, size = cache_measured(df)
     if rows > limit or size > broadcast_bytes_limit(cached):
@@ -73,6 +80,19 @@ def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool =
     return F.broadcast(frozen), True
 
 
+def _local_rows(df: DataFrame) -> tuple[int, int] | None:
+    """(rows, bytes) when ``df`` is rows held in the plan itself, else None."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if plan.getClass().getSimpleName() != "LocalRelation":
+        return None
+    return int(plan.data().size()), int(plan.stats().sizeInBytes())
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """Spark's static size estimate: a hint for when to probe, never a proof."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast if its counted rows are within the bound (see :func:`bounded_side`)."""
     return bounded_side(df, max_rows)[0]

@@ -321,11 +321,12 @@ def reconcile(
     ``release()`` when done.
     """
     expected = materialize_reliably(expected)
-    row = count_check(expected, actual).first()
+    # The result table is read by every check; it is computed once too.
+    aligned = materialize_reliably(setops.align(expected, actual))
+    row = count_check(expected, aligned).first()
     if strict and not row["equal"]:
         expected.unpersist()
         raise ReconciliationError(COUNT_MISMATCH)
-    aligned = setops.align(expected, actual)
     rec = Reconciliation(
         expected=expected,
         actual=aligned,
