@@ -106,6 +106,17 @@ def cache_measured(df: DataFrame) -> tuple[DataFrame, int, int]:
     return cached, rows, materialised_bytes(cached)
 
 
+def _local_relation(df: DataFrame) -> DataFrame:
+    """The rows of a small DataFrame as a local relation built in the JVM.
+
+    The rows are collected and turned back into a plan inside the JVM, never
+    through Python objects, so using the result runs no Python.
+    """
+    spark = df.sparkSession
+    jdf = spark._jsparkSession.createDataFrame(df._jdf.collectAsList(), df._jdf.schema())
+    return DataFrame(jdf, spark)
+
+
 def freeze(cached: DataFrame, rows: int, size: int) -> DataFrame:
     """Turn a persisted, computed DataFrame into one that no longer needs the cache.
 
@@ -115,8 +126,8 @@ def freeze(cached: DataFrame, rows: int, size: int) -> DataFrame:
     shared folder (a cluster session that names no ``spark.checkpoint.dir``)
     the persisted data is returned as it is.
     """
-    if rows <= LOCAL_ROWS and size <= LOCAL_BYTES:
-        local = cached.sparkSession.createDataFrame(cached.collect(), cached.schema)
+    if rows <= LOCAL_ROWS and size <= LOCAL_BYTES and hasattr(cached, "_jdf"):
+        local = _local_relation(cached)
         cached.unpersist()
         return local
     if not has_shared_checkpoint_dir(cached.sparkSession):
