@@ -48,14 +48,14 @@ def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool =
     The side is persisted (memory and disk, so a lost executor only means
     recomputation) and counted once; the count and the measured size of the
     cached data are the proof of size. Returns the side, marked for
-    broadcast when small, and that verdict. A side too large is unpersisted
+    broadcast when small, and that decision. A side too large is unpersisted
     at once rather than kept in the cache.
 
     With ``probe_first`` a side that may well be large (a table rather than
     an aggregate) and whose static size estimate exceeds the byte bound is
     first counted through ``limit(bound + 1)``, which reads at most that many
     rows per task, and is only materialised if it passes. A side that is
-    already rows of the plan is judged from its exact size without a job.
+    already rows of the plan is measured exactly, without a job.
     """
     limit = broadcast_rows_limit(df) if max_rows is None else max_rows
     if limit < 0:
