@@ -1 +1 @@
-"""functions"""
+"""Column functions: row renderings (delimited, labelled, JSON) and ordering values."""

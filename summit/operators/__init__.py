@@ -1 +1,3 @@
-"""operators"""
+"""DataFrame operators: per-group winners and maxima, reconciliation checks,
+positional set and bag operations, ordered numbering, and size-checked
+broadcasting."""

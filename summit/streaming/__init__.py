@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming form of the top record per group."""
