@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summit.llm import line_dedup, mixing, token_files
+from summit.llm import fingerprints, line_dedup, mixing, neighbours, pseudonyms, token_files
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,35 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and read back where each one's ids lie."""
     manifest = token_files.write_token_files(_documents(spark, data_dir), word_tokenizer_file(), by_piece=True)
     return token_files.read_token_files(spark, manifest)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "set a secret key of your own") -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by pseudonyms."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, key)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are.
+
+    In the edited copy, the second half is replaced by the beginning of the next
+    document in falling order of ids.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sizes = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"))
+    links = neighbours.with_previous_key(sizes, "doc_id", "next_id")
+    sketched = fingerprints.with_sketch(docs, "text", "sketch")
+    # What the next document gives: its sketch, and as many characters as are replaced.
+    given = sketched.withColumnRenamed("doc_id", "next_id").join(links, "next_id")
+    given = given.select("doc_id", "n_chars", F.col("sketch").alias("next_sketch"), F.expr("substring(text, 1, cast(n_chars div 2 as int))").alias("insert"))
+    both = sketched.join(given, "doc_id").withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 2 as int)), insert)"))
+    both = fingerprints.with_sketch(both.drop("text", "insert"), "edited", "edited_sketch")
+    return both.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.fingerprint("sketch").alias("fingerprint"),
+        fingerprints.fingerprint("edited_sketch").alias("edited_fingerprint"),
+        fingerprints.resemblance("sketch", "edited_sketch").alias("near_edited"),
+        fingerprints.resemblance("sketch", "next_sketch").alias("near_next"),
+    )
