@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summit.llm import fingerprints, line_dedup, mixing, neighbours, pseudonyms, token_files
+from summit.llm import fingerprints, line_dedup, mixing, neighbours, pseudonyms, similarity_join, token_files
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.resemblance("sketch", "edited_sketch").alias("near_edited"),
         fingerprints.resemblance("sketch", "next_sketch").alias("near_next"),
     )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.85 on four-word shingles."""
+    return similarity_join.similar_groups(_documents(spark, data_dir), words=4, percent=85)
