@@ -10,13 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summit.llm import fingerprints, line_dedup, mixing, neighbours, pseudonyms, similarity_join, token_files
+from summit.llm import decontamination, fingerprints, line_dedup, logistic, mixing, neighbours, pseudonyms, similarity_join, site_quality, token_files, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+#: Labelled documents that classifiers are fitted on, at most.
+SAMPLE_ROWS = 12_000
+
+
 def word_tokenizer_file() -> str:
     """The lower-casing word-piece vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -76,3 +80,30 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least 0.85 on four-word shingles."""
     return similarity_join.similar_groups(_documents(spark, data_dir), words=4, percent=85)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ChainModel:
+    """A chain that predicts low quality first and toxicity second, from the labelled documents."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    sample = logistic.labelled_sample(_documents(spark, data_dir).select("doc_id", "text"), labels, SAMPLE_ROWS)
+    return toxicity.fit_chain(sample, ["low_quality", "toxic"])
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that rejects it."""
+    scores = toxicity.score_documents(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", "low_quality", "toxic", (F.col("toxic") >= 0.5).alias("is_toxic"))
+
+
+def benchmark_passages_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document, with its place and edits."""
+    return decontamination.find_passages(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality from its text and its site (source, then language), and whether to keep it."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    weights = site_quality.fit_quality(logistic.labelled_sample(docs.select("doc_id", "text"), labels, SAMPLE_ROWS))
+    judged = site_quality.judge_documents(docs, weights, "source", "lang")
+    return judged.withColumn("keep", F.col("quality") >= 0.5)
