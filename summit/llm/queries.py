@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summit.llm import decontamination, fingerprints, line_dedup, logistic, mixing, neighbours, pseudonyms, similarity_join, site_quality, token_files, toxicity
+from summit.llm import decontamination, fingerprints, line_dedup, logistic, mixing, neighbours, ngram_lm, pseudonyms, similarity_join, site_quality, token_files, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +82,20 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_join.similar_groups(_documents(spark, data_dir), words=4, percent=85)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ChainModel:
-    """A chain that predicts low quality first and toxicity second, from the labelled documents."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    sample = logistic.labelled_sample(_documents(spark, data_dir).select("doc_id", "text"), labels, SAMPLE_ROWS)
-    return toxicity.fit_chain(sample, ["low_quality", "toxic"])
+#: Labelled traits that the toxicity chain predicts, in this order.
+TOXICITY_CHAIN = ["low_quality", "toxic"]
+
+
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents with a 0/1 column for each link of the chain."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether that rejects it."""
-    scores = toxicity.score_documents(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    sample = logistic.labelled_sample(docs, toxicity_labels(spark, data_dir), SAMPLE_ROWS)
+    scores = toxicity.score_documents(docs, toxicity.fit_chain(sample, TOXICITY_CHAIN))
     return scores.select("doc_id", "low_quality", "toxic", (F.col("toxic") >= 0.5).alias("is_toxic"))
 
 
@@ -107,3 +111,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = site_quality.fit_quality(logistic.labelled_sample(docs.select("doc_id", "text"), labels, SAMPLE_ROWS))
     judged = site_quality.judge_documents(docs, weights, "source", "lang")
     return judged.withColumn("keep", F.col("quality") >= 0.5)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model that a seventh of them is held out from."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    scored = ngram_lm.score_texts(_documents(spark, data_dir), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
