@@ -157,7 +157,6 @@ class Model:
     def __init__(self, counts: CountFilter, words: np.ndarray, times: np.ndarray, total: int, distinct: int):
         self.counts, self.words, self.times = counts, words, times
         self.total, self.distinct = total, distinct
-        self.weights = np.zeros(_LEVELS)
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count, and whether it is exact (a frequent word) or from the filter."""
@@ -212,13 +211,13 @@ def _mixing_weights(gains: pd.DataFrame) -> np.ndarray:
     return weights
 
 
-def _score(batches, model):
+def _score(batches, model, weights: np.ndarray):
     """A row of sums for each text, and one for each of its words that is not frequent."""
     for batch in batches:
         for first, n, tokens, offsets in _tokens(batch.column(1)):
             own = model.value
             count, exact, alone, after, level = own.parts(tokens, offsets, 0)
-            weight = own.weights[level]
+            weight = weights[level]
             text = np.repeat(np.arange(n), np.diff(offsets))
             total = lambda x: np.bincount(text, x, n)
             score, base = total(np.log10(weight * after + (1 - weight) * alone)), total(np.where(exact, np.log10(alone), 0))
@@ -262,12 +261,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     del parts
     model = Model(held, word[order], times[order], size.total, size.n)
 
-    first = spark.sparkContext.broadcast(model)
-    gains = learned.mapInArrow(lambda b: _gains(b, first), "level long, ratio long, n long").groupBy("level", "ratio").agg(F.sum("n").alias("n")).toPandas()
-    model.weights = _mixing_weights(gains)
     shared = spark.sparkContext.broadcast(model)
+    gains = learned.mapInArrow(lambda b: _gains(b, shared), "level long, ratio long, n long").groupBy("level", "ratio").agg(F.sum("n").alias("n")).toPandas()
+    weights = _mixing_weights(gains)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(lambda b: _score(b, shared), "doc_id long, word long, n_tokens long, n_known long, base double, score double")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(lambda b: _score(b, shared, weights), "doc_id long, word long, n_tokens long, n_known long, base double, score double")
     joined = rows.join(words, "word", "left")
     alone = F.when(F.col("word").isNotNull(), F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(size.total + size.n + 1))))
     return joined.groupBy("doc_id").agg(

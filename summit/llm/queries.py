@@ -62,8 +62,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     links = neighbours.with_previous_key(sizes, "doc_id", "next_id")
     sketched = fingerprints.with_sketch(docs, "text", "sketch")
     # What the next document gives: its sketch, and as many characters as are replaced.
-    given = sketched.withColumnRenamed("doc_id", "next_id").join(links, "next_id")
-    given = given.select("doc_id", "n_chars", F.col("sketch").alias("next_sketch"), F.expr("substring(text, 1, cast(n_chars div 2 as int))").alias("insert"))
+    takers = links.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("taker"), "n_chars")
+    given = sketched.join(takers, "doc_id")
+    given = given.select(F.col("taker").alias("doc_id"), "n_chars", F.col("sketch").alias("next_sketch"), F.expr("substring(text, 1, cast(n_chars div 2 as int))").alias("insert"))
     both = sketched.join(given, "doc_id").withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 2 as int)), insert)"))
     both = fingerprints.with_sketch(both.drop("text", "insert"), "edited", "edited_sketch")
     return both.select(
