@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,13 +40,14 @@ QUOTED_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "lineSep": "\n",
 }
 
 # Reading the quoted format: an unquoted empty field is null and a quoted
 # empty field is empty text. The reader maps unquoted empty fields to its
 # ``nullValue`` and then turns every field equal to it into null, so that
-# marker must differ from ``""``; a lone NUL character is used, which means a
-# value consisting of exactly one NUL character would read back as null.
+# marker must differ from ``""``; a lone NUL character is used. Texts that start
+# with NUL get one more when written and lose it when read, so none equals it.
 READ_NULL_MARKER = "\u0000"
 
 QUOTED_READ_OPTIONS = {
@@ -58,6 +59,7 @@ QUOTED_READ_OPTIONS = {
     "nullValue": READ_NULL_MARKER,
     "emptyValue": "",
     "multiLine": "true",
+    "lineSep": "\n",
     "mode": "FAILFAST",
     "enforceSchema": "false",
 }
@@ -67,6 +69,7 @@ PLAIN_READ_OPTIONS = {
     "header": "true",
     "quote": "",
     "nullValue": "null",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -74,6 +77,21 @@ PLAIN_READ_OPTIONS = {
 }
 
 
+def _map_texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to every string column."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    quoted = {name: F.col("`" + name.replace("`", "``") + "`") for name in df.columns}
+    return df.select(*[change(c).alias(name) if name in texts else c for name, c in quoted.items()])
+
+
+def _guard_nul(text: Column) -> Column:
+    return F.when(text.startswith(READ_NULL_MARKER), F.concat(F.lit(READ_NULL_MARKER), text)).otherwise(text)
+
+
+def _unguard_nul(text: Column) -> Column:
+    return F.when(text.startswith(READ_NULL_MARKER), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
+
+
 def _single_file(spark: SparkSession, parts_dir: str, target: str) -> str:
     written = files.part_files(spark, parts_dir)
     if len(written) != 1:
@@ -97,20 +115,20 @@ def write_single_csv(df: DataFrame, prefix: str, quoted: bool = False) -> str:
         raise FileExistsError(target)
     parts_dir = f"{prefix}.csv-parts-{uuid.uuid4().hex}"
     if quoted:
-        df.repartition(1).write.options(**QUOTED_OPTIONS).option("maxRecordsPerFile", 0).csv(parts_dir)
+        _map_texts(df, _guard_nul).repartition(1).write.options(**QUOTED_OPTIONS).option("maxRecordsPerFile", 0).csv(parts_dir)
         written = files.part_files(spark, parts_dir)
         if not written or (len(written) == 1 and _is_empty_file(spark, written[0])):
             # Empty input may leave no rows and no header; write the header alone.
             files.delete_own_folder(spark, parts_dir)
             _header_only(spark, df.columns, parts_dir)
     else:
-        # The rendering stays parallel; one shuffle gathers the lines into one
-        # partition, and coalescing the header's partition with it keeps the
-        # partition order, so the header is written first without a sort.
-        header = spark.createDataFrame([(header_line(df.columns),)], "value string").coalesce(1)
-        body = df.select(delimited_line(df.columns).alias("value")).repartition(1)
+        # The rendering stays parallel; the lines then meet in one partition,
+        # where a tag puts the header first.
+        header = spark.createDataFrame([(header_line(df.columns), 0)], "value string, place int")
+        body = df.select(delimited_line(df.columns).alias("value"), F.lit(1).alias("place"))
+        lines = header.unionAll(body).repartition(1).sortWithinPartitions("place").select("value")
         # A session-wide file size limit must not split the one file.
-        header.unionAll(body).coalesce(1).write.option("maxRecordsPerFile", 0).text(parts_dir)
+        lines.write.option("maxRecordsPerFile", 0).text(parts_dir)
     return _single_file(spark, parts_dir, target)
 
 
@@ -132,7 +150,7 @@ def _header_only(spark: SparkSession, columns: list[str], parts_dir: str) -> Non
 
 def write_csv_folder(df: DataFrame, folder: str, max_records_per_file: int | None = None) -> str:
     """Write ``df`` as a folder of quoted CSV files, one or more per task, header in each."""
-    writer = df.write.options(**QUOTED_OPTIONS)
+    writer = _map_texts(df, _guard_nul).write.options(**QUOTED_OPTIONS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.csv(folder)
@@ -146,12 +164,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, quoted: bool
     value of the wrong type fails the read instead of becoming null.
     """
     options = QUOTED_READ_OPTIONS if quoted else PLAIN_READ_OPTIONS
-    return spark.read.options(**options).schema(schema).csv(path)
+    rows = spark.read.options(**options).schema(schema).csv(path)
+    return _map_texts(rows, _unguard_nul) if quoted else rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text lines of a file or folder, one row each, as ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def file_lines_with_header_flag(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -41,68 +41,77 @@ ARROW_TYPES = {
 }
 
 
-def per_file_problems(spark: SparkSession, files: list[str], required: T.StructType) -> list[tuple[str, str]]:
-    """(file, problem) for Parquet files lacking a required field or holding another type.
+def _footer_problems(fields: dict[str, str], wanted: list[tuple[str, str]]) -> str:
+    issues = []
+    for name, spark_type in wanted:
+        if name not in fields:
+            issues.append(f"missing field {name!r}")
+        elif spark_type in ARROW_TYPES and fields[name] not in ARROW_TYPES[spark_type]:
+            issues.append(f"field {name!r} is {fields[name]}, not {spark_type}")
+    return "; ".join(issues)
+
+
+# File systems that pyarrow opens by itself; files elsewhere are handed over by Spark.
+_ARROW_SCHEMES = ("file", "s3", "s3a", "s3n", "gs")
+
+
+def per_file_problems(spark: SparkSession, files: list[str], required: T.StructType) -> DataFrame:
+    """(path, problem) for Parquet files lacking a required field or holding another type.
 
     Each file's footer is read with pyarrow inside Spark tasks, so the work
-    spreads over the cluster; only files with problems come back.
+    spreads over the cluster. On a file system that only Spark reads, the tasks
+    get the files' contents from Spark.
     """
     wanted = [(f.name, f.dataType.simpleString()) for f in required.fields]
 
     def check(batches):
+        import re
+
         import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         for frame in batches:
             problems = []
-            for uri in frame["path"]:
-                fs, inner = pafs.FileSystem.from_uri(uri)
-                with fs.open_input_file(inner) as handle:
-                    fields = {f.name: str(f.type) for f in pq.read_schema(handle)}
-                issues = []
-                for name, spark_type in wanted:
-                    if name not in fields:
-                        issues.append(f"missing field {name!r}")
-                    elif spark_type in ARROW_TYPES and fields[name] not in ARROW_TYPES[spark_type]:
-                        issues.append(f"field {name!r} is {fields[name]}, not {spark_type}")
-                problems.append("; ".join(issues))
+            for row in frame.itertuples():
+                if "content" in frame:
+                    handle = pa.BufferReader(row.content)
+                else:
+                    fs, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", row.path))
+                    handle = fs.open_input_file(inner)
+                with handle:
+                    problems.append(_footer_problems({f.name: str(f.type) for f in pq.read_schema(handle)}, wanted))
             yield pd.DataFrame({"path": frame["path"], "problem": problems})
 
-    paths = spark.createDataFrame([(f,) for f in files], "path string")
-    slices = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
-    checked = paths.repartition(slices).mapInPandas(check, "path string, problem string")
-    return [(r["path"], r["problem"]) for r in checked.where(checked.problem != "").limit(20).collect()]
+    if all(f.split(":")[0] in _ARROW_SCHEMES for f in files):
+        slices = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
+        source = spark.createDataFrame([(f,) for f in files], "path string").repartition(slices)
+    else:
+        source = spark.read.format("binaryFile").load(files).select("path", "content")
+    return source.mapInPandas(check, "path string, problem string").where("problem <> ''")
 
 
-def read_records(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: T.StructType = BIRTH_SCHEMA,
-    fmt: str = "parquet",
-    check: str = "merged",
-) -> DataFrame:
+def read_records(spark: SparkSession, path: str | list[str], schema: T.StructType = BIRTH_SCHEMA, fmt: str = "parquet") -> DataFrame:
     """Read typed records from Parquet or ORC files, failing on a schema mismatch.
 
     ``path`` may be a file, a folder, a glob or a list of them; a path that
     matches nothing raises. Returns exactly the fixed schema's columns, in
-    its order. ``check="merged"`` (the default) checks the schema merged
-    from all footers, which also fails on conflicting types; Parquet input
-    can add ``check="per_file"`` to also catch a file that lacks a field
-    other files have (its footer is read in a Spark task with pyarrow, so
-    the file system must be one pyarrow can open from the path's URI).
+    its order. The schema merged from all files is checked, and of several
+    Parquet files each one, so a single file without a field fails the read
+    instead of giving nulls.
     """
     paths = [path] if isinstance(path, str) else list(path)
     found = spark.read.format(fmt).option("mergeSchema", "true").load(paths)
     check_schema(found.schema, schema, ", ".join(paths))
-    if check == "per_file":
-        if fmt != "parquet":
-            raise ValueError("per-file checks read Parquet footers; use check='merged' for other formats")
-        bad = per_file_problems(spark, found.inputFiles(), schema)
-        if bad:
-            raise SchemaMismatchError("; ".join(f"{file}: {problem}" for file, problem in bad))
-    elif check != "merged":
-        raise ValueError("check must be 'merged' or 'per_file'")
+    files = found.inputFiles() if fmt == "parquet" else []
+    if len(files) > 1:
+        bad = per_file_problems(spark, files, schema).cache()
+        total = bad.count()
+        if total:
+            sample = "; ".join(f"{r.path}: {r.problem}" for r in bad.limit(20).collect())
+            raise SchemaMismatchError(f"{total} of {len(files)} files do not fit, for example: {sample}")
+        bad.unpersist()
     # The checked relation is the scan: its columns already have the fixed
     # types, so selecting them in order keeps pruning and pushdown intact.
     return found.select(*schema.fieldNames())

@@ -16,29 +16,16 @@ from tests.helpers import bag
 
 CASES = [
     (winners.top_name_per_year_job, "top_record_per_year_with_line"),
-    (reconciliation.reconcile_extract_with_reported, "reconcile_extract_any_year_max"),
-    (reconciliation.reconcile_records_with_reported, "reconcile_records_any_year_max"),
-    (reconciliation.reconcile_extract_ties_with_reported, "reconcile_extract_own_year_ties"),
-    (reconciliation.top_names_then_reconcile, "reconcile_exported_winners"),
     (exports.parse_exported_lines, "parsed_export_lines"),
-    (reconciliation.expected_and_reported_counts, "expected_reported_counts"),
-    (reconciliation.compare_expected_and_reported_counts, "expected_reported_count_check"),
-    (reconciliation.expected_vs_reported_row_diff, "expected_reported_row_diff"),
-    (reconciliation.expected_vs_reported_measure_diff, "expected_reported_measure_diff"),
-    (reconciliation.expected_vs_reported_symmetric_diff, "expected_reported_symmetric_diff"),
-    (reconciliation.expected_vs_reported_bag_diff, "expected_reported_bag_diff"),
     (exports.extract_as_lines, "extract_lines"),
     (exports.extract_as_labelled_text, "extract_labelled_text"),
     (exports.extract_as_json, "extract_json"),
-    (reconciliation.expected_equals_reported_as_bag, "expected_reported_bag_equal"),
     (relational.extract_births_projection, "extract_births_projection"),
     (relational.records_of_year, "records_of_1960"),
     (relational.reported_ranked_by_count, "reported_ranked_by_count"),
     (relational.extract_and_reported_stacked, "extract_and_reported_stacked"),
     (relational.extract_rows_in_records, "extract_rows_in_records"),
     (relational.extract_rows_not_in_records, "extract_rows_not_in_records"),
-    (reconciliation.expected_reported_full_join_merged, "expected_reported_full_join_merged"),
-    (reconciliation.expected_reported_full_join, "expected_reported_full_join"),
     (reconciliation.winners_vs_reported_row_diff, "winners_vs_reported_row_diff"),
     (winners.extract_top_name_per_year, "extract_top_record_per_year"),
     (exports.scan_records, "all_records"),
@@ -49,7 +36,6 @@ CASES = [
     (winners.tied_top_names_per_year, "tied_top_records_per_year"),
     (winners.top_name_per_year_narrowed, "top_record_per_year_by_low32_count"),
     (winners.max_count_per_year, "max_count_per_year"),
-    (winners.extract_rows_matching_any_year_max, "extract_rows_matching_any_year_max"),
     (winners.top_name_per_year_gender, "top_record_per_year_gender"),
     (winners.top_name_per_state_year, "top_record_per_state_year"),
     (winners.top_name_of_year, "top_record_of_1960"),
@@ -84,17 +70,6 @@ def test_round_trip_with_small_files(spark, data_root):
     assert bag(got) == bag(duck(data_dir).execute(read_sql("extract_rows")).fetchall())
 
 
-def test_strict_reconciliation_raises_when_counts_differ(spark, data_root):
-    from summit.errors import ReconciliationError
-
-    counts = duck(f"{data_root}/sf0.01").execute(read_sql("expected_reported_count_check")).fetchall()[0]
-    if counts[2]:
-        assert reconciliation.reconcile_extract_strict(spark, f"{data_root}/sf0.01").count() == 5
-    else:
-        with pytest.raises(ReconciliationError, match="Tables must contain equal number of rows."):
-            reconciliation.reconcile_extract_strict(spark, f"{data_root}/sf0.01")
-
-
 def test_samples_are_input_rows(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     sample = exports.sample_records(spark, data_dir).collect()

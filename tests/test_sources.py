@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from summit.errors import SchemaMismatchError
 from summit.schema import BIRTH_SCHEMA
-from summit.sources.csv import file_lines_with_header_flag, read_csv, write_csv_folder, write_single_csv
+from summit.sources.csv import file_lines_with_header_flag, read_csv, read_lines, write_csv_folder, write_single_csv
 from summit.sources.export_lines import parse_export_lines
 from summit.sources.records import read_records
 from summit.sources.views import materialize
@@ -142,16 +142,31 @@ def test_log_sink_counts_every_row(spark):
     assert log_rows(df.limit(0)) == 0
 
 
-def test_per_file_check_finds_a_file_missing_a_field(spark, tmp_out):
+def test_one_file_without_a_field_fails_the_read(spark, tmp_out):
     folder = f"{tmp_out}/mixed"
     births(spark, TRICKY).write.parquet(f"{folder}/a")
     births(spark, TRICKY).drop("number").write.parquet(f"{folder}/b")
-    paths = [f"{folder}/a", f"{folder}/b"]
-    # The merged schema holds every field, so only the per-file check sees the gap.
-    assert read_records(spark, paths).count() == 2 * len(TRICKY)
-    with pytest.raises(SchemaMismatchError, match="missing field 'number'"):
-        read_records(spark, paths, check="per_file")
-    assert bag(read_records(spark, f"{folder}/a", check="per_file").collect()) == bag(TRICKY)
+    with pytest.raises(SchemaMismatchError, match=r"\d of \d files do not fit.*missing field 'number'"):
+        read_records(spark, [f"{folder}/a", f"{folder}/b"])
+    assert bag(read_records(spark, f"{folder}/a").collect()) == bag(TRICKY)
+
+
+def test_export_keeps_carriage_returns_and_nul_texts(spark, tmp_out):
+    rows = [("CA", "F", 2000, "A\rb", 5), ("\0", "M", 2001, "\0\0x", 6), ("", None, 2002, "c\r\nd", 7)]  # made-up odd texts
+    folder = write_csv_folder(births(spark, rows), f"{tmp_out}/odd-texts")
+    assert bag(read_csv(spark, folder, BIRTH_SCHEMA).collect()) == bag(rows)
+    path = write_single_csv(births(spark, rows[:1]), f"{tmp_out}/plain")
+    assert read_lines(spark, path).count() == 2
+
+
+def test_header_comes_first_whatever_the_union_does(spark, tmp_out):
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+    try:
+        path = write_single_csv(births(spark, TRICKY * 50, 4), f"{tmp_out}/header")
+    finally:
+        spark.conf.unset("spark.sql.unionOutputPartitioning")
+    with open(path.removeprefix("file:"), encoding="utf-8") as lines:
+        assert lines.readline() == "state,gender,year,name,number\n"
 
 
 def test_single_file_despite_a_session_file_size_limit(spark, tmp_out):
