@@ -11,3 +11,7 @@ class MissingInputError(FileNotFoundError):
 
 class ReconciliationError(AssertionError):
     """A strict reconciliation check failed."""
+
+
+class TruncatedFileError(OSError):
+    """An input file ends before its records do."""

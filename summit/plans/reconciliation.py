@@ -17,7 +17,7 @@ from summit.plans.jobs import expected_top_rows, reconcile_job, summary_of, top_
 from summit.plans.winners import top_name_per_year
 from summit.schema import BIRTH_SCHEMA, NUMBER, YEAR
 from summit.session import new_work_dir
-from summit.sources.csv import read_csv
+from summit.sources.csv import read_csv, write_csv_folder
 
 
 def expected_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,17 @@ def reconcile_extract_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_of(rec)
 
 
+def reconcile_extract_with_its_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the extract's expected rows as a CSV table, read it back and reconcile it strictly.
+
+    The counts agree, so all checks run. Repeated and null years still show in
+    the year-matched diffs.
+    """
+    extract = tables.name_counts_extract(spark, data_dir)
+    folder = write_csv_folder(expected_top_rows(extract, YEAR, NUMBER), new_work_dir(spark, "expected-rows"))
+    return summary_of(reconcile_job(extract, read_csv(spark, folder, BIRTH_SCHEMA), strict=True))
+
+
 def top_names_then_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the winners as quoted CSV, read the file back and reconcile it with the records.
 

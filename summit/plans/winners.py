@@ -10,7 +10,7 @@ on how the data is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from summit.functions.numeric import low32_signed
@@ -26,6 +26,7 @@ from summit.plans import tables
 from summit.plans.jobs import top_record_job
 from summit.schema import BIRTH_COLUMNS, BIRTH_LABEL, BIRTH_SCHEMA, NUMBER, YEAR
 from summit.session import new_work_dir
+from summit.sources.csv import read_csv, write_csv_folder
 from summit.sources.files import is_dir
 from summit.sources.logs import log_rows, preview
 from summit.streaming.top_records import run_top_records
@@ -117,6 +118,37 @@ def winners_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return spark.createDataFrame([(r["line"],) for r in rows], "line string")
 
 
+def national_top_names(spark: SparkSession, data_dir: str, ranks: int = 10) -> DataFrame:
+    """The most popular names of each year and gender by babies counted over all states.
+
+    A (state, gender, year, name) key counts once, with its largest number, so
+    repeated rows and late corrections are not added up. Names with equal
+    totals share a rank. ``share`` is the part of all babies of that year and
+    gender, null where these sum to 0. Rows without gender, year, name or
+    number are left out.
+    """
+    group = [YEAR, "gender"]
+    records = tables.name_counts(spark, data_dir).dropna(subset=[*group, "name", NUMBER])
+    counts = records.groupBy("state", *group, "name").agg(F.max(NUMBER).alias(NUMBER))
+    totals = counts.groupBy(*group, "name").agg(F.sum(NUMBER).alias("total"))
+    everyone = totals.groupBy(*group).agg(F.sum("total").alias("babies"))
+    # The rank limit reaches below the window's shuffle: each task sends its own top ranks only.
+    ranked = totals.withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(F.desc("total")))).where(F.col("rank") <= ranks)
+    share = F.try_divide("total", "babies").alias("share")
+    return ranked.join(everyone, group).select(*group, "name", F.col("rank").cast("long").alias("rank"), "total", share)
+
+
+def name_peaks_as_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the record in which each name peaked in its state, and read the export back.
+
+    There are too many peaks for one file, so each task writes its own CSV
+    file. Equal counts go to the latest year.
+    """
+    peaks = top_per_group(tables.name_counts(spark, data_dir), ["state", "gender", "name"], [NUMBER, YEAR])
+    folder = write_csv_folder(peaks.select(*BIRTH_COLUMNS), new_work_dir(spark, "name-peaks"))
+    return read_csv(spark, folder, BIRTH_SCHEMA)
+
+
 def cross_year_max_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that equal some other year's maximum without topping their own year."""
     return cross_group_max_matches(tables.name_counts(spark, data_dir), [YEAR], NUMBER)

@@ -14,7 +14,8 @@ missing field with nulls:
   (the input format would silently skip any other file);
 * every file's writer schema, read from its header, must hold each required
   field with a matching type (``int`` is accepted for ``long``, as Avro's
-  own schema resolution promotes it), optionally in a union with ``null``.
+  own schema resolution promotes it), optionally in a union with ``null``;
+* every file must end where a block of records ends.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
-from summit.errors import MissingInputError, SchemaMismatchError
+from summit.errors import MissingInputError, SchemaMismatchError, TruncatedFileError
 from summit.schema import BIRTH_SCHEMA
 from summit.sources.files import list_files
 
@@ -39,6 +40,9 @@ ACCEPTED_AVRO_TYPES = {
     "boolean": {"boolean"},
 }
 
+# Length of the marker that ends the header and each block of an Avro file.
+SYNC_BYTES = 16
+
 # Header schemas are read this many files at a time.
 _HEADER_THREADS = 16
 
@@ -74,14 +78,28 @@ def check_avro_schema(writer_schema: str, required: T.StructType, source: str) -
 
 
 def writer_schema(spark: SparkSession, path: str) -> str:
-    """The writer schema stored in one Avro file's header, as JSON text."""
+    """The writer schema stored in one Avro file's header, as JSON text.
+
+    Raises if the file was cut off. The header and every block end in the same
+    sync marker, so a whole file ends in it too; Hadoop's input format would take
+    a block that is not whole for the end of the file.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    source = jvm.org.apache.avro.mapred.FsInput(jvm.org.apache.hadoop.fs.Path(path), conf)
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    source = jvm.org.apache.avro.mapred.FsInput(location, conf)
     reader = jvm.org.apache.avro.file.DataFileReader.openReader(source, jvm.org.apache.avro.generic.GenericDatumReader())
+    stream = location.getFileSystem(conf).open(location)
     try:
+        markers = []
+        for end in (reader.previousSync(), source.length()):
+            stream.seek(end - SYNC_BYTES)
+            markers.append(bytes(stream.readNBytes(SYNC_BYTES)))
+        if markers[0] != markers[1]:
+            raise TruncatedFileError(f"{path} ends within a block of records")
         return reader.getSchema().toString()
     finally:
+        stream.close()
         reader.close()
 
 
@@ -97,7 +115,7 @@ def read_avro(spark: SparkSession, path: str | list[str], schema: T.StructType =
         files += list_files(spark, pattern)
     skipped = [f for f in files if not f.endswith(".avro")]
     if skipped:
-        raise MissingInputError(f"not read as Avro (name must end in .avro): {', '.join(skipped[:5])}")
+        raise MissingInputError(f"not read as Avro (name must end in .avro): {len(skipped)} of {len(files)} files, for example {skipped[0]}")
     with ThreadPoolExecutor(max_workers=_HEADER_THREADS) as pool:
         schemas = list(pool.map(lambda f: writer_schema(spark, f), files))
     for f, s in zip(files, schemas):

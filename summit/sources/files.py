@@ -59,6 +59,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path``; none if it does not exist."""
+    fs, p = _jvm_path(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename one file; raises if the target exists or the rename fails."""
     fs, s = _jvm_path(spark, src)

@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from summit.errors import MissingInputError, SchemaMismatchError
+from summit.errors import MissingInputError, SchemaMismatchError, TruncatedFileError
 from summit.sources.avro import read_avro
 from tests.avro_files import birth_schema, write_avro
 from tests.helpers import bag
@@ -71,3 +71,16 @@ def test_nested_folders_are_read(spark, tmp_out):
     write_avro(spark, f"{tmp_out}/a.avro", birth_schema(), ROWS[:2])
     write_avro(spark, f"{tmp_out}/year=2020/b.avro", birth_schema(), ROWS[2:4])
     assert bag(read_avro(spark, tmp_out).collect()) == bag(ROWS[:4])
+
+
+@pytest.mark.parametrize("lost", [1, 40])
+def test_truncated_file_fails(spark, tmp_out, lost):
+    path = f"{tmp_out}/1.avro"
+    write_avro(spark, path, birth_schema(), [("CA", "F", 1990, f"Name{i}", i) for i in range(50)], block_size=64)
+    assert read_avro(spark, path).count() == 50
+    whole = open(path, "rb").read()
+    cut = f"{tmp_out}/2.avro"
+    with open(cut, "wb") as out:
+        out.write(whole[:-lost])
+    with pytest.raises(TruncatedFileError):
+        read_avro(spark, cut)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
 from summit.errors import ReconciliationError
 from summit.operators.groups import top_per_group
-from summit.plans import tables
+from summit.plans import reconciliation, tables
 from summit.plans.jobs import expected_top_rows, reconcile_job, top_record_job
 from summit.schema import BIRTH_SCHEMA
 from summit.sources.csv import read_csv
+from tests.conftest import data_folder
 from tests.helpers import bag, births
 
 
@@ -61,3 +63,19 @@ def test_reconcile_job_rules_and_strict_mode(spark, sf0001):
     summary = {r["check"]: r["rows"] for r in rec.summary().collect()}
     rec.release()
     assert summary["symmetric_diff"] == 0 and summary["expected_count"] == summary["actual_count"]
+
+
+def test_strict_reconciliation_of_an_export_that_matches(spark, data_root):
+    data_dir = data_folder(data_root, "odd")
+    got = dict(reconciliation.reconcile_extract_with_its_export(spark, data_dir).collect())
+    rows = [tuple(r) for r in reconciliation.expected_from_extract(spark, data_dir).collect()]
+    years = Counter(r[2] for r in rows if r[2] is not None)
+    pairs = [(a, b) for a in rows for b in rows if a[2] is not None and a[2] == b[2]]
+    single = 2 * (len(rows) - sum(years.values()))
+    assert got == {
+        "expected_count": len(rows),
+        "actual_count": len(rows),
+        "row_diff": single + sum(a != b for a, b in pairs),
+        "measure_diff": single + sum(a[4] is None or a[4] != b[4] for a, b in pairs),
+        "symmetric_diff": 0,
+    }

@@ -49,6 +49,8 @@ CASES = [
     (reconciliation.winners_vs_reported_measure_diff, "winners_vs_reported_measure_diff"),
     (reconciliation.reported_repeated_years, "reported_repeated_years"),
     (winners.streaming_top_name_per_year, "top_record_per_year"),
+    (winners.national_top_names, "national_top_names"),
+    (winners.name_peaks_as_csv_folder, "name_peaks"),
 ]
 
 
