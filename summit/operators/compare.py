@@ -169,7 +169,9 @@ def row_diff(
     rest_r = [F.col(rp + c) for c in right.columns if c not in keys]
     out = differing.select(*merged, *rest_l, *rest_r)
     if order_by is not None:
-        out = out.orderBy(F.col(rp + order_by).desc_nulls_last())
+        # The last key differs on every row, so that equal values (all rows
+        # missing on the right, for one) spread over the sort's partitions.
+        out = out.orderBy(F.col(rp + order_by).desc_nulls_last(), F.monotonically_increasing_id())
     return out
 
 
@@ -293,11 +295,12 @@ class Reconciliation:
         return spark.createDataFrame([(c, int(found[c])) for c in CHECKS], SUMMARY_SCHEMA)
 
     def release(self) -> None:
-        """Drop the registered views and the materialised expected rows."""
+        """Drop the registered views and the rows stored for the checks."""
         catalog = self.expected.sparkSession.catalog
         for name in self.views:
             catalog.dropTempView(name)
         self.expected.unpersist()
+        self.actual.unpersist()
 
 
 def reconcile(
@@ -326,6 +329,7 @@ def reconcile(
     row = count_check(expected, aligned).first()
     if strict and not row["equal"]:
         expected.unpersist()
+        aligned.unpersist()
         raise ReconciliationError(COUNT_MISMATCH)
     rec = Reconciliation(
         expected=expected,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from summit.errors import ReconciliationError
 from summit.operators import compare, setops
@@ -170,3 +171,15 @@ def test_two_key_reconciliation(spark):
     assert sorted((r["state"] or "-", r["year"]) for r in rows) == [("-", 1), ("-", 1), ("CA", 1), ("CA", 2), ("NY", 1), ("TX", 1)]
     measures = compare.measure_diff(e, a, ["state", "year"], "number").collect()
     assert len(measures) == 5
+
+
+def test_sorted_row_diff_spreads_one_sided_rows(spark):
+    expected = spark.range(200_000).selectExpr("'CA' state", "'F' gender", "id year", "'Ada' name", "5L number")
+    diff = compare.row_diff(expected, births(spark, []), "year", order_by="number")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with_sizes = diff.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in with_sizes) == 200_000
+    assert max(r["count"] for r in with_sizes) < 100_000
