@@ -37,7 +37,7 @@ FILTER_ENTRIES = 1 << 27
 
 _START, _END = (textbytes.mix(np.array([k], np.uint64))[0] for k in (11, 12))
 _LEVELS = 48
-_FIRST_PROBES, _PROBES = 6, 3  # bits set for level 1, and for each further level
+_FIRST_PROBES, _MORE_PROBES = 6, 3  # bits set for level 1, and for each further level
 
 
 def _tokens(texts: pa.Array):
@@ -99,9 +99,19 @@ def _pack_counts(batches, bits: int):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["part", "low", "high", "counts"])
 
 
-def _places(keys: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
-    step = (8 * level + probe + 1) * 0x9E3779B97F4A7C15 % (1 << 64)
-    return textbytes.mix(keys + np.uint64(step)) % np.asarray(size, np.uint64)
+def _first_probe(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's first probe, and the step from one probe to the next."""
+    probe, half = textbytes.mix(keys), np.uint64(32)
+    return probe, (probe << half) | (probe >> half) | np.uint64(1)
+
+
+def _place(probe: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """The bit that a probe falls on, out of ``size`` (below 2 ** 32)."""
+    return ((probe >> np.uint64(32)) * np.asarray(size, np.uint64)) >> np.uint64(32)
+
+
+def _probes(level: int) -> range:
+    return range(_FIRST_PROBES if level == 1 else _MORE_PROBES)
 
 
 def _fill_part(rows: pd.DataFrame, least: float) -> pd.DataFrame:
@@ -111,12 +121,15 @@ def _fill_part(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     keys, counts = keys[counts >= least], counts[counts >= least]
     levels = 1 + np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64)
     # Half of all bits get set, which makes the best use of them.
-    size = 64 + int(1.4427 * (_FIRST_PROBES * len(keys) + _PROBES * (levels - 1).sum())) // 8 * 8
+    size = 64 + int(1.4427 * (_FIRST_PROBES * len(keys) + _MORE_PROBES * (levels - 1).sum())) // 8 * 8
     bits = np.zeros(size, bool)
+    probe, step = _first_probe(keys)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        there = keys[levels >= level]
-        for probe in range(_FIRST_PROBES if level == 1 else _PROBES):
-            bits[_places(there, level, probe, size)] = True
+        there = levels >= level
+        probe, step, levels = probe[there], step[there], levels[there]
+        for _ in _probes(level):
+            bits[_place(probe, size)] = True
+            probe = probe + step
     return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
 
@@ -134,13 +147,16 @@ class CountFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """1 + log2 of each key's count, rounded down; 0 if it is not held."""
         part = (keys >> np.uint64(63 - self.bits) >> np.uint64(1)).astype(np.int64)
-        rest, begin, size = (keys << np.uint64(self.bits)) >> np.uint64(24), self.begin[part], self.size[part]
+        probe, step = _first_probe((keys << np.uint64(self.bits)) >> np.uint64(24))
+        begin, size = self.begin[part], self.size[part]
         out, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for level in range(1, _LEVELS):
-            for probe in range(_FIRST_PROBES if level == 1 else _PROBES):
-                at = begin + _places(rest, level, probe, size)
+            for _ in _probes(level):
+                at = begin + _place(probe, size)
                 there = (self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                alive, rest, begin, size = alive[there], rest[there], begin[there], size[there]
+                if not there.all():
+                    alive, probe, step, begin, size = (x[there] for x in (alive, probe, step, begin, size))
+                probe = probe + step
             if not len(alive):
                 break
             out[alive] = level
@@ -178,7 +194,9 @@ class Model:
         context = np.empty(len(tokens))
         context[1:] = count[:-1]
         context[offsets[:-1]] = _COUNT[self.counts.levels(_single(np.array([_START])))[0]]
-        pair = np.minimum(_COUNT[self.counts.levels(pairs)], context)
+        # In order of their keys, which keeps the look-ups within one part of the filter at a time.
+        distinct, back = np.unique(pairs, return_inverse=True)
+        pair = np.minimum(_COUNT[self.counts.levels(distinct)][back], context)
         alone = (count + 1) / (self.total + self.distinct + 1)
         after = np.clip((pair - held_in) / np.maximum(context - held_in, 1), 0, 1)
         level = np.where(context > 0, 1 + np.log2(np.maximum(context, 1)).astype(np.int64), 0)
