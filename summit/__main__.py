@@ -25,7 +25,8 @@ from summit.plans.jobs import reconcile_job, top_record_job
 from summit.schema import BIRTH_SCHEMA
 from summit.session import build_session
 from summit.sources.avro import read_avro
-from summit.sources.records import read_records
+from summit.sources.csv import read_csv
+from summit.sources.records import read_records, read_table
 
 
 def _records(spark, path: str, fmt: str):
@@ -34,6 +35,13 @@ def _records(spark, path: str, fmt: str):
     return read_records(spark, path, BIRTH_SCHEMA, fmt)
 
 
+def _result(spark, name: str, fmt: str):
+    """The table to check: files of any kind that the jobs write, or a catalog table."""
+    if fmt in ("csv", "plain-csv"):
+        return read_csv(spark, name, BIRTH_SCHEMA, quoted=fmt == "csv")
+    return read_table(spark, name, BIRTH_SCHEMA) if fmt == "parquet" else _records(spark, name, fmt)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="summit", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,10 +54,12 @@ def main(argv: list[str] | None = None) -> int:
     top.add_argument("--measure", default="number")
     top.add_argument("--preview", type=int, default=10, help="lines to log")
     top.add_argument("--quoted", action="store_true", help="quote values so every text reads back")
+    top.add_argument("--folder", action="store_true", help="write a folder of quoted CSV files named by the prefix")
 
     rec = sub.add_parser("reconcile", help="check a result table against its source")
     rec.add_argument("--source", required=True)
-    rec.add_argument("--result", required=True)
+    rec.add_argument("--result", required=True, help="a path, or the name of a catalog table")
+    rec.add_argument("--result-format", choices=["parquet", "orc", "avro", "csv", "plain-csv"], help="as --format by default; csv is what top-records writes with --quoted or --folder, plain-csv what it writes otherwise")
     rec.add_argument("--format", default="parquet", choices=["parquet", "orc", "avro"])
     rec.add_argument("--keys", default="year")
     rec.add_argument("--measure", default="number")
@@ -69,6 +79,7 @@ def main(argv: list[str] | None = None) -> int:
             measure=args.measure,
             preview_rows=args.preview,
             quoted=args.quoted,
+            folder=args.folder,
         )
         print(result.csv_path)
         return 0
@@ -76,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         outcome = reconcile_job(
             _records(spark, args.source, args.format),
-            _records(spark, args.result, args.format),
+            _result(spark, args.result, args.result_format or args.format),
             keys=keys,
             measure=args.measure,
             rule=args.rule,

@@ -71,10 +71,10 @@ def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool =
     if rows > limit or size > broadcast_bytes_limit(cached):
         cached.unpersist()
         return df, False
-    # Keep the proven-small rows as local rows or a checkpoint, not a cache
+    # Keep the proven-small rows as a checkpoint, not a cache
     # entry: a cache entry would be reused by any later plan over the same
     # path, even after the data there is rewritten, and would pile up.
-    frozen = freeze(cached, rows, size)
+    frozen = freeze(cached)
     if frozen is cached:
         _cached.append(cached)
     return F.broadcast(frozen), True

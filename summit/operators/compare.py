@@ -35,7 +35,8 @@ from pyspark.sql import types as T
 from summit.errors import ReconciliationError
 from summit.operators import setops
 from summit.operators.broadcast import bounded_side
-from summit.session import materialize_reliably
+from summit.session import materialize_counted
+from summit.sources.views import release_view
 
 # Message of the strict count check.
 COUNT_MISMATCH = "Tables must contain equal number of rows."
@@ -259,6 +260,15 @@ SUMMARY_SCHEMA = T.StructType([T.StructField("check", T.StringType()), T.StructF
 # Checks of the summary, in the order they run.
 CHECKS = ("expected_count", "actual_count", "row_diff", "measure_diff", "symmetric_diff")
 
+# Reports that a reconciliation can leave behind as views.
+REPORTS = ("origin", "counts", "row_diff", "measure_diff", "symmetric_diff")
+
+
+def release_reports(spark: SparkSession, view_prefix: str) -> None:
+    """Drop the report views that :func:`reconcile` registered under ``view_prefix``."""
+    for name in REPORTS:
+        release_view(spark, view_prefix + name)
+
 
 @dataclass
 class Reconciliation:
@@ -296,9 +306,8 @@ class Reconciliation:
 
     def release(self) -> None:
         """Drop the registered views and the rows stored for the checks."""
-        catalog = self.expected.sparkSession.catalog
         for name in self.views:
-            catalog.dropTempView(name)
+            release_view(self.expected.sparkSession, name)
         self.expected.unpersist()
         self.actual.unpersist()
 
@@ -315,39 +324,33 @@ def reconcile(
     """Check ``actual`` against ``expected`` by count, whole row, measure and set.
 
     ``expected`` is computed once into the shared checkpoint folder (see
-    :func:`~summit.session.materialize_reliably`) and reused by every check,
+    :func:`~summit.session.materialize_counted`) and reused by every check,
     so no check reads the source tables again. The counts run
     first; in strict mode differing counts raise
     :class:`~summit.errors.ReconciliationError` before any diff is computed.
     With ``view_prefix`` each report is also registered as a temporary view
-    (``<prefix>origin``, ``<prefix>row_diff`` and so on). Call
-    ``release()`` when done.
+    (``<prefix>origin``, ``<prefix>row_diff`` and so on). Call ``release()``,
+    or :func:`release_reports` with the prefix, when done.
     """
-    expected = materialize_reliably(expected)
+    expected, expected_count = materialize_counted(expected)
     # The result table is read by every check; it is computed once too.
-    aligned = materialize_reliably(setops.align(expected, actual))
-    row = count_check(expected, aligned).first()
-    if strict and not row["equal"]:
+    aligned, actual_count = materialize_counted(setops.align(expected, actual))
+    if strict and expected_count != actual_count:
         expected.unpersist()
         aligned.unpersist()
         raise ReconciliationError(COUNT_MISMATCH)
     rec = Reconciliation(
         expected=expected,
         actual=aligned,
-        expected_count=int(row["expected_count"]),
-        actual_count=int(row["actual_count"]),
+        expected_count=expected_count,
+        actual_count=actual_count,
         row_diff=row_diff(expected, aligned, keys, order_by=measure),
         measure_diff=measure_diff(expected, aligned, keys, measure, show),
         symmetric_diff=setops.symmetric_diff(expected, aligned),
     )
     if view_prefix is not None:
-        for name, df in (
-            ("origin", rec.expected),
-            ("counts", rec.counts),
-            ("row_diff", rec.row_diff),
-            ("measure_diff", rec.measure_diff),
-            ("symmetric_diff", rec.symmetric_diff),
-        ):
+        reports = (rec.expected, rec.counts, rec.row_diff, rec.measure_diff, rec.symmetric_diff)
+        for name, df in zip(REPORTS, reports, strict=True):
             df.createOrReplaceTempView(view_prefix + name)
             rec.views.append(view_prefix + name)
     return rec

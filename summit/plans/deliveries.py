@@ -5,7 +5,6 @@ Files are Avro containers named by the number of their delivery (``17.avro``).
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +23,9 @@ KEY = [c for c in BIRTH_COLUMNS if c != NUMBER]
 FILES_PER_STEP = 64
 
 
-def _latest(spark: SparkSession, table: str) -> str | None:
-    """The newest complete version; its winners are written last."""
-    done = [v for v in files.folders(spark, table) if files.exists(spark, f"{table}/{v}/winners/_SUCCESS")]
-    return f"{table}/{max(done)}" if done else None
-
-
 def corrected_winners(spark: SparkSession, table: str) -> DataFrame:
     """The current top record of each year, as :func:`take_in_files` left it."""
-    latest = _latest(spark, table)
+    latest = files.newest_version(spark, table, "/winners")
     if latest is None:
         return spark.createDataFrame([], BIRTH_SCHEMA).withColumn("file_id", F.lit(None).cast("long"))
     return spark.read.parquet(f"{latest}/winners")
@@ -48,7 +41,7 @@ def take_in_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     fails leaves the version before it. Old versions are kept. One job at a
     time may write.
     """
-    latest = _latest(spark, table)
+    latest = files.newest_version(spark, table, "/winners")
     seen = {r[0] for r in spark.read.parquet(f"{latest}/files").collect()} if latest else set()
     paths = {int(p.rsplit("/", 1)[1].removesuffix(".avro")): p for p in files.list_files(spark, folder)}
     new = sorted(paths.keys() - seen)
@@ -59,8 +52,7 @@ def take_in_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
             records.append(spark.read.parquet(f"{latest}/counts"))
         newest = F.max(F.struct("file_id", NUMBER)).alias("newest")
         counts = reduce(DataFrame.unionByName, records).groupBy(*KEY).agg(newest)
-        number = int(latest.rsplit("/", 1)[1].split("-")[0]) + 1 if latest else 1
-        latest = f"{table}/{number:09d}-{uuid.uuid4().hex}"
+        latest = files.next_version(table, latest)
         counts.select(*KEY, f"newest.{NUMBER}", "newest.file_id").write.parquet(f"{latest}/counts")
         seen.update(step)
         spark.createDataFrame([(i,) for i in sorted(seen)], "file_id long").write.parquet(f"{latest}/files")

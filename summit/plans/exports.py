@@ -80,7 +80,7 @@ def extract_temp_view(spark: SparkSession, data_dir: str, name: str = "name_coun
     """Materialise the extract once as a temporary view and read it back by name.
 
     Later queries in the session can use the view without reading the source
-    again; ``summit.sources.views.TempTable.release`` frees it.
+    again; ``summit.sources.views.release_view(spark, name)`` frees it.
     """
     view = materialize(tables.name_counts_extract(spark, data_dir), name)
     return view.read()

@@ -19,7 +19,7 @@ from summit.functions.render import delimited_line
 from summit.operators.compare import Reconciliation, reconcile
 from summit.operators.groups import matches_any_group_max, top_per_group
 from summit.session import materialize_reliably
-from summit.sources.csv import write_single_csv
+from summit.sources.csv import write_csv_folder, write_single_csv
 from summit.sources.logs import preview
 
 
@@ -42,20 +42,24 @@ def top_record_job(
     measure: str = "number",
     preview_rows: int = 10,
     quoted: bool = False,
+    folder: bool = False,
 ) -> TopRecordResult:
     """Keep the top record per group, log a preview and write ``<output_prefix>.csv``.
 
     ``winners`` holds the winning records unchanged plus ``line``, their
     comma-joined rendering. The file has the header and then one line per
     winner in any order: plain lines by default, or the quoted format with
-    ``quoted=True`` so any text reads back unchanged.
+    ``quoted=True`` so any text reads back unchanged. With ``folder=True`` the
+    winners go to a folder ``<output_prefix>`` of quoted files instead, one from
+    each task, which suits millions of groups.
     """
     columns = list(records.columns)
     winners = top_per_group(records, keys, measure)
     # Computed once for both sinks and the caller, with its lineage cut.
     winners = materialize_reliably(winners.select(*columns, delimited_line(columns).alias("line")))
     shown = [row["line"] for row in preview(winners.select("line"), preview_rows)]
-    path = write_single_csv(winners.select(*columns), output_prefix, quoted=quoted)
+    rows = winners.select(*columns)
+    path = write_csv_folder(rows, output_prefix) if folder else write_single_csv(rows, output_prefix, quoted=quoted)
     return TopRecordResult(winners=winners, csv_path=path, preview=shown)
 
 
@@ -87,11 +91,16 @@ def reconcile_job(
 
 
 def summary_of(rec: Reconciliation) -> DataFrame:
-    """The check summary as a small DataFrame; releases the reconciliation."""
+    """The check summary as a small DataFrame.
+
+    Reports registered as views stay until they are released by their prefix;
+    otherwise the reconciliation is released.
+    """
     try:
         return rec.summary()
     finally:
-        rec.release()
+        if not rec.views:
+            rec.release()
 
 
 __all__ = ["TopRecordResult", "top_record_job", "expected_top_rows", "reconcile_job", "summary_of"]

@@ -5,6 +5,10 @@ reported result table. By default the expected rows follow the looser rule
 of a lookup that is not correlated on the year: every record whose count
 equals the maximum of *any* year. The per-year alternative keeps the tied
 top records of each record's own year.
+
+The reconciliations of the reported table leave each report behind as a view
+(``extract_check_row_diff`` and so on); ``compare.release_reports(spark,
+"extract_check_")`` drops them.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from summit.plans import tables
 from summit.plans.jobs import expected_top_rows, reconcile_job, summary_of, top_record_job
 from summit.plans.winners import top_name_per_year
 from summit.schema import BIRTH_SCHEMA, NUMBER, YEAR
-from summit.session import new_work_dir
+from summit.session import materialize_reliably, new_work_dir
 from summit.sources.csv import read_csv, write_csv_folder
 
 
@@ -28,14 +32,22 @@ def expected_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_extract_with_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of all checks (non-strict) of the reported table against the extract."""
     rec = reconcile_job(
-        tables.name_counts_extract(spark, data_dir), tables.reported_top_names(spark, data_dir), strict=False
+        tables.name_counts_extract(spark, data_dir),
+        tables.reported_top_names(spark, data_dir),
+        strict=False,
+        view_prefix="extract_check_",
     )
     return summary_of(rec)
 
 
 def reconcile_records_with_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of all checks of the reported table against the full records."""
-    rec = reconcile_job(tables.name_counts(spark, data_dir), tables.reported_top_names(spark, data_dir), strict=False)
+    rec = reconcile_job(
+        tables.name_counts(spark, data_dir),
+        tables.reported_top_names(spark, data_dir),
+        strict=False,
+        view_prefix="records_check_",
+    )
     return summary_of(rec)
 
 
@@ -46,6 +58,7 @@ def reconcile_extract_ties_with_reported(spark: SparkSession, data_dir: str) ->
         tables.reported_top_names(spark, data_dir),
         rule="own",
         strict=False,
+        view_prefix="extract_ties_check_",
     )
     return summary_of(rec)
 
@@ -96,14 +109,14 @@ def compare_expected_and_reported_counts(spark: SparkSession, data_dir: str, str
 def expected_vs_reported_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-matched pairs whose whole rows differ, one-sided rows included."""
     return compare.row_diff(
-        expected_from_extract(spark, data_dir), tables.reported_top_names(spark, data_dir), [YEAR], order_by=NUMBER
+        materialize_reliably(expected_from_extract(spark, data_dir)), tables.reported_top_names(spark, data_dir), [YEAR], order_by=NUMBER
     )
 
 
 def expected_vs_reported_measure_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-matched pairs whose counts differ or are missing; names shown, not compared."""
     return compare.measure_diff(
-        expected_from_extract(spark, data_dir), tables.reported_top_names(spark, data_dir), [YEAR], NUMBER
+        materialize_reliably(expected_from_extract(spark, data_dir)), tables.reported_top_names(spark, data_dir), [YEAR], NUMBER
     )
 
 
@@ -125,19 +138,19 @@ def expected_equals_reported_as_bag(spark: SparkSession, data_dir: str) -> DataF
 def expected_reported_full_join_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer join on year with one merged year column."""
     return compare.full_join_using(
-        expected_from_extract(spark, data_dir), tables.reported_top_names(spark, data_dir), [YEAR]
+        materialize_reliably(expected_from_extract(spark, data_dir)), tables.reported_top_names(spark, data_dir), [YEAR]
     )
 
 
 def expected_reported_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer join on year keeping each side's year."""
-    return compare.full_join_on(expected_from_extract(spark, data_dir), tables.reported_top_names(spark, data_dir), [YEAR])
+    return compare.full_join_on(materialize_reliably(expected_from_extract(spark, data_dir)), tables.reported_top_names(spark, data_dir), [YEAR])
 
 
 def winners_vs_reported_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years where the computed winner and the reported row differ, or only one exists."""
     return compare.row_diff(
-        top_name_per_year(spark, data_dir),
+        materialize_reliably(top_name_per_year(spark, data_dir)),
         tables.reported_top_names(spark, data_dir),
         [YEAR],
         prefixes=("computed_", "reported_"),
@@ -147,7 +160,7 @@ def winners_vs_reported_row_diff(spark: SparkSession, data_dir: str) -> DataFram
 def winners_vs_reported_measure_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years where the computed winner's count and the reported count differ or one is missing."""
     return compare.measure_diff(
-        top_name_per_year(spark, data_dir),
+        materialize_reliably(top_name_per_year(spark, data_dir)),
         tables.reported_top_names(spark, data_dir),
         [YEAR],
         NUMBER,

@@ -29,7 +29,7 @@ from summit.session import new_work_dir
 from summit.sources.csv import read_csv, write_csv_folder
 from summit.sources.files import is_dir
 from summit.sources.logs import log_rows, preview
-from summit.streaming.top_records import run_top_records
+from summit.streaming.top_records import current_winners, run_top_records
 
 # The year the single-year queries look at by default.
 DEFAULT_YEAR = 1960
@@ -185,7 +185,4 @@ def streaming_top_name_per_year(spark: SparkSession, data_dir: str) -> DataFrame
         # A single-file table: watch its folder for that file name only.
         query = run_top_records(spark, data_dir, f"{work}/winners", f"{work}/state", file_pattern="name_counts.parquet")
     query.awaitTermination()
-    if not is_dir(spark, f"{work}/winners"):
-        # No record file yet: no micro-batch ran, so there are no winners.
-        return spark.createDataFrame([], BIRTH_SCHEMA)
-    return spark.read.parquet(f"{work}/winners").select(*BIRTH_COLUMNS)
+    return current_winners(spark, f"{work}/winners").select(*BIRTH_COLUMNS)

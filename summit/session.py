@@ -82,12 +82,6 @@ def has_shared_checkpoint_dir(spark: SparkSession) -> bool:
         return False
 
 
-# Results at most this small are kept as local rows of the plan rather than
-# as a checkpoint: cheaper, and equally safe from executor loss.
-LOCAL_ROWS = 10_000
-LOCAL_BYTES = 1024 * 1024
-
-
 def materialised_bytes(df: DataFrame) -> int:
     """Size of a persisted, materialised DataFrame as measured while caching it."""
     # A fresh plan picks up the cached relation's measured size, not an estimate.
@@ -106,30 +100,14 @@ def cache_measured(df: DataFrame) -> tuple[DataFrame, int, int]:
     return cached, rows, materialised_bytes(cached)
 
 
-def _local_relation(df: DataFrame) -> DataFrame:
-    """The rows of a small DataFrame as a local relation built in the JVM.
-
-    The rows are collected and turned back into a plan inside the JVM, never
-    through Python objects, so using the result runs no Python.
-    """
-    spark = df.sparkSession
-    jdf = spark._jsparkSession.createDataFrame(df._jdf.collectAsList(), df._jdf.schema())
-    return DataFrame(jdf, spark)
-
-
-def freeze(cached: DataFrame, rows: int, size: int) -> DataFrame:
+def freeze(cached: DataFrame) -> DataFrame:
     """Turn a persisted, computed DataFrame into one that no longer needs the cache.
 
-    Tiny results become local rows of the plan; others are checkpointed into
-    the shared checkpoint folder; the cache entry is dropped either way, so it
-    cannot serve stale rows to a later plan over the same input. Without a
-    shared folder (a cluster session that names no ``spark.checkpoint.dir``)
-    the persisted data is returned as it is.
+    Its rows are checkpointed into the shared checkpoint folder and the cache
+    entry is dropped, so it cannot serve stale rows to a later plan over the
+    same input. Without a shared folder (a cluster session that names no
+    ``spark.checkpoint.dir``) the persisted data is returned as it is.
     """
-    if rows <= LOCAL_ROWS and size <= LOCAL_BYTES and hasattr(cached, "_jdf"):
-        local = _local_relation(cached)
-        cached.unpersist()
-        return local
     if not has_shared_checkpoint_dir(cached.sparkSession):
         return cached
     # Writing a checkpoint recomputes its input unless it is cached, so it is
@@ -139,16 +117,21 @@ def freeze(cached: DataFrame, rows: int, size: int) -> DataFrame:
     return checkpointed
 
 
-def materialize_reliably(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``df`` once, cut its lineage, and return it with its row count.
 
-    The rows are computed once; tiny results are kept as local rows of the
-    plan, others are written to the shared checkpoint folder
+    The rows are written to the shared checkpoint folder
     (``DataFrame.checkpoint``), so losing an executor later costs a re-read of
     those files, not a recomputation from the source tables. Without a shared
     folder the rows stay persisted to executor memory and disk.
     """
-    return freeze(*cache_measured(df))
+    cached, rows, _ = cache_measured(df)
+    return freeze(cached), rows
+
+
+def materialize_reliably(df: DataFrame) -> DataFrame:
+    """``df`` computed once, as :func:`materialize_counted` does it."""
+    return materialize_counted(df)[0]
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -8,6 +8,8 @@ Spark tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from summit.errors import MissingInputError
@@ -65,6 +67,18 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
 
 
+def newest_version(spark: SparkSession, table: str, last_part: str = "") -> str | None:
+    """The newest complete version folder of ``table``; ``last_part`` (such as ``/winners``) is written last."""
+    done = [v for v in folders(spark, table) if exists(spark, f"{table}/{v}{last_part}/_SUCCESS")]
+    return f"{table}/{max(done)}" if done else None
+
+
+def next_version(table: str, newest: str | None) -> str:
+    """A folder for the version after ``newest``; readers see it once it is complete."""
+    number = int(newest.rsplit("/", 1)[1].split("-")[0]) + 1 if newest else 1
+    return f"{table}/{number:09d}-{uuid.uuid4().hex}"
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename one file; raises if the target exists or the rename fails."""
     fs, s = _jvm_path(spark, src)

@@ -92,6 +92,16 @@ def per_file_problems(spark: SparkSession, files: list[str], required: T.StructT
     return source.mapInPandas(check, "path string, problem string").where("problem <> ''")
 
 
+def check_files(spark: SparkSession, files: list[str], required: T.StructType) -> None:
+    """Raise :class:`SchemaMismatchError` if a Parquet file does not fit; names the first few and counts all."""
+    bad = per_file_problems(spark, files, required).cache()
+    total = bad.count()
+    if total:
+        sample = "; ".join(f"{r.path}: {r.problem}" for r in bad.limit(20).collect())
+        raise SchemaMismatchError(f"{total} of {len(files)} files do not fit, for example: {sample}")
+    bad.unpersist()
+
+
 def read_records(spark: SparkSession, path: str | list[str], schema: T.StructType = BIRTH_SCHEMA, fmt: str = "parquet") -> DataFrame:
     """Read typed records from Parquet or ORC files, failing on a schema mismatch.
 
@@ -106,12 +116,7 @@ def read_records(spark: SparkSession, path: str | list[str], schema: T.StructTyp
     check_schema(found.schema, schema, ", ".join(paths))
     files = found.inputFiles() if fmt == "parquet" else []
     if len(files) > 1:
-        bad = per_file_problems(spark, files, schema).cache()
-        total = bad.count()
-        if total:
-            sample = "; ".join(f"{r.path}: {r.problem}" for r in bad.limit(20).collect())
-            raise SchemaMismatchError(f"{total} of {len(files)} files do not fit, for example: {sample}")
-        bad.unpersist()
+        check_files(spark, files, schema)
     # The checked relation is the scan: its columns already have the fixed
     # types, so selecting them in order keeps pruning and pushdown intact.
     return found.select(*schema.fieldNames())

@@ -3,9 +3,9 @@
 Records are read as a file stream with the fixed schema. The state is the
 current winner of each group (one row per group, never the records), held
 in Spark's state store and restored from the checkpoint location after a
-failure. Each micro-batch rewrites the table of winners; with
-``trigger(availableNow=True)`` the query processes what has arrived and
-stops, which suits scheduled runs.
+failure. Each micro-batch writes a new version of the table of winners, which
+readers see once it is complete; with ``trigger(availableNow=True)`` the query
+processes what has arrived and stops, which suits scheduled runs.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from summit.schema import BIRTH_SCHEMA
+from summit.sources import files
+from summit.sources.records import check_files
 
 
 def streaming_top_records(
@@ -53,6 +55,12 @@ def streaming_top_records(
     return best.select(*out)
 
 
+def current_winners(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest complete table of winners; empty before the first one."""
+    newest = files.newest_version(spark, output_dir)
+    return spark.read.parquet(newest) if newest else spark.createDataFrame([], BIRTH_SCHEMA)
+
+
 def run_top_records(
     spark: SparkSession,
     source_dir: str,
@@ -66,13 +74,24 @@ def run_top_records(
 ) -> StreamingQuery:
     """Start the stream; each micro-batch writes the full table of winners as Parquet.
 
+    :func:`current_winners` reads the newest version; older ones are kept. A
+    file that lacks a field or holds another type stops the query before
+    winners that depend on it are written.
+
     ``checkpoint_location`` must be on storage shared by the cluster; it
     holds the offsets and the per-group state, so a restarted query resumes
     where it stopped.
     """
 
+    checked: set[str] = set()
+
     def write_winners(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        arrived = spark.read.parquet(source_dir, pathGlobFilter=file_pattern).inputFiles()
+        new = [f for f in arrived if f not in checked]
+        if new:
+            check_files(spark, new, BIRTH_SCHEMA)
+            checked.update(new)
+        batch.write.parquet(files.next_version(output_dir, files.newest_version(spark, output_dir)))
 
     writer = (
         streaming_top_records(

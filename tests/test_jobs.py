@@ -79,3 +79,14 @@ def test_strict_reconciliation_of_an_export_that_matches(spark, data_root):
         "measure_diff": single + sum(a[4] is None or a[4] != b[4] for a, b in pairs),
         "symmetric_diff": 0,
     }
+
+
+def test_reports_stay_readable_until_released(spark, sf0001):
+    from summit.operators.compare import REPORTS, release_reports
+    from summit.plans.reconciliation import reconcile_extract_with_reported
+
+    summary = {r["check"]: r["rows"] for r in reconcile_extract_with_reported(spark, sf0001).collect()}
+    for report in ("row_diff", "measure_diff", "symmetric_diff"):
+        assert spark.table(f"extract_check_{report}").count() == summary[report]
+    release_reports(spark, "extract_check_")
+    assert not any(spark.catalog.tableExists(f"extract_check_{report}") for report in REPORTS)

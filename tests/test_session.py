@@ -42,4 +42,15 @@ def test_materialised_results_leave_no_cache_entry(spark, tmp_out):
     assert "InMemoryRelation" not in src._jdf.queryExecution().withCachedData().toString()
     fresh = spark.read.parquet(f"{tmp_out}/p")
     assert "InMemoryRelation" not in fresh._jdf.queryExecution().withCachedData().toString()
-    assert "LogicalRDD" in big._jdf.queryExecution().optimizedPlan().toString()
+    for stored in (tiny, big):
+        assert "LogicalRDD" in stored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_released_views_are_gone(spark):
+    from summit.sources.views import materialize, release_view
+
+    materialize(births(spark, [("CA", "F", 1, "Ann", 2)]), "kept_rows")
+    assert spark.table("kept_rows").count() == 1
+    release_view(spark, "kept_rows")
+    release_view(spark, "kept_rows")
+    assert not spark.catalog.tableExists("kept_rows")
