@@ -3,15 +3,17 @@
 Training text is counted in single words and pairs of neighbouring words. A count
 is stored by its logarithm: a word or pair seen c times is put into the filter at
 the levels 1 to 1 + log2(c), and is looked up level by level until one is missing.
-Each task gets the whole filter. A pair's probability mixes how often the second
+A pair's probability mixes how often the second
 word followed the first one with how often it occurs at all. The mixing weights
 depend on the first word's level; they are estimated on all training text, each
 token being judged by the counts of the others.
 
-The filter has a bounded size: it takes words and pairs that make up at least one in
-``2 ** 27`` of all training tokens (every one of them up to that many tokens), which
-is about 200 MB at most. Exact word counts, for the unigram base score, are not
-bounded: frequent words (at most ``2 ** 22``) are broadcast, the rest are joined.
+The filter holds every word and pair, so it grows with the training text. It is
+split by ranges of hashes into blocks of at most ``BLOCK_BYTES``, each a broadcast
+of its own. A task searches them one after the other for all words and pairs of a
+run of texts, and has one block in memory at a time. Exact word counts, for the
+unigram base score, are kept apart: frequent words (at most ``2 ** 22``) are
+broadcast, the rest are joined.
 
 Defined cases: a null or empty text consists of its end token; repeated rows count
 repeatedly in training and get one row in the result, as rows with one id are
@@ -26,6 +28,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +36,11 @@ from summit.llm import textbytes
 from summit.session import checkpoint_dir
 
 FREQUENT_WORDS = 1 << 22
-FILTER_ENTRIES = 1 << 27
+BLOCK_BYTES = 1 << 27
+#: Training tokens for each part of the filter; a part takes a few MB.
+PART_TOKENS = 1 << 21
+#: Chunks of text that are looked up together where the filter has several blocks.
+CHUNKS_TOGETHER = 16
 
 _START, _END = (textbytes.mix(np.array([k], np.uint64))[0] for k in (11, 12))
 _LEVELS = 48
@@ -114,12 +121,11 @@ def _probes(level: int) -> range:
     return range(_FIRST_PROBES if level == 1 else _MORE_PROBES)
 
 
-def _fill_part(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+def _fill_part(rows: pd.DataFrame) -> pd.DataFrame:
     """The bits of one part of the filter."""
     join = lambda c, kind: np.frombuffer(b"".join(rows[c]), kind)
     keys, counts = _summed(join("low", "<u4").astype(np.uint64) | (join("high", np.uint8).astype(np.uint64) << np.uint64(32)), join("counts", "<u4").astype(np.int64))
-    keys, counts = keys[counts >= least], counts[counts >= least]
-    levels = 1 + np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64)
+    levels = 1 + np.floor(np.log2(counts)).astype(np.int64)
     # Half of all bits get set, which makes the best use of them.
     size = 64 + int(1.4427 * (_FIRST_PROBES * len(keys) + _MORE_PROBES * (levels - 1).sum())) // 8 * 8
     bits = np.zeros(size, bool)
@@ -134,19 +140,32 @@ def _fill_part(rows: pd.DataFrame, least: float) -> pd.DataFrame:
 
 
 class CountFilter:
-    """Approximate counts of words and pairs; never too low by more than their rounding."""
+    """Approximate counts of words and pairs; never too low by more than their rounding.
 
-    def __init__(self, parts: dict[int, bytes], bits: int):
-        self.bits = bits
+    It holds the parts from ``first`` up to ``last``, out of ``2 ** bits``.
+    """
+
+    def __init__(self, parts: dict[int, bytes], bits: int, first: int, last: int):
+        self.bits, self.first, self.last = bits, first, last
         empty = bytes(8)
-        held = [parts.get(k, empty) for k in range(1 << bits)]
+        held = [parts.get(k, empty) for k in range(first, last)]
         self.size = np.array([8 * len(p) for p in held], np.uint64)
         self.begin = np.concatenate(([0], np.cumsum(self.size)[:-1])).astype(np.uint64)
         self.data = np.frombuffer(b"".join(held), np.uint8)
 
+    def _part(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(63 - self.bits) >> np.uint64(1)).astype(np.int64)
+
+    def covered(self, keys: np.ndarray) -> np.ndarray | slice:
+        """The places of the keys that belong to these parts."""
+        if self.last - self.first == 1 << self.bits:
+            return slice(None)
+        part = self._part(keys)
+        return np.flatnonzero((part >= self.first) & (part < self.last))
+
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """1 + log2 of each key's count, rounded down; 0 if it is not held."""
-        part = (keys >> np.uint64(63 - self.bits) >> np.uint64(1)).astype(np.int64)
+        """1 + log2 of each covered key's count, rounded down; 0 if it is not held."""
+        part = self._part(keys) - self.first
         probe, step = _first_probe((keys << np.uint64(self.bits)) >> np.uint64(24))
         begin, size = self.begin[part], self.size[part]
         out, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
@@ -168,49 +187,80 @@ _COUNT = np.concatenate(([0.0, 1.0], 1.5 * 2.0 ** np.arange(1, _LEVELS) - 0.5))
 
 
 class Model:
-    """What scoring needs of the training text."""
+    """What scoring needs of the training text, besides the filter."""
 
-    def __init__(self, counts: CountFilter, words: np.ndarray, times: np.ndarray, total: int, distinct: int):
-        self.counts, self.words, self.times = counts, words, times
+    def __init__(self, words: np.ndarray, times: np.ndarray, total: int, distinct: int):
+        self.words, self.times = words, times
         self.total, self.distinct = total, distinct
 
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count, and whether it is exact (a frequent word) or from the filter."""
-        distinct, back = np.unique(tokens, return_inverse=True)
-        place = np.minimum(np.searchsorted(self.words, distinct), max(len(self.words) - 1, 0))
-        exact = self.words[place] == distinct if len(self.words) else np.zeros(len(distinct), bool)
-        count = np.zeros(len(distinct))
-        count[exact] = self.times[place[exact]]
-        count[~exact] = _COUNT[self.counts.levels(_single(distinct[~exact]))]
-        return count[back], exact[back]
 
-    def parts(self, tokens: np.ndarray, offsets: np.ndarray, held_in: int):
-        """For each token: its count, exactness, share of all tokens, share after the one before, and that one's level.
+class Lookup:
+    """The tokens of some texts, and the levels of their words and pairs once the filter has been searched."""
+
+    def __init__(self, ids: pa.Array | None, tokens: np.ndarray, offsets: np.ndarray, model: Model):
+        self.ids, self.tokens, self.offsets, self.model = ids, tokens, offsets, model
+        distinct, self.word = np.unique(tokens, return_inverse=True)
+        place = np.minimum(np.searchsorted(model.words, distinct), max(len(model.words) - 1, 0))
+        self.exact = model.words[place] == distinct if len(model.words) else np.zeros(len(distinct), bool)
+        self.count = np.zeros(len(distinct))
+        self.count[self.exact] = model.times[place[self.exact]]
+        # In order of their keys, which keeps the look-ups within one part of the filter at a time.
+        pairs, self.pair = np.unique(_pairs(tokens, offsets)[1], return_inverse=True)
+        self.keys = np.concatenate([_single(np.append(distinct[~self.exact], _START)), pairs])
+        self.levels = np.zeros(len(self.keys), np.int8)
+
+    def parts(self, held_in: int):
+        """For each token: whether its count is exact (a frequent word), its share of all tokens, share after the one before, and that one's level.
 
         ``held_in`` is 1 to leave the token itself out of the pair's counts.
         """
-        count, exact = self.look_up(tokens)
-        before, pairs = _pairs(tokens, offsets)
-        context = np.empty(len(tokens))
+        found, rare = _COUNT[self.levels], int((~self.exact).sum())
+        self.count[~self.exact] = found[:rare]
+        count = self.count[self.word]
+        context = np.empty(len(count))
         context[1:] = count[:-1]
-        context[offsets[:-1]] = _COUNT[self.counts.levels(_single(np.array([_START])))[0]]
-        # In order of their keys, which keeps the look-ups within one part of the filter at a time.
-        distinct, back = np.unique(pairs, return_inverse=True)
-        pair = np.minimum(_COUNT[self.counts.levels(distinct)][back], context)
-        alone = (count + 1) / (self.total + self.distinct + 1)
+        context[self.offsets[:-1]] = found[rare]
+        pair = np.minimum(found[rare + 1 :][self.pair], context)
+        alone = (count + 1) / (self.model.total + self.model.distinct + 1)
         after = np.clip((pair - held_in) / np.maximum(context - held_in, 1), 0, 1)
         level = np.where(context > 0, 1 + np.log2(np.maximum(context, 1)).astype(np.int64), 0)
-        return count, exact, alone, after, level
+        return self.exact[self.word], alone, after, level
+
 
+def _search(lookups: list[Lookup], blocks: list[Broadcast]) -> None:
+    for block in blocks:
+        # A single block stays in memory for later texts; several are read anew each time.
+        path = getattr(block, "_path", None) if len(blocks) > 1 else None
+        held = block.load_from_path(path) if path else block.value
+        for texts in lookups:
+            own = held.covered(texts.keys)
+            texts.levels[own] = held.levels(texts.keys[own])
+        del held
 
-def _gains(batches, model):
+
+def _looked_up(batches, model: Broadcast, blocks: list[Broadcast], ids: int | None = None, text: int = 0):
+    """Yield the look-ups of all texts, in runs. ``ids`` and ``text`` are columns."""
+    waiting: list[Lookup] = []
+    for batch in batches:
+        for first, n, tokens, offsets in _tokens(batch.column(text)):
+            own = None if ids is None else batch.column(ids).slice(first, n).cast(pa.int64())
+            waiting.append(Lookup(own, tokens, offsets, model.value))
+            if len(blocks) == 1 or len(waiting) == CHUNKS_TOGETHER:
+                _search(waiting, blocks)
+                while waiting:
+                    yield waiting.pop(0)
+    if waiting:
+        _search(waiting, blocks)
+    yield from waiting
+
+
+def _gains(batches, model: Broadcast, blocks: list[Broadcast]):
     """How often a pair made a token likelier, by the first word's level: counts of log ratios."""
     table = np.zeros((_LEVELS, 200), np.int64)
-    for batch in batches:
-        for _, _, tokens, offsets in _tokens(batch.column(0)):
-            _, _, alone, after, level = model.value.parts(tokens, offsets, 1)
-            ratio = np.clip(np.round(10 * np.log10(np.maximum(after / alone, 1e-9))) + 60, 0, 199).astype(np.int64)
-            table += np.bincount(level * 200 + np.where(after > 0, ratio, 0), minlength=table.size).reshape(table.shape)
+    for texts in _looked_up(batches, model, blocks):
+        _, alone, after, level = texts.parts(1)
+        ratio = np.clip(np.round(10 * np.log10(np.maximum(after / alone, 1e-9))) + 60, 0, 199).astype(np.int64)
+        table += np.bincount(level * 200 + np.where(after > 0, ratio, 0), minlength=table.size).reshape(table.shape)
     level, ratio = np.nonzero(table)
     yield pa.RecordBatch.from_arrays([pa.array(level), pa.array(ratio), pa.array(table[level, ratio])], ["level", "ratio", "n"])
 
@@ -229,38 +279,59 @@ def _mixing_weights(gains: pd.DataFrame) -> np.ndarray:
     return weights
 
 
-def _score(batches, model, weights: np.ndarray):
+def _score(batches, model: Broadcast, blocks: list[Broadcast], weights: np.ndarray):
     """A row of sums for each text, and one for each of its words that is not frequent."""
-    for batch in batches:
-        for first, n, tokens, offsets in _tokens(batch.column(1)):
-            own = model.value
-            count, exact, alone, after, level = own.parts(tokens, offsets, 0)
-            weight = weights[level]
-            text = np.repeat(np.arange(n), np.diff(offsets))
-            total = lambda x: np.bincount(text, x, n)
-            score, base = total(np.log10(weight * after + (1 - weight) * alone)), total(np.where(exact, np.log10(alone), 0))
-            ids = batch.column(0).slice(first, n).cast(pa.int64())
-            rare = np.flatnonzero(~exact)
-            nulls = lambda k, kind: pa.nulls(k, kind)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([ids, ids.take(pa.array(text[rare]))]),
-                    pa.concat_arrays([nulls(n, pa.int64()), pa.array(tokens[rare].view(np.int64))]),
-                    pa.concat_arrays([pa.array(np.diff(offsets), pa.int64()), nulls(len(rare), pa.int64())]),
-                    pa.concat_arrays([pa.array(total(exact), pa.int64(), safe=False), nulls(len(rare), pa.int64())]),
-                    pa.concat_arrays([pa.array(base), nulls(len(rare), pa.float64())]),
-                    pa.concat_arrays([pa.array(score), nulls(len(rare), pa.float64())]),
-                ],
-                ["doc_id", "word", "n_tokens", "n_known", "base", "score"],
-            )
-
-
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    for texts in _looked_up(batches, model, blocks, 0, 1):
+        ids, tokens, n = texts.ids, texts.tokens, len(texts.ids)
+        exact, alone, after, level = texts.parts(0)
+        weight = weights[level]
+        lengths = np.diff(texts.offsets)
+        text = np.repeat(np.arange(n), lengths)
+        total = lambda x: np.bincount(text, x, n)
+        score, base = total(np.log10(weight * after + (1 - weight) * alone)), total(np.where(exact, np.log10(alone), 0))
+        rare = np.flatnonzero(~exact)
+        nulls = lambda k, kind: pa.nulls(k, kind)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.concat_arrays([ids, ids.take(pa.array(text[rare]))]),
+                pa.concat_arrays([nulls(n, pa.int64()), pa.array(tokens[rare].view(np.int64))]),
+                pa.concat_arrays([pa.array(lengths, pa.int64()), nulls(len(rare), pa.int64())]),
+                pa.concat_arrays([pa.array(total(exact), pa.int64(), safe=False), nulls(len(rare), pa.int64())]),
+                pa.concat_arrays([pa.array(base), nulls(len(rare), pa.float64())]),
+                pa.concat_arrays([pa.array(score), nulls(len(rare), pa.float64())]),
+            ],
+            ["doc_id", "word", "n_tokens", "n_known", "base", "score"],
+        )
+
+
+def _filter_blocks(learned: DataFrame, total: int, block_bytes: int) -> list[Broadcast]:
+    """Broadcast the counts of all words and pairs, in blocks of whole parts."""
+    bits = max(0, math.ceil(math.log2(max(total, 1) / PART_TOKENS)))
+    packed = learned.mapInArrow(lambda b: _pack_counts(b, bits), "part long, low binary, high binary, counts binary")
+    parts = packed.groupBy("part").applyInPandas(_fill_part, "part long, bits binary").checkpoint()
+    sizes = dict(parts.select("part", F.length("bits")).toPandas().itertuples(index=False, name=None))
+    cuts, held = [0], 0
+    for part in range(1 << bits):
+        held += sizes.get(part, 0)
+        if held > block_bytes and part > cuts[-1]:
+            cuts.append(part)
+            held = sizes.get(part, 0)
+    blocks = []
+    for first, last in zip(cuts, [*cuts[1:], 1 << bits], strict=True):
+        rows = parts.where(F.col("part").between(first, last - 1)).toArrow()
+        own = dict(zip(rows.column("part").to_pylist(), rows.column("bits").to_pylist(), strict=True))
+        del rows
+        blocks.append(learned.sparkSession.sparkContext.broadcast(CountFilter(own, bits, first, last)))
+    return blocks
+
+
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for each document.
 
     The model learns from the rows where ``training`` is true. Scores are log10
     probabilities: ``base_score`` of single words with add-one smoothing from exact
-    counts, ``score`` of the model.
+    counts, ``score`` of the model. ``block_bytes`` bounds what a task holds of the
+    model's counts at a time; all of them are used in any case.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -271,19 +342,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     word, times = frequent.column("word").to_numpy().view(np.uint64), frequent.column("c").to_numpy()
     order = np.argsort(word)
 
-    bits = max(0, math.ceil(math.log2(max(size.total, 1) / (1 << 21))))
-    least = size.total / FILTER_ENTRIES
-    packed = learned.mapInArrow(lambda b: _pack_counts(b, bits), "part long, low binary, high binary, counts binary")
-    parts = packed.groupBy("part").applyInPandas(lambda rows: _fill_part(rows, least), "part long, bits binary").toArrow()
-    held = CountFilter(dict(zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist(), strict=True)), bits)
-    del parts
-    model = Model(held, word[order], times[order], size.total, size.n)
-
-    shared = spark.sparkContext.broadcast(model)
-    gains = learned.mapInArrow(lambda b: _gains(b, shared), "level long, ratio long, n long").groupBy("level", "ratio").agg(F.sum("n").alias("n")).toPandas()
+    blocks = _filter_blocks(learned, size.total, block_bytes)
+    shared = spark.sparkContext.broadcast(Model(word[order], times[order], size.total, size.n))
+    gains = learned.mapInArrow(lambda b: _gains(b, shared, blocks), "level long, ratio long, n long").groupBy("level", "ratio").agg(F.sum("n").alias("n")).toPandas()
     weights = _mixing_weights(gains)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(lambda b: _score(b, shared, weights), "doc_id long, word long, n_tokens long, n_known long, base double, score double")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(lambda b: _score(b, shared, blocks, weights), "doc_id long, word long, n_tokens long, n_known long, base double, score double")
     joined = rows.join(words, "word", "left")
     alone = F.when(F.col("word").isNotNull(), F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(size.total + size.n + 1))))
     return joined.groupBy("doc_id").agg(

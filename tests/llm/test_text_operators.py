@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,3 +215,25 @@ def test_base_score_is_exact_and_the_model_beats_it(spark):
         assert r.base_score == pytest.approx(sum(np.log10((count[w] + 1) / (total + distinct + 1)) for w in own))
     held_out = [r for r in rows if r.doc_id % 7 == 2]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_the_model_keeps_rare_words_and_pairs_in_any_number_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_lm, "PART_TOKENS", 64)
+    texts = corpus() * 3
+    docs, training = documents(spark, texts), F.col("doc_id") % 7 != 2
+    blocks = ngram_lm._filter_blocks(docs.where(training).select("text"), 20_000, 1 << 12)
+    held = [b.value for b in blocks]
+    assert len(held) > 2 and all(len(h.data) <= 1 << 12 for h in held)
+    count = Counter()
+    for k, t in enumerate(texts):
+        if k % 7 != 2:
+            for _, _, tokens, offsets in ngram_lm._tokens(pa.array([t], pa.string())):
+                count.update(np.concatenate([ngram_lm._single(tokens), ngram_lm._pairs(tokens, offsets)[1]]).tolist())
+    keys = np.array(list(count), np.uint64)
+    levels = np.zeros(len(keys), np.int64)
+    for h in held:
+        levels[h.covered(keys)] = h.levels(keys[h.covered(keys)])
+    assert (levels >= 1 + np.floor(np.log2(list(count.values())))).all()
+    whole = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, training).collect()}
+    split = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, training, block_bytes=1 << 12).collect()}
+    assert split == pytest.approx(whole)
