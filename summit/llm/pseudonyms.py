@@ -9,7 +9,9 @@ built-in SQL functions are used.
 
 What is replaced, and what stays valid:
 
-- payment card numbers that pass the Luhn check; the result passes it too
+- payment card numbers that pass the Luhn check; the result passes it too. Numbers
+  next to a card, such as its expiry date or security code, don't hide it: every
+  place where a card in a usual grouping could start is checked on its own
 - telephone numbers; country code and punctuation stay
 - social security numbers (ddd-dd-dddd)
 - IPv4 addresses; the result is an address
@@ -40,7 +42,11 @@ FORMATS = {
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
     "card": r"\d(?:[ -]?\d){12,18}",
 }
-PERSONAL = r"(?<![A-Za-z0-9_.])(?:" + "|".join(FORMATS.values()) + r")(?![A-Za-z0-9_]|\.\d)"
+_BEFORE, _AFTER = r"(?<![A-Za-z0-9_.])", r"(?![A-Za-z0-9_]|\.\d)"
+PERSONAL = f"{_BEFORE}(?:{'|'.join(FORMATS.values())}){_AFTER}"
+
+#: Cards as they are usually written. The lookahead finds those that overlap, too.
+_USUAL_CARDS = [rf"{_BEFORE}(?=({form}){_AFTER})" for form in (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}")]
 
 _DATE_FORMS = {"iso_date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy", "slashed_date": "MM/dd/yyyy"}
 
@@ -93,6 +99,19 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, d: a + d)
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _patterns(text: Column) -> Column:
+    """For each text, what to look for: its valid card numbers as they stand, and all other formats."""
+    usual = [F.regexp_extract_all(text, F.lit(form), F.lit(1)) for form in _USUAL_CARDS]
+    loose = F.filter(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), lambda v: v.rlike(f"^{FORMATS['card']}$"))
+    cards = F.array_distinct(F.filter(F.concat(*usual, loose), lambda v: _luhn_sum(_digits(v), 1) % 10 == 0))
+    others = [form for name, form in FORMATS.items() if name != "card"]
+    return F.concat(F.lit(f"{_BEFORE}(?:"), F.array_join(F.concat(F.array(F.lit(others[0])), cards, F.array(*map(F.lit, others[1:]))), "|"), F.lit(f"){_AFTER}"))
+
+
 def _with_digits(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced in order; all else stays."""
     gaps = F.split(value, "[0-9]")
@@ -102,7 +121,7 @@ def _with_digits(value: Column, digits: Column) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; the value itself if it fails validation."""
     whole = lambda name: value.rlike(f"^(?:{FORMATS[name]})$")
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _digits(value)
 
     body = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     checked = F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))[0]
@@ -133,9 +152,11 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     """
     text = F.col(text_col)
     # Texts without a digit or an @ sign, which are most, are passed on at once.
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    rows = docs.withColumn("found_values", F.coalesce(found, F.array().cast("array<string>")))
+    may_hold_card = text.rlike(r"\d(?:[ -]?\d){12}")
+    rows = docs.withColumn("value_pattern", F.when(may_hold_card, _patterns(text)).otherwise(F.lit(PERSONAL)))
+    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.col("value_pattern"), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    rows = rows.withColumn("found_values", F.coalesce(found, F.array().cast("array<string>")))
     rows = rows.withColumn("new_values", F.transform("found_values", lambda v: pseudonym(v, key)))
-    changed = F.zip_with(F.split(text, PERSONAL), "new_values", lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
+    changed = F.zip_with(F.split(text, F.col("value_pattern")), "new_values", lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
     replaced = F.size(F.filter(F.zip_with("found_values", "new_values", lambda a, b: a != b), lambda x: x)).cast("long")
-    return rows.withColumn(count_col, replaced).withColumn(text_col, F.when(F.size("found_values") > 0, F.array_join(changed, "")).otherwise(text)).drop("found_values", "new_values")
+    return rows.withColumn(count_col, replaced).withColumn(text_col, F.when(F.size("found_values") > 0, F.array_join(changed, "")).otherwise(text)).drop("value_pattern", "found_values", "new_values")

@@ -181,6 +181,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert [rows[k].text for k in (6, 7, 8)] == texts[6:] and [rows[k].n_replaced for k in range(9)] == [1, 1, 2, 2, 1, 1, 0, 0, 0]
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # Card and telephone numbers are made up for the test.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    texts = [f"{card} 12/27", f"{spaced} 123", f"room 7 {card}", f"2027 {spaced}", f"{spaced} 5500 0000 0000 0004 9", "3782 822463 10005 1234", "room 712 632-555-4827", "41111111 11111111", "1234 5678 9012 3456 7"]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(documents(spark, texts), "key").collect()}
+    assert [rows[k].n_replaced for k in range(9)] == [1, 1, 1, 1, 2, 1, 1, 1, 0]
+    new = rows[0].text[:16]
+    grouped = " ".join(new[k : k + 4] for k in range(0, 16, 4))
+    assert new != card and luhn(new)
+    assert [rows[k].text for k in range(4)] == [f"{new} 12/27", f"{grouped} 123", f"room 7 {new}", f"2027 {grouped}"]
+    assert rows[4].text.startswith(grouped) and rows[4].text.endswith(" 9") and rows[5].text.endswith(" 1234")
+    assert rows[6].text.startswith("room 712 ") and rows[8].text == texts[8]
+
+
 def test_permutation_is_one_to_one(spark):
     values = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v"))
     assert values.select(pseudonyms.permute_text(F.col("v"), "k").alias("p")).distinct().count() == 1000
