@@ -127,13 +127,19 @@ def mix_sources(
     return dealt.select(*kept, "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
-def take_documents(mixed: DataFrame, text_col: str = "text") -> DataFrame:
+def take_documents(mixed: DataFrame, text_col: str = "text", whole: bool = False) -> DataFrame:
     """The documents of a mix: a row for each whole repeat, and one for a last part.
 
     A part is the text's first words with their white space. ``n_chars``, where
     present, follows the text. Documents of which nothing is taken are left out.
+
+    With ``whole``, no text is cut: the last part is the whole document if it has at
+    least half of its words, and else left out. This moves the words taken from a
+    shard by less than one document.
     """
     repeats = F.expr("transform(sequence(1, cast(ceil(taken / size) as int)), k -> least(size, taken - (k - 1) * size))")
+    if whole:
+        repeats = F.expr("array_repeat(size, cast(floor(taken / size + 0.5) as int))")
     rows = mixed.where("taken > 0").withColumn("mix_words", F.explode(repeats))
     # Pieces run from one word's end to the next, so white space stays as it was.
     ends = F.expr(f"array_join(slice(split(`{text_col}`, '(?<=[^\\\\x20\\\\x09-\\\\x0D])(?=[\\\\x20\\\\x09-\\\\x0D])'), 1, cast(mix_words as int)), '')")
