@@ -10,7 +10,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summit.llm import decontamination, fingerprints, line_dedup, logistic, mixing, neighbours, ngram_lm, pseudonyms, similarity_join, site_quality, token_files, toxicity
+from summit.llm import (
+    decontamination,
+    fingerprints,
+    line_dedup,
+    logistic,
+    mixing,
+    neighbours,
+    ngram_lm,
+    pseudonyms,
+    ranked_search,
+    similarity_join,
+    site_quality,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_codes,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +135,27 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
     scored = ngram_lm.score_texts(_documents(spark, data_dir), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encoded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as four bytes, with its error, that of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.encode_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    coded = coded.checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    found = coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+#: Tokens that a model takes at a time.
+CONTEXT_TOKENS = 512
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and whether it exceeds a model's context."""
+    counts = token_counts.count_tokens(_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
