@@ -116,8 +116,14 @@ def test_token_files_round_trip(spark, tmp_out, by_piece):
         start += len(ids)
 
 
-def test_similar_groups_match_all_pairs(spark):
-    texts = corpus()
+@pytest.mark.parametrize(("crowded", "common"), [(similarity_join.CROWDED, similarity_join.COMMON_SHINGLES), (2, 10), (6, 1 << 20)])
+def test_similar_groups_match_all_pairs(spark, monkeypatch, crowded, common):
+    monkeypatch.setattr(similarity_join, "CROWDED", crowded)
+    monkeypatch.setattr(similarity_join, "COMMON_SHINGLES", common)
+    rng, passage = random.Random(6), words(random.Random(7), 60)
+    # Copies of one text with many edits, few of which are similar to each other, and a passage that many texts share.
+    edited = [" ".join(w if rng.random() > 0.03 else f"new{rng.randrange(10**6)}" for w in passage.split()) for _ in range(40)]
+    texts = [*corpus(), passage, *edited, *[f"{passage} {words(rng, k)}" for k in range(0, 60, 3)]]
     sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := word_list(t)) else set() for t in texts]
     group = list(range(len(texts)))
     for a in range(len(texts)):
