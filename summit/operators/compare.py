@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from summit.errors import ReconciliationError
 from summit.operators import setops
 from summit.operators.broadcast import bounded_side
+from summit.operators.hot_keys import full_outer_in_blocks
 from summit.session import materialize_counted
 from summit.sources.views import release_view
 
@@ -82,9 +83,9 @@ def full_outer_on_keys(
     one side is provably small (counted, see
     :func:`~summit.operators.broadcast.bounded_side`) it is broadcast and the
     large side is streamed, never shuffled, so a key holding a third of its
-    rows is no hot spot. Otherwise both sides are shuffled for a left outer
-    join, which adaptive execution can split by skew (a full outer join
-    cannot be split).
+    rows is no hot spot. Otherwise both sides are shuffled by key, except for
+    the rows of frequent keys, which meet in blocks (see
+    :func:`~summit.operators.hot_keys.full_outer_in_blocks`).
     """
     lp, rp = prefixes
     small_right, ok = bounded_side(right, broadcast_rows, probe_first=True)
@@ -94,7 +95,7 @@ def full_outer_on_keys(
     if ok:
         mirrored = _outer_then_one_sided(right, small_left, left, keys, rp, lp)
         return mirrored.select(*left.columns, *right.columns)
-    return _outer_then_one_sided(left, right, right, keys, lp, rp)
+    return full_outer_in_blocks(left, right, keys, prefixes, lambda a, b: _outer_then_one_sided(a, b, b, keys, lp, rp))
 
 
 def _outer_then_one_sided(

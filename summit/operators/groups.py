@@ -5,7 +5,8 @@ Plan shape shared by the operators here:
 1. ``group_max``: one hash aggregate over only the key and measure columns
    (Parquet reads just those two), combined map-side so each task ships one
    row per group whatever the skew.
-2. The maxima (one row per group) are counted and broadcast when small, and
+2. The number of groups is estimated first, so that maxima of too many groups are not
+   stored in vain. The maxima (one row per group) are counted and broadcast when small, and
    the records are semi-joined to them: only rows carrying their group's
    maximum survive, with no shuffle of the records.
 3. For a single winner, ties among the survivors are broken by an aggregate
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from summit.operators.broadcast import bounded_side, broadcast_if_small
+from summit.operators.broadcast import bounded_side, broadcast_if_small, broadcast_rows_limit
 
 ColumnLike = str | Column
 
@@ -66,6 +67,16 @@ def _group_maxima(df: DataFrame, keys: Sequence[str], order_value: Column) -> Da
     return df.groupBy(*[F.col(k).alias("_g_" + k) for k in keys]).agg(F.max(order_value).alias("_g_top"))
 
 
+def _few_groups(df: DataFrame, keys: Sequence[str], broadcast_rows: int | None) -> bool:
+    """Whether the groups may be few enough to broadcast, by an estimate from the key columns alone."""
+    limit = broadcast_rows_limit(df) if broadcast_rows is None else broadcast_rows
+    if limit < 0:
+        return False
+    groups = df.agg(F.approx_count_distinct(F.struct(*keys), 0.05)).first()[0]
+    # Only a clear excess counts; what is close is counted exactly.
+    return groups <= 1.25 * limit
+
+
 def _maxima_side(df: DataFrame, keys: Sequence[str], order_value: Column, broadcast_rows: int | None) -> DataFrame:
     return broadcast_if_small(_group_maxima(df, keys, order_value), broadcast_rows)
 
@@ -118,9 +129,11 @@ def top_per_group(
     if not order:
         raise ValueError("at least one ordering column is needed")
     first = _col(order[0])
-    maxima, small = bounded_side(_group_maxima(df, keys, first), broadcast_rows)
     if ties == "all":
-        return _rows_matching(df, keys, first, maxima)
+        return _rows_matching(df, keys, first, _maxima_side(df, keys, first, broadcast_rows))
+    small = _few_groups(df, keys, broadcast_rows)
+    if small:
+        maxima, small = bounded_side(_group_maxima(df, keys, first), broadcast_rows)
     # With few groups only the rows at their group's maximum go on to the
     # tie-break. With too many groups to broadcast, filtering would shuffle
     # every record, so the struct maximum runs over all rows instead: its

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from summit.errors import MissingInputError, SchemaMismatchError, TruncatedFileError
 from summit.schema import BIRTH_SCHEMA
 from summit.sources.files import list_files
+from summit.sources.task_files import map_files, open_file, tasks_can_open
 
 # Avro primitive types accepted for each Spark type of a required field.
 ACCEPTED_AVRO_TYPES = {
@@ -43,7 +44,10 @@ ACCEPTED_AVRO_TYPES = {
 # Length of the marker that ends the header and each block of an Avro file.
 SYNC_BYTES = 16
 
-# Header schemas are read this many files at a time.
+_CUT_OFF = "ends within a block of records"
+_NO_HEADER = "no Avro header"
+
+# Headers that the JVM reads at a time, where tasks cannot open the files.
 _HEADER_THREADS = 16
 
 
@@ -96,13 +100,72 @@ def writer_schema(spark: SparkSession, path: str) -> str:
             stream.seek(end - SYNC_BYTES)
             markers.append(bytes(stream.readNBytes(SYNC_BYTES)))
         if markers[0] != markers[1]:
-            raise TruncatedFileError(f"{path} ends within a block of records")
+            raise TruncatedFileError(f"{path} {_CUT_OFF}")
         return reader.getSchema().toString()
     finally:
         stream.close()
         reader.close()
 
 
+def _stored_number(stream) -> int:
+    """A whole number as Avro stores it: seven bits a byte, the sign in the lowest bit."""
+    value, shift = 0, 0
+    while True:
+        byte = stream.read(1)[0]
+        value |= (byte & 0x7F) << shift
+        shift += 7
+        if byte < 0x80:
+            return value >> 1 ^ -(value & 1)
+
+
+def read_header(stream) -> tuple[str, bytes]:
+    """The writer schema and the marker in the header of an Avro file."""
+    if stream.read(4) != b"Obj\x01":
+        raise ValueError("not an Avro file")
+    fields = {}
+    while count := _stored_number(stream):
+        if count < 0:
+            _stored_number(stream)  # the size in bytes, for readers that skip it
+        for _ in range(abs(count)):
+            name = stream.read(_stored_number(stream))
+            fields[name] = stream.read(_stored_number(stream))
+    return fields[b"avro.schema"].decode(), stream.read(SYNC_BYTES)
+
+
+def file_problem(path: str, schema: T.StructType) -> str:
+    """Why an Avro file cannot be read with ``schema``, or nothing. Reads its header and its end."""
+    with open_file(path) as stream:
+        try:
+            found, marker = read_header(stream)
+        except (ValueError, IndexError, KeyError):
+            return f"{_NO_HEADER} in {path}"
+        stream.seek(stream.size() - SYNC_BYTES)
+        if stream.read(SYNC_BYTES) != marker:
+            return f"{path} {_CUT_OFF}"
+    try:
+        check_avro_schema(found, schema, path)
+    except SchemaMismatchError as problem:
+        return str(problem)
+    return ""
+
+
+def check_avro_files(spark: SparkSession, files: list[str], schema: T.StructType) -> None:
+    """Raise unless all files are whole and hold ``schema``'s fields.
+
+    The files are looked at in Spark tasks, or from Spark's driver on a file
+    system that only the JVM opens.
+    """
+    if not tasks_can_open(files):
+        with ThreadPoolExecutor(max_workers=_HEADER_THREADS) as pool:
+            for f, found in zip(files, pool.map(lambda f: writer_schema(spark, f), files), strict=True):
+                check_avro_schema(found, schema, f)
+        return
+    bad = map_files(spark, files, lambda path: file_problem(path, schema)).where("found <> ''").limit(20).collect()
+    if bad:
+        text = "; ".join(row.found for row in bad)
+        raise (TruncatedFileError if _CUT_OFF in text or _NO_HEADER in text else SchemaMismatchError)(text)
+
+
 def read_avro(spark: SparkSession, path: str | list[str], schema: T.StructType = BIRTH_SCHEMA) -> DataFrame:
     """Read typed records from Avro files with a fixed schema, strictly.
 
@@ -116,10 +179,7 @@ def read_avro(spark: SparkSession, path: str | list[str], schema: T.StructType =
     skipped = [f for f in files if not f.endswith(".avro")]
     if skipped:
         raise MissingInputError(f"not read as Avro (name must end in .avro): {len(skipped)} of {len(files)} files, for example {skipped[0]}")
-    with ThreadPoolExecutor(max_workers=_HEADER_THREADS) as pool:
-        schemas = list(pool.map(lambda f: writer_schema(spark, f), files))
-    for f, s in zip(files, schemas):
-        check_avro_schema(s, schema, f)
+    check_avro_files(spark, files, schema)
 
     try:
         native = spark.read.format("avro").schema(schema).load(files)

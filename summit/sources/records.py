@@ -11,15 +11,18 @@ push filters into it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from summit.errors import SchemaMismatchError
 from summit.schema import BIRTH_SCHEMA
+from summit.sources.task_files import map_files, open_file, tasks_can_open
 
 
-def check_schema(found: T.StructType, required: T.StructType, source: str = "source") -> None:
-    """Raise :class:`SchemaMismatchError` unless ``found`` holds every required field and type."""
+def schema_problems(found: T.StructType, required: T.StructType) -> list[str]:
+    """What keeps ``found`` from holding every required field and type."""
     have = {f.name: f.dataType for f in found.fields}
     problems = []
     for f in required.fields:
@@ -27,6 +30,12 @@ def check_schema(found: T.StructType, required: T.StructType, source: str = "sou
             problems.append(f"missing field {f.name!r}")
         elif have[f.name] != f.dataType:
             problems.append(f"field {f.name!r} is {have[f.name].simpleString()}, not {f.dataType.simpleString()}")
+    return problems
+
+
+def check_schema(found: T.StructType, required: T.StructType, source: str = "source") -> None:
+    """Raise :class:`SchemaMismatchError` unless ``found`` holds every required field and type."""
+    problems = schema_problems(found, required)
     if problems:
         raise SchemaMismatchError(f"{source}: " + "; ".join(problems))
 
@@ -51,45 +60,31 @@ def _footer_problems(fields: dict[str, str], wanted: list[tuple[str, str]]) -> s
     return "; ".join(issues)
 
 
-# File systems that pyarrow opens by itself; files elsewhere are handed over by Spark.
-_ARROW_SCHEMES = ("file", "s3", "s3a", "s3n", "gs")
+# Files whose schema is asked for at the same time where only Spark opens them.
+_FOOTER_THREADS = 32
 
 
 def per_file_problems(spark: SparkSession, files: list[str], required: T.StructType) -> DataFrame:
-    """(path, problem) for Parquet files lacking a required field or holding another type.
+    """(path, found) for Parquet files lacking a required field or holding another type.
 
-    Each file's footer is read with pyarrow inside Spark tasks, so the work
-    spreads over the cluster. On a file system that only Spark reads, the tasks
-    get the files' contents from Spark.
+    Only footers are read: with pyarrow inside Spark tasks, so the work spreads over the
+    cluster, or, on a file system that only Spark opens, by Spark's own schema
+    reader, many files at a time.
     """
     wanted = [(f.name, f.dataType.simpleString()) for f in required.fields]
 
-    def check(batches):
-        import re
-
-        import pandas as pd
-        import pyarrow as pa
-        import pyarrow.fs as pafs
+    def problems(path: str) -> str:
         import pyarrow.parquet as pq
 
-        for frame in batches:
-            problems = []
-            for row in frame.itertuples():
-                if "content" in frame:
-                    handle = pa.BufferReader(row.content)
-                else:
-                    fs, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", row.path))
-                    handle = fs.open_input_file(inner)
-                with handle:
-                    problems.append(_footer_problems({f.name: str(f.type) for f in pq.read_schema(handle)}, wanted))
-            yield pd.DataFrame({"path": frame["path"], "problem": problems})
-
-    if all(f.split(":")[0] in _ARROW_SCHEMES for f in files):
-        slices = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
-        source = spark.createDataFrame([(f,) for f in files], "path string").repartition(slices)
-    else:
-        source = spark.read.format("binaryFile").load(files).select("path", "content")
-    return source.mapInPandas(check, "path string, problem string").where("problem <> ''")
+        with open_file(path) as handle:
+            return _footer_problems({f.name: str(f.type) for f in pq.read_schema(handle)}, wanted)
+
+    if tasks_can_open(files):
+        return map_files(spark, files, problems).where("found <> ''")
+    with ThreadPoolExecutor(max_workers=_FOOTER_THREADS) as pool:
+        schemas = pool.map(lambda f: spark.read.parquet(f).schema, files)
+        found = [(f, "; ".join(schema_problems(s, required))) for f, s in zip(files, schemas, strict=True)]
+    return spark.createDataFrame([row for row in found if row[1]], "path string, found string")
 
 
 def check_files(spark: SparkSession, files: list[str], required: T.StructType) -> None:
@@ -97,7 +92,7 @@ def check_files(spark: SparkSession, files: list[str], required: T.StructType) -
     bad = per_file_problems(spark, files, required).cache()
     total = bad.count()
     if total:
-        sample = "; ".join(f"{r.path}: {r.problem}" for r in bad.limit(20).collect())
+        sample = "; ".join(f"{r.path}: {r.found}" for r in bad.limit(20).collect())
         raise SchemaMismatchError(f"{total} of {len(files)} files do not fit, for example: {sample}")
     bad.unpersist()
 

@@ -183,3 +183,27 @@ def test_sorted_row_diff_spreads_one_sided_rows(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r["count"] for r in with_sizes) == 200_000
     assert max(r["count"] for r in with_sizes) < 100_000
+
+
+def test_keys_that_are_hot_on_both_sides_are_joined_in_blocks(spark):
+    # A third of both sides is in 1990; 1991 is frequent on one side only, and 1992 unmatched.
+    def side(seed, years):
+        return [("AA", "F", year, f"{seed}{k % 40}", k % 7) for k, year in enumerate(years)]
+
+    left = side("l", [1990] * 300 + [1992] * 90 + [None] * 80 + [y for y in range(2000, 2100) for _ in range(3)])
+    right = side("r", [1990] * 260 + [1991] * 90 + [None] * 70 + [y for y in range(2050, 2150) for _ in range(3)])
+    e, a = births(spark, left, 4), births(spark, right, 4)
+    whole = compare.full_join_on(e, a, ["year"])
+    settings = {"summit.broadcastRows": "-1", "summit.blockRows": "50", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        blocks = compare.full_join_on(e, a, ["year"])
+        sizes = blocks.where("expected_year = 1990").groupBy(F.spark_partition_id()).count().collect()
+        found = bag(blocks.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert blocks.columns == whole.columns and found == bag(whole.collect())
+    assert max(r["count"] for r in sizes) < 300 * 260 / 2
