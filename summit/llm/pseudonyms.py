@@ -33,7 +33,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 #: Formats in the order in which they are tried.
 FORMATS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # Each part is one run of characters that starts in one place only, so that long runs take linear time and no stack.
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++\.(?!\.)[A-Za-z0-9.-]*[A-Za-z0-9-]",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "iso_date": r"\d{4}-\d{2}-\d{2}",
@@ -54,7 +55,7 @@ _DATE_FORMS = {"iso_date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy", "slashed_d
 _DATE_SIDE = 270
 
 
-def _digest(key: str, round_no: Column, other: Column) -> Column:
+def _digest(key: str | Column, round_no: Column, other: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), round_no.cast("string"), other), 256)
 
 
@@ -77,15 +78,25 @@ def _shift(text: Column, digest: Column) -> Column:
     return F.when(text == "", text).otherwise(F.array_join(F.transform(F.split(text, ""), one), ""))
 
 
-def permute_text(text: Column, key: str) -> Column:
+def _shift_one(char: Column, digest: Column) -> Column:
+    """A single letter or digit, shifted within its kind by at least one step."""
+    out, code = char, F.ascii(char)
+    for low, high in (("0", "9"), ("a", "z"), ("A", "Z")):
+        size = ord(high) - ord(low) + 1
+        out = F.when(char.between(low, high), F.char(ord(low) + (code - ord(low) + 1 + _number(digest, 0) % (size - 1)) % size)).otherwise(out)
+    return out
+
+
+def permute_text(text: Column, key: str | Column) -> Column:
     """Keyed permutation of all texts with the same kinds of characters in the same places."""
     half = F.floor(F.length(text) / 2).cast("int")
     start = F.struct(F.substring(text, F.lit(1), half).alias("a"), F.substring(text, half + 1, F.length(text)).alias("b"))
     step = lambda s, r: F.struct(s["b"].alias("a"), _shift(s["a"], _digest(key, r, s["b"])).alias("b"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.concat(s["a"], s["b"]))
+    halves = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.concat(s["a"], s["b"]))
+    return F.when(F.length(text) == 1, _shift_one(text, _digest(key, F.lit(0), F.lit("")))).otherwise(halves)
 
 
-def _permute_number(number: Column, side: int, key: str) -> Column:
+def _permute_number(number: Column, side: int, key: str | Column) -> Column:
     """Keyed permutation of the numbers below ``side`` squared."""
     start = F.struct((F.floor(number / side)).cast("long").alias("a"), (number % side).cast("long").alias("b"))
     step = lambda s, r: F.struct(s["b"].alias("a"), ((s["a"] + _number(_digest(key, r, s["b"].cast("string")), 0)) % side).cast("long").alias("b"))
@@ -118,7 +129,7 @@ def _with_digits(value: Column, digits: Column) -> Column:
     return F.array_join(F.zip_with(gaps, F.split(digits, ""), lambda gap, d: F.concat(gap, F.coalesce(d, F.lit("")))), "")
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: str | Column) -> Column:
     """The pseudonym of one found value; the value itself if it fails validation."""
     whole = lambda name: value.rlike(f"^(?:{FORMATS[name]})$")
     digits = _digits(value)
@@ -151,12 +162,17 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     An input column named ``count_col`` is replaced.
     """
     text = F.col(text_col)
+    # The key is a value of a table of its own, not of the plan, which is written to logs.
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string")
+    helpers = ["_personal_key", "_personal_pattern", "_personal_values", "_personal_pseudonyms"]
+    key_col, pattern, values, new = map(F.col, helpers)
     # Texts without a digit or an @ sign, which are most, are passed on at once.
     may_hold_card = text.rlike(r"\d(?:[ -]?\d){12}")
-    rows = docs.withColumn("value_pattern", F.when(may_hold_card, _patterns(text)).otherwise(F.lit(PERSONAL)))
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.col("value_pattern"), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    rows = rows.withColumn("found_values", F.coalesce(found, F.array().cast("array<string>")))
-    rows = rows.withColumn("new_values", F.transform("found_values", lambda v: pseudonym(v, key)))
-    changed = F.zip_with(F.split(text, F.col("value_pattern")), "new_values", lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
-    replaced = F.size(F.filter(F.zip_with("found_values", "new_values", lambda a, b: a != b), lambda x: x)).cast("long")
-    return rows.withColumn(count_col, replaced).withColumn(text_col, F.when(F.size("found_values") > 0, F.array_join(changed, "")).otherwise(text)).drop("value_pattern", "found_values", "new_values")
+    rows = docs.withColumn(helpers[0], secret.scalar())
+    rows = rows.withColumn(helpers[1], F.when(may_hold_card, _patterns(text)).otherwise(F.lit(PERSONAL)))
+    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
+    rows = rows.withColumn(helpers[2], F.coalesce(found, F.array().cast("array<string>")))
+    rows = rows.withColumn(helpers[3], F.transform(values, lambda v: pseudonym(v, key_col)))
+    changed = F.zip_with(F.split(text, pattern), new, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
+    replaced = F.size(F.filter(F.zip_with(values, new, lambda a, b: a != b), lambda x: x)).cast("long")
+    return rows.withColumn(count_col, replaced).withColumn(text_col, F.when(F.size(values) > 0, F.array_join(changed, "")).otherwise(text)).drop(*helpers)

@@ -257,3 +257,23 @@ def test_the_model_keeps_rare_words_and_pairs_in_any_number_of_blocks(spark, mon
     whole = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, training).collect()}
     split = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, training, block_bytes=1 << 12).collect()}
     assert split == pytest.approx(whole)
+
+
+def test_pseudonyms_of_very_long_runs_and_short_names(spark):
+    long_domain = "ann@" + ".".join(["a"] * 100_000)
+    texts = [long_domain, "7" + "-" * 1_000_000, "x@example.org", "Mail joe@example.org-_ or -jo@a.bc.", "a@b..c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for key in ("k", "other", "0"):
+        made = pseudonyms.pseudonymise(docs, key)
+        found = [r.text for r in made.orderBy("doc_id").collect()]
+        assert found[0][3:] == long_domain[3:] and found[0] != long_domain
+        assert found[1] == texts[1] and found[4] == texts[4]
+        assert found[2][0] != "x" and found[2][1:] == "@example.org"
+        assert re.fullmatch("Mail [a-z]{3}@example.org-_ or -[a-z]{2}@a.bc.", found[3]) and found[3] != texts[3]
+
+
+def test_the_key_of_pseudonyms_is_not_in_the_plan(spark):
+    docs = spark.createDataFrame([(1, "ann@example.org 555-123-4567")], "doc_id long, text string")
+    made = pseudonyms.pseudonymise(docs, "a-made-up-key")
+    made.collect()
+    assert "a-made-up-key" not in made._jdf.queryExecution().toString()
