@@ -68,23 +68,36 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "set
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how alike they are.
+    """Fingerprints of each document and of an edited copy, and how alike they are."""
+    return fingerprints_beside_next(_documents(spark, data_dir))
+
+
+def fingerprints_beside_next(docs: DataFrame) -> DataFrame:
+    """Fingerprints of each text and of an edited copy, and how alike they and the next text's are.
 
     In the edited copy, the second half is replaced by the beginning of the next
-    document in falling order of ids.
+    document in falling order of ids. Every row gives one row: a null id comes last,
+    different texts with one id follow each other by their hashes, and repeated rows
+    share their next document.
     """
-    docs = _documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sizes = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"))
-    links = neighbours.with_previous_key(sizes, "doc_id", "next_id")
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select(F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("key"), text.alias("text"))
+    sizes = docs.groupBy("key").agg(F.max(F.length("text")).cast("long").alias("n_chars"), F.count("*").alias("copies"))
+    links = neighbours.with_previous_key(sizes, "key", "next_key")
+    repeated = not links.where("copies > 1").isEmpty()
+    if repeated:
+        docs = docs.dropDuplicates(["key"])
     sketched = fingerprints.with_sketch(docs, "text", "sketch")
     # What the next document gives: its sketch, and as many characters as are replaced.
-    takers = links.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("taker"), "n_chars")
-    given = sketched.join(takers, "doc_id")
-    given = given.select(F.col("taker").alias("doc_id"), "n_chars", F.col("sketch").alias("next_sketch"), F.expr("substring(text, 1, cast(n_chars div 2 as int))").alias("insert"))
-    both = sketched.join(given, "doc_id").withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 2 as int)), insert)"))
+    takers = links.select(F.col("next_key").alias("key"), F.col("key").alias("taker"), "n_chars", "copies")
+    given = sketched.join(takers, "key")
+    given = given.select(F.col("taker").alias("key"), "n_chars", "copies", F.col("sketch").alias("next_sketch"), F.expr("substring(text, 1, cast(n_chars div 2 as int))").alias("insert"))
+    both = sketched.join(given, "key").withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 2 as int)), insert)"))
     both = fingerprints.with_sketch(both.drop("text", "insert"), "edited", "edited_sketch")
+    if repeated:
+        both = both.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return both.select(
-        "doc_id",
+        F.col("key.doc_id").alias("doc_id"),
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
         fingerprints.fingerprint("sketch").alias("fingerprint"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from summit.llm import decontamination, fingerprints, line_dedup, logistic, mixing, neighbours, ngram_lm, pseudonyms, similarity_join, site_quality, token_files, toxicity
+from summit.llm import decontamination, fingerprints, line_dedup, logistic, mixing, neighbours, ngram_lm, pseudonyms, queries, similarity_join, site_quality, token_files, toxicity
 from summit.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, doc string"
@@ -277,3 +277,23 @@ def test_the_key_of_pseudonyms_is_not_in_the_plan(spark):
     made = pseudonyms.pseudonymise(docs, "a-made-up-key")
     made.collect()
     assert "a-made-up-key" not in made._jdf.queryExecution().toString()
+
+
+def test_every_row_has_a_fingerprint_beside_the_next_one(spark):
+    rng = random.Random(8)
+    plain = {k: words(rng, rng.randrange(1, 40)) for k in range(20)} | {20: None, 21: "", 22: "É é x"}
+    rows = [*plain.items(), (7, plain[7]), (7, "another text of the same id"), (None, "no id"), (None, "no id"), (None, None)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_chars int")
+    found = queries.fingerprints_beside_next(docs).collect()
+    assert Counter((r.doc_id, r.n_chars) for r in found) == Counter((i, len(t or "")) for i, t in rows)
+    by_id = {r.doc_id: r for r in found}
+    for k in (22, 21, 20, 19, 15, 3):  # documents whose neighbours have ids of their own
+        text, after = plain[k] or "", plain[k - 1] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + after[:half]
+        assert by_id[k].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert by_id[k].near_next == (1.0 if by_id[k].fingerprint == by_id[k - 1].fingerprint else by_id[k].near_next)
+    shingles = lambda t: {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if (w := word_list(t)) else set()
+    a, b = shingles(plain[19]), shingles(plain[18])
+    assert by_id[19].near_next == pytest.approx(len(a & b) / len(a | b))  # fewer shingles than a sketch holds
+    assert queries.fingerprints_beside_next(docs.limit(0)).count() == 0
