@@ -136,7 +136,9 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, crowded, common):
     assert similarity_join.similar_groups(docs.limit(0)).count() == 0
 
 
-def test_components_of_a_long_path(spark):
+@pytest.mark.parametrize("task_links", [1 << 20, 0])
+def test_components_of_a_long_path(spark, monkeypatch, task_links):
+    monkeypatch.setattr("summit.llm.components.TASK_LINKS", task_links)
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.createDataFrame([(90, 70), (70, 90), (5, 5)], "a long, b long"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(k, 0) for k in range(60)} | {(70, 70), (90, 70)}
 
