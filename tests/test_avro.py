@@ -73,8 +73,11 @@ def test_nested_folders_are_read(spark, tmp_out):
     assert bag(read_avro(spark, tmp_out).collect()) == bag(ROWS[:4])
 
 
+@pytest.mark.parametrize("only_spark_opens", [False, True])
 @pytest.mark.parametrize("lost", [1, 40])
-def test_truncated_file_fails(spark, tmp_out, lost):
+def test_truncated_file_fails(spark, tmp_out, monkeypatch, lost, only_spark_opens):
+    if only_spark_opens:
+        monkeypatch.setattr("summit.sources.avro.tasks_can_open", lambda files: False)
     path = f"{tmp_out}/1.avro"
     write_avro(spark, path, birth_schema(), [("CA", "F", 1990, f"Name{i}", i) for i in range(50)], block_size=64)
     assert read_avro(spark, path).count() == 50

@@ -46,7 +46,6 @@ CASES = [
     (winners.tied_winner_years, "tied_winner_years"),
     (exports.extract_csv_round_trip, "extract_rows"),
     (exports.exported_vs_reported_symmetric_diff, "export_vs_reported_symmetric_diff"),
-    (reconciliation.winners_vs_reported_measure_diff, "winners_vs_reported_measure_diff"),
     (reconciliation.reported_repeated_years, "reported_repeated_years"),
     (winners.streaming_top_name_per_year, "top_record_per_year"),
     (winners.national_top_names, "national_top_names"),

@@ -142,7 +142,10 @@ def test_log_sink_counts_every_row(spark):
     assert log_rows(df.limit(0)) == 0
 
 
-def test_one_file_without_a_field_fails_the_read(spark, tmp_out):
+@pytest.mark.parametrize("only_spark_opens", [False, True])
+def test_one_file_without_a_field_fails_the_read(spark, tmp_out, monkeypatch, only_spark_opens):
+    if only_spark_opens:
+        monkeypatch.setattr("summit.sources.records.tasks_can_open", lambda files: False)
     folder = f"{tmp_out}/mixed"
     births(spark, TRICKY).write.parquet(f"{folder}/a")
     births(spark, TRICKY).drop("number").write.parquet(f"{folder}/b")
