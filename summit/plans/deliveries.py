@@ -61,12 +61,15 @@ def take_in_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return corrected_winners(spark, table)
 
 
-def check_load(delivered: DataFrame, loaded: DataFrame, report: str) -> DataFrame:
+def check_load(delivered: DataFrame, loaded: DataFrame, report: str, view: str | None = None) -> DataFrame:
     """Per state, how many delivered keys reached ``loaded`` unchanged.
 
     The missing and changed keys are written to the folder ``report`` with both numbers.
+    With ``view``, that table can be read by this name for as long as the session lasts.
     """
     checkpoint_dir(loaded.sparkSession)
     compared = compare_keys(delivered, loaded, KEY, NUMBER).checkpoint()
     compared.where("kind in ('missing', 'changed')").write.parquet(report)
+    if view is not None:
+        loaded.sparkSession.read.parquet(report).createOrReplaceTempView(view)
     return count_kinds(compared, "state")

@@ -58,7 +58,7 @@ def test_load_check_counts_each_key_once(spark, tmp_out):
     rng = random.Random(5)
     sides = [_records(rng, 25), _records(rng, 25)]
     frames = [spark.createDataFrame(rows, BIRTH_SCHEMA) for rows in sides]
-    got = bag(check_load(*frames, f"{tmp_out}/report").collect())
+    got = bag(check_load(*frames, f"{tmp_out}/report", view="differences").collect())
 
     best = []
     for rows in sides:
@@ -76,4 +76,4 @@ def test_load_check_counts_each_key_once(spark, tmp_out):
         if kind in (0, 3):
             listed.append((*key, a, b, "missing" if kind == 0 else "changed"))
     assert got == bag([(state, *row) for state, row in want.items()])
-    assert bag(spark.read.parquet(f"{tmp_out}/report").collect()) == bag(listed)
+    assert bag(spark.read.parquet(f"{tmp_out}/report").collect()) == bag(spark.table("differences").collect()) == bag(listed)
