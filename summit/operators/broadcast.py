@@ -42,7 +42,9 @@ def broadcast_bytes_limit(df: DataFrame) -> int:
     return int(value) if value is not None else DEFAULT_BROADCAST_BYTES
 
 
-def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool = False) -> tuple[DataFrame, bool]:
+def bounded_side(
+    df: DataFrame, max_rows: int | None = None, probe_first: bool = False, size: tuple[int, int] | None = None
+) -> tuple[DataFrame, bool]:
     """Materialise ``df`` and tell whether it is small enough to broadcast.
 
     The side is persisted (memory and disk, so a lost executor only means
@@ -55,16 +57,17 @@ def bounded_side(df: DataFrame, max_rows: int | None = None, probe_first: bool =
     an aggregate) and whose static size estimate exceeds the byte bound is
     first counted through ``limit(bound + 1)``, which reads at most that many
     rows per task, and is only materialised if it passes. A side that is
-    already rows of the plan is measured exactly, without a job.
+    already rows of the plan is measured exactly, without a job. So is one whose
+    ``size`` is known: the rows and bytes measured when it was stored.
     """
     limit = broadcast_rows_limit(df) if max_rows is None else max_rows
     if limit < 0:
         return df, False
-    local = _local_rows(df)
-    if local is not None:
-        # Rows held in the plan itself: their count and size are exact.
-        rows, size = local
-        return (F.broadcast(df), True) if rows <= limit and size <= broadcast_bytes_limit(df) else (df, False)
+    # Of rows held in the plan itself, count and size are exact too.
+    known = size or _local_rows(df)
+    if known is not None:
+        small = known[0] <= limit and known[1] <= broadcast_bytes_limit(df)
+        return (F.broadcast(df) if small else df), small
     if probe_first and _estimated_bytes(df) > broadcast_bytes_limit(df) and df.limit(limit + 1).count() > limit:
         return df, False
     cached, rows, size = cache_measured(df)

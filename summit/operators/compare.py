@@ -36,8 +36,10 @@ from summit.errors import ReconciliationError
 from summit.operators import setops
 from summit.operators.broadcast import bounded_side
 from summit.operators.hot_keys import full_outer_in_blocks
-from summit.session import materialize_counted
-from summit.sources.views import release_view
+from summit.sources.views import StoredRows, register_view, release_view, store
+
+# Rows and bytes of each side of a join, where they are known.
+Sizes = tuple[tuple[int, int] | None, tuple[int, int] | None]
 
 # Message of the strict count check.
 COUNT_MISMATCH = "Tables must contain equal number of rows."
@@ -73,7 +75,12 @@ def _one_sided(big: DataFrame, small: DataFrame, keys: Sequence[str], big_prefix
 
 
 def full_outer_on_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], prefixes: tuple[str, str], broadcast_rows: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    prefixes: tuple[str, str],
+    broadcast_rows: int | None = None,
+    sizes: Sizes = (None, None),
 ) -> DataFrame:
     """Full outer join of two prefixed frames on equal non-null keys.
 
@@ -85,13 +92,14 @@ def full_outer_on_keys(
     large side is streamed, never shuffled, so a key holding a third of its
     rows is no hot spot. Otherwise both sides are shuffled by key, except for
     the rows of frequent keys, which meet in blocks (see
-    :func:`~summit.operators.hot_keys.full_outer_in_blocks`).
+    :func:`~summit.operators.hot_keys.full_outer_in_blocks`). A side whose size
+    is given in ``sizes`` is neither counted nor stored for this.
     """
     lp, rp = prefixes
-    small_right, ok = bounded_side(right, broadcast_rows, probe_first=True)
+    small_right, ok = bounded_side(right, broadcast_rows, probe_first=True, size=sizes[1])
     if ok:
         return _outer_then_one_sided(left, small_right, right, keys, lp, rp)
-    small_left, ok = bounded_side(left, broadcast_rows, probe_first=True)
+    small_left, ok = bounded_side(left, broadcast_rows, probe_first=True, size=sizes[0])
     if ok:
         mirrored = _outer_then_one_sided(right, small_left, left, keys, rp, lp)
         return mirrored.select(*left.columns, *right.columns)
@@ -134,6 +142,7 @@ def full_join_on(
     right: DataFrame,
     keys: str | Sequence[str],
     prefixes: tuple[str, str] = ("expected_", "actual_"),
+    sizes: Sizes = (None, None),
 ) -> DataFrame:
     """Full outer join on equal non-null keys keeping each side's columns, prefixed.
 
@@ -143,7 +152,7 @@ def full_join_on(
     lp, rp = prefixes
     left = left.select(*keys, *[c for c in left.columns if c not in keys])
     right = right.select(*keys, *[c for c in right.columns if c not in keys])
-    return full_outer_on_keys(_prefixed(left, lp), _prefixed(right, rp), keys, prefixes)
+    return full_outer_on_keys(_prefixed(left, lp), _prefixed(right, rp), keys, prefixes, sizes=sizes)
 
 
 def row_diff(
@@ -152,6 +161,7 @@ def row_diff(
     keys: str | Sequence[str],
     order_by: str | None = None,
     prefixes: tuple[str, str] = ("expected_", "actual_"),
+    sizes: Sizes = (None, None),
 ) -> DataFrame:
     """Pairs matched on the keys whose whole rows differ, one-sided rows included.
 
@@ -164,7 +174,9 @@ def row_diff(
     lp, rp = prefixes
     left_rows = left.withColumn("_row", F.struct(*left.columns))
     right_rows = right.withColumn("_row", F.struct(*right.columns))
-    joined = full_outer_on_keys(_prefixed(left_rows, lp), _prefixed(right_rows, rp), keys, prefixes)
+    # Each row now holds its values twice.
+    doubled = tuple(size and (size[0], 2 * size[1]) for size in sizes)
+    joined = full_outer_on_keys(_prefixed(left_rows, lp), _prefixed(right_rows, rp), keys, prefixes, sizes=doubled)
     differing = joined.where(~F.col(lp + "_row").eqNullSafe(F.col(rp + "_row")))
     merged = [F.coalesce(F.col(lp + k), F.col(rp + k)).alias(k) for k in keys]
     rest_l = [F.col(lp + c) for c in left.columns if c not in keys]
@@ -184,6 +196,7 @@ def measure_diff(
     measure: str,
     show: Sequence[str] = ("name",),
     prefixes: tuple[str, str] = ("expected_", "actual_"),
+    sizes: Sizes = (None, None),
 ) -> DataFrame:
     """Pairs matched on the keys whose measures differ or are missing.
 
@@ -194,7 +207,7 @@ def measure_diff(
     keys = _keys(keys)
     lp, rp = prefixes
     cols = keys + [c for c in show if c not in keys] + [measure]
-    joined = full_join_on(left.select(*cols), right.select(*cols), keys, prefixes)
+    joined = full_join_on(left.select(*cols), right.select(*cols), keys, prefixes, sizes)
     lm, rm = F.col(lp + measure), F.col(rp + measure)
     return joined.where((lm != rm) | lm.isNull() | rm.isNull())
 
@@ -282,11 +295,14 @@ class Reconciliation:
     row_diff: DataFrame
     measure_diff: DataFrame
     symmetric_diff: DataFrame
+    stored: list[StoredRows] = field(default_factory=list)
     views: list[str] = field(default_factory=list)
 
     @property
     def counts(self) -> DataFrame:
-        return count_report(self.expected, self.actual)
+        """The rows of :func:`count_report`, from the counts taken when both sides were stored."""
+        rows = [(self.expected_count, ORIGIN_LABEL), (self.actual_count, RESULT_LABEL)]
+        return self.expected.sparkSession.createDataFrame(rows, "row_count bigint, side string")
 
     def summary(self) -> DataFrame:
         """One row per check with its row count (``check``, ``rows``).
@@ -309,8 +325,8 @@ class Reconciliation:
         """Drop the registered views and the rows stored for the checks."""
         for name in self.views:
             release_view(self.expected.sparkSession, name)
-        self.expected.unpersist()
-        self.actual.unpersist()
+        for side in self.stored:
+            side.release()
 
 
 def reconcile(
@@ -324,34 +340,35 @@ def reconcile(
 ) -> Reconciliation:
     """Check ``actual`` against ``expected`` by count, whole row, measure and set.
 
-    ``expected`` is computed once into the shared checkpoint folder (see
-    :func:`~summit.session.materialize_counted`) and reused by every check,
-    so no check reads the source tables again. The counts run
+    Both sides are computed once into the shared checkpoint folder (see
+    :func:`~summit.sources.views.store`), which also counts and measures them.
+    So no check reads the source tables, or stores or counts a side, again. The counts come
     first; in strict mode differing counts raise
     :class:`~summit.errors.ReconciliationError` before any diff is computed.
     With ``view_prefix`` each report is also registered as a temporary view
     (``<prefix>origin``, ``<prefix>row_diff`` and so on). Call ``release()``,
     or :func:`release_reports` with the prefix, when done.
     """
-    expected, expected_count = materialize_counted(expected)
-    # The result table is read by every check; it is computed once too.
-    aligned, actual_count = materialize_counted(setops.align(expected, actual))
-    if strict and expected_count != actual_count:
-        expected.unpersist()
-        aligned.unpersist()
+    stored = [store(expected), store(setops.align(expected, actual))]
+    if strict and stored[0].rows != stored[1].rows:
+        for side in stored:
+            side.release()
         raise ReconciliationError(COUNT_MISMATCH)
+    expected, aligned = (side.df for side in stored)
+    sizes = tuple((side.rows, side.size) for side in stored)
     rec = Reconciliation(
         expected=expected,
         actual=aligned,
-        expected_count=expected_count,
-        actual_count=actual_count,
-        row_diff=row_diff(expected, aligned, keys, order_by=measure),
-        measure_diff=measure_diff(expected, aligned, keys, measure, show),
+        expected_count=stored[0].rows,
+        actual_count=stored[1].rows,
+        row_diff=row_diff(expected, aligned, keys, order_by=measure, sizes=sizes),
+        measure_diff=measure_diff(expected, aligned, keys, measure, show, sizes=sizes),
         symmetric_diff=setops.symmetric_diff(expected, aligned),
+        stored=stored,
     )
     if view_prefix is not None:
         reports = (rec.expected, rec.counts, rec.row_diff, rec.measure_diff, rec.symmetric_diff)
         for name, df in zip(REPORTS, reports, strict=True):
-            df.createOrReplaceTempView(view_prefix + name)
+            register_view(df, view_prefix + name, stored)
             rec.views.append(view_prefix + name)
     return rec

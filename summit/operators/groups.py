@@ -189,15 +189,17 @@ def matches_any_group_max(
     keys: str | Sequence[str],
     measure: str,
     broadcast_rows: int | None = None,
+    tops: DataFrame | None = None,
 ) -> DataFrame:
     """Rows whose ``measure`` equals the maximum of any group, not only their own.
 
     This is how a reconciliation derives its expected rows when the maximum
     is looked up without correlating on the group: a losing row whose count
     happens to equal another group's maximum is kept too, as are all tied
-    winners. Null measures never match; repeated rows are kept.
+    winners. Null measures never match; repeated rows are kept. Where the top
+    record of each group is known already, ``tops`` saves a scan for the maxima.
     """
-    maxima = broadcast_if_small(distinct_group_maxima(df, keys, measure), broadcast_rows)
+    maxima = broadcast_if_small(distinct_group_maxima(df if tops is None else tops, keys, measure), broadcast_rows)
     return df.join(maxima, F.col(measure) == maxima["_max"], "left_semi")
 
 

@@ -5,8 +5,6 @@ Files are Avro containers named by the number of their delivery (``17.avro``).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from summit.sources.avro import read_avro
 
 KEY = [c for c in BIRTH_COLUMNS if c != NUMBER]
 
-# Files merged in one step; a larger delivery takes several steps.
-FILES_PER_STEP = 64
-
 
 def corrected_winners(spark: SparkSession, table: str) -> DataFrame:
     """The current top record of each year, as :func:`take_in_files` left it."""
@@ -36,26 +31,26 @@ def take_in_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
     A later file's number replaces an earlier one for the same (state, gender,
     year, name), even by null; within a file the largest number counts. So the
-    order in which files are taken in does not matter. Each step writes a new
-    version of the table, which readers see once it is complete; a step that
-    fails leaves the version before it. Old versions are kept. One job at a
-    time may write.
+    order in which files are taken in does not matter. All new files are merged
+    at once into a new version of the table, which readers see once it is complete;
+    a run that fails leaves the version before it. Old versions are kept. One job at
+    a time may write.
     """
     latest = files.newest_version(spark, table, "/winners")
     seen = {r[0] for r in spark.read.parquet(f"{latest}/files").collect()} if latest else set()
     paths = {int(p.rsplit("/", 1)[1].removesuffix(".avro")): p for p in files.list_files(spark, folder)}
     new = sorted(paths.keys() - seen)
-    for start in range(0, len(new), FILES_PER_STEP):
-        step = new[start : start + FILES_PER_STEP]
-        records = [read_avro(spark, paths[i]).withColumn("file_id", F.lit(i).cast("long")) for i in step]
+    if new:
+        records = read_avro(spark, [paths[i] for i in new], path_col="path")
+        file_id = F.regexp_extract("path", r"([0-9]+)\.avro$", 1).cast("long").alias("file_id")
+        records = records.select(*BIRTH_COLUMNS, file_id)
         if latest:
-            records.append(spark.read.parquet(f"{latest}/counts"))
+            records = records.unionByName(spark.read.parquet(f"{latest}/counts"))
         newest = F.max(F.struct("file_id", NUMBER)).alias("newest")
-        counts = reduce(DataFrame.unionByName, records).groupBy(*KEY).agg(newest)
+        counts = records.groupBy(*KEY).agg(newest).select(*KEY, f"newest.{NUMBER}", "newest.file_id")
         latest = files.next_version(table, latest)
-        counts.select(*KEY, f"newest.{NUMBER}", "newest.file_id").write.parquet(f"{latest}/counts")
-        seen.update(step)
-        spark.createDataFrame([(i,) for i in sorted(seen)], "file_id long").write.parquet(f"{latest}/files")
+        counts.write.parquet(f"{latest}/counts")
+        spark.createDataFrame([(i,) for i in sorted(seen.union(new))], "file_id long").write.parquet(f"{latest}/files")
         columns = [*BIRTH_COLUMNS, "file_id"]
         top_per_group(spark.read.parquet(f"{latest}/counts").select(*columns), [YEAR], NUMBER).write.parquet(f"{latest}/winners")
     return corrected_winners(spark, table)

@@ -63,15 +63,18 @@ def top_record_job(
     return TopRecordResult(winners=winners, csv_path=path, preview=shown)
 
 
-def expected_top_rows(source: DataFrame, keys: str | Sequence[str] = "year", measure: str = "number", rule: str = "any") -> DataFrame:
+def expected_top_rows(
+    source: DataFrame, keys: str | Sequence[str] = "year", measure: str = "number", rule: str = "any", tops: DataFrame | None = None
+) -> DataFrame:
     """The rows a correct top-record result should hold.
 
     ``rule="any"`` keeps rows whose measure equals the maximum of any group
     (the looser rule of a lookup not correlated on the group); ``rule="own"``
-    keeps the tied top rows of each row's own group.
+    keeps the tied top rows of each row's own group. With ``tops``, the top record
+    of each group of ``source``, the first rule need not look for the maxima again.
     """
     if rule == "any":
-        return matches_any_group_max(source, keys, measure)
+        return matches_any_group_max(source, keys, measure, tops=tops)
     if rule == "own":
         return top_per_group(source, keys, measure, ties="all")
     raise ValueError("rule must be 'any' or 'own'")
@@ -85,9 +88,10 @@ def reconcile_job(
     rule: str = "any",
     strict: bool = True,
     view_prefix: str | None = None,
+    tops: DataFrame | None = None,
 ) -> Reconciliation:
-    """Derive expected rows from ``source`` and reconcile ``result`` with them."""
-    return reconcile(expected_top_rows(source, keys, measure, rule), result, keys, measure, strict, view_prefix=view_prefix)
+    """Derive expected rows from ``source`` (see :func:`expected_top_rows`) and reconcile ``result`` with them."""
+    return reconcile(expected_top_rows(source, keys, measure, rule, tops), result, keys, measure, strict, view_prefix=view_prefix)
 
 
 def summary_of(rec: Reconciliation) -> DataFrame:

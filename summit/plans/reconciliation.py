@@ -89,9 +89,11 @@ def top_names_then_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tables.name_counts(spark, data_dir)
     out = new_work_dir(spark, "top-names-reconcile")
     result = top_record_job(records, f"{out}/top_names", quoted=True)
-    result.release()
     exported = read_csv(spark, result.csv_path, BIRTH_SCHEMA, quoted=True)
-    return summary_of(reconcile_job(records, exported, strict=False))
+    try:
+        return summary_of(reconcile_job(records, exported, strict=False, tops=result.winners))
+    finally:
+        result.release()
 
 
 def expected_and_reported_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,10 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from summit.errors import MissingInputError, SchemaMismatchError, TruncatedFileError
@@ -166,11 +168,12 @@ def check_avro_files(spark: SparkSession, files: list[str], schema: T.StructType
         raise (TruncatedFileError if _CUT_OFF in text or _NO_HEADER in text else SchemaMismatchError)(text)
 
 
-def read_avro(spark: SparkSession, path: str | list[str], schema: T.StructType = BIRTH_SCHEMA) -> DataFrame:
+def read_avro(spark: SparkSession, path: str | list[str], schema: T.StructType = BIRTH_SCHEMA, path_col: str | None = None) -> DataFrame:
     """Read typed records from Avro files with a fixed schema, strictly.
 
     ``path`` may be a file, a folder, a glob or a list of them. Returns the
-    schema's columns in order, every record unchanged.
+    schema's columns in order, every record unchanged. With ``path_col``, a last
+    column of that name holds the path of each record's file.
     """
     patterns = [path] if isinstance(path, str) else list(path)
     files: list[str] = []
@@ -183,14 +186,20 @@ def read_avro(spark: SparkSession, path: str | list[str], schema: T.StructType =
 
     try:
         native = spark.read.format("avro").schema(schema).load(files)
-        return native.select(*schema.fieldNames())
+        return native.select(*schema.fieldNames(), *([F.col("_metadata.file_path").alias(path_col)] if path_col else []))
     except AnalysisException as exc:
         if "Failed to find data source" not in str(exc):
             raise
-    texts = spark.sparkContext.hadoopFile(
-        ",".join(files),
-        "org.apache.avro.mapred.AvroAsTextInputFormat",
-        "org.apache.hadoop.io.Text",
-        "org.apache.hadoop.io.Text",
-    ).keys()
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(texts).select(*schema.fieldNames())
+    if path_col is None:
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(_record_texts(spark, files)).select(*schema.fieldNames())
+    # The input format does not tell a record's file, so each file is read by its name.
+    named = [_record_texts(spark, [f]).map(lambda text, f=f: (f, text)) for f in files]
+    texts = spark.createDataFrame(spark.sparkContext.union(named), "path string, text string")
+    record = F.from_json("text", schema, {"mode": "FAILFAST"})
+    return texts.select(record.alias("record"), "path").select("record.*", F.col("path").alias(path_col))
+
+
+def _record_texts(spark: SparkSession, files: list[str]) -> RDD:
+    """The records of Avro files as JSON texts."""
+    text = "org.apache.hadoop.io.Text"
+    return spark.sparkContext.hadoopFile(",".join(files), "org.apache.avro.mapred.AvroAsTextInputFormat", text, text).keys()

@@ -90,3 +90,14 @@ def test_reports_stay_readable_until_released(spark, sf0001):
         assert spark.table(f"extract_check_{report}").count() == summary[report]
     release_reports(spark, "extract_check_")
     assert not any(spark.catalog.tableExists(f"extract_check_{report}") for report in REPORTS)
+
+
+def test_known_winners_give_the_same_expected_rows(spark):
+    from summit.operators.groups import top_per_group
+    from summit.plans.jobs import expected_top_rows
+    from tests.helpers import bag
+
+    rows = [("CA", "F", 1, "Ann", 5), ("CA", "M", 1, "Bob", 3), ("NY", "F", 2, "Cleo", 3), ("NY", "F", None, "Di", None), ("NY", "M", 2, None, 1)]
+    records = spark.createDataFrame(rows * 2, "state string, gender string, year long, name string, number long")
+    known = expected_top_rows(records, tops=top_per_group(records, "year", "number"))
+    assert bag(known.collect()) == bag(expected_top_rows(records).collect()) == bag([*rows[:3], *rows[:3]])

@@ -54,3 +54,34 @@ def test_released_views_are_gone(spark):
     release_view(spark, "kept_rows")
     release_view(spark, "kept_rows")
     assert not spark.catalog.tableExists("kept_rows")
+
+
+def test_releasing_a_view_removes_its_files_once_no_view_reads_them(spark):
+    import os
+    from urllib.parse import urlparse
+
+    from summit.sources.views import materialize, register_view, release_view, store
+
+    view = materialize(births(spark, [("CA", "F", 1, "Ann", 2)]), "kept_rows")
+    first = os.path.dirname(urlparse(view.df.inputFiles()[0]).path)
+    # A view that takes the place of another leaves its rows readable until the name is released.
+    materialize(births(spark, []), "kept_rows")
+    assert view.df.count() == 1 and spark.table("kept_rows").count() == 0
+    release_view(spark, "kept_rows")
+    assert not os.path.exists(first)
+
+    shared = store(births(spark, [(None, None, None, None, None)] * 2))
+    folder = os.path.dirname(urlparse(shared.df.inputFiles()[0]).path)
+    register_view(shared.df, "all_rows", [shared])
+    register_view(shared.df.distinct(), "distinct_rows", [shared])
+    release_view(spark, "all_rows")
+    assert spark.table("distinct_rows").count() == 1
+    release_view(spark, "distinct_rows")
+    assert not os.path.exists(folder)
+
+
+def test_rows_that_parquet_cannot_hold_are_stored_too(spark):
+    from summit.sources.views import materialize
+
+    with materialize(spark.sql("select 1 as a, null as b"), "void_column") as view:
+        assert [tuple(r) for r in view.read().collect()] == [(1, None)]
