@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from summit.plans import exports, reconciliation, relational, winners
+from summit.plans import exports, lookups, reconciliation, relational, winners
 from summit.plans.oracles import read_sql
 from tests.conftest import data_folder, duck
 from tests.helpers import bag
@@ -50,6 +50,8 @@ CASES = [
     (winners.streaming_top_name_per_year, "top_record_per_year"),
     (winners.national_top_names, "national_top_names"),
     (winners.name_peaks_as_csv_folder, "name_peaks"),
+    (lookups.name_birth_years, "name_birth_years"),
+    (lookups.trace_reported_rows, "traced_reported_rows"),
 ]
 
 
