@@ -127,8 +127,9 @@ def test_temp_table_is_computed_once_and_released(spark, tmp_out):
     view = materialize(read_records(spark, f"{tmp_out}/src"), "tricky_rows")
     assert view.rows == len(TRICKY)
     assert bag(spark.sql("SELECT * FROM tricky_rows").collect()) == bag(TRICKY)
-    # The view reads the stored rows, not the Parquet source they came from.
-    assert "parquet" not in spark.table("tricky_rows")._jdf.queryExecution().optimizedPlan().toString().lower()
+    # The view reads the stored rows, not the source they came from.
+    read = spark.table("tricky_rows").inputFiles()
+    assert read and not any(f"{tmp_out}/src" in path for path in read)
     view.release()
     assert not spark.catalog.tableExists("tricky_rows")
 
