@@ -8,12 +8,14 @@ word followed the first one with how often it occurs at all. The mixing weights
 depend on the first word's level; they are estimated on all training text, each
 token being judged by the counts of the others.
 
-The filter holds every word and pair, so it grows with the training text. It is
-split by ranges of hashes into blocks of at most ``BLOCK_BYTES``, each a broadcast
-of its own. A task searches them one after the other for all words and pairs of a
-run of texts, and has one block in memory at a time. Exact word counts, for the
-unigram base score, are kept apart: frequent words (at most ``2 ** 22``) are
-broadcast, the rest are joined.
+The filter holds every word and pair, so it grows with the training text. Up to
+``BROADCAST_BYTES`` it is broadcast whole. A larger one stays where its parts are:
+the words and pairs of the texts are sent to the parts, each once per run of texts,
+and their levels are sent back. The levels, and so the scores, are the same either
+way. One in 64 of the words and pairs that never occurred is taken for one that did,
+and one in 8 of the levels is one too high; a pair never counts more than its first
+word. Exact word counts, for the unigram base score, are kept apart: frequent words
+(at most ``2 ** 22``) are broadcast, the rest are joined.
 
 Defined cases: a null or empty text consists of its end token; repeated rows count
 repeatedly in training and get one row in the result, as rows with one id are
@@ -23,12 +25,14 @@ empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +40,13 @@ from summit.llm import textbytes
 from summit.session import checkpoint_dir
 
 FREQUENT_WORDS = 1 << 22
-BLOCK_BYTES = 1 << 27
+BROADCAST_BYTES = 1 << 27
 #: Training tokens for each part of the filter; a part takes a few MB.
 PART_TOKENS = 1 << 21
-#: Chunks of text that are looked up together where the filter has several blocks.
-CHUNKS_TOGETHER = 16
+#: Parts that are searched together, as a power of two.
+BLOCK_BITS = 4
+#: Chunks of text whose words and pairs are sent to the parts together.
+CHUNKS_TOGETHER = 8
 
 _START, _END = (textbytes.mix(np.array([k], np.uint64))[0] for k in (11, 12))
 _LEVELS = 48
@@ -75,6 +81,18 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def _ranges(sorted_values: np.ndarray) -> list[tuple[int, int, int]]:
+    """(value, start, end) of each run of equal values."""
+    if not len(sorted_values):
+        return []
+    cut = np.concatenate(([0], np.flatnonzero(sorted_values[1:] != sorted_values[:-1]) + 1, [len(sorted_values)]))
+    return list(zip(sorted_values[cut[:-1]].tolist(), cut[:-1].tolist(), cut[1:].tolist(), strict=True))
+
+
+def _part_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+
+
 def _count_words(batches, most: int = 3_000_000):
     """Word counts, summed over as much of a task's text as ``most`` distinct words allow."""
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -97,12 +115,10 @@ def _pack_counts(batches, bits: int):
             before, pairs = _pairs(tokens, offsets)
             starts = np.full(len(offsets) - 1, _START)
             keys, counts = np.unique(np.concatenate([_single(tokens), _single(starts), pairs]), return_counts=True)
-            part = (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
-            cut = np.searchsorted(part, np.arange((1 << bits) + 1))
             # Within a part, 40 more bits tell keys apart; the upper ones, sorted, take hardly any space.
             rest = (keys << np.uint64(bits)) >> np.uint64(24)
             low, high, counts = rest.astype("<u4"), (rest >> np.uint64(32)).astype(np.uint8), counts.astype("<u4")
-            rows = [(k, low[a:b].tobytes(), high[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
+            rows = [(k, low[a:b].tobytes(), high[a:b].tobytes(), counts[a:b].tobytes()) for k, a, b in _ranges(_part_of(keys, bits))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["part", "low", "high", "counts"])
 
 
@@ -146,26 +162,16 @@ class CountFilter:
     """
 
     def __init__(self, parts: dict[int, bytes], bits: int, first: int, last: int):
-        self.bits, self.first, self.last = bits, first, last
+        self.bits, self.first = bits, first
         empty = bytes(8)
         held = [parts.get(k, empty) for k in range(first, last)]
         self.size = np.array([8 * len(p) for p in held], np.uint64)
         self.begin = np.concatenate(([0], np.cumsum(self.size)[:-1])).astype(np.uint64)
         self.data = np.frombuffer(b"".join(held), np.uint8)
 
-    def _part(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(63 - self.bits) >> np.uint64(1)).astype(np.int64)
-
-    def covered(self, keys: np.ndarray) -> np.ndarray | slice:
-        """The places of the keys that belong to these parts."""
-        if self.last - self.first == 1 << self.bits:
-            return slice(None)
-        part = self._part(keys)
-        return np.flatnonzero((part >= self.first) & (part < self.last))
-
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """1 + log2 of each covered key's count, rounded down; 0 if it is not held."""
-        part = self._part(keys) - self.first
+        """1 + log2 of each key's count, rounded down; 0 if it is not held."""
+        part = _part_of(keys, self.bits) - self.first
         probe, step = _first_probe((keys << np.uint64(self.bits)) >> np.uint64(24))
         begin, size = self.begin[part], self.size[part]
         out, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
@@ -197,7 +203,7 @@ class Model:
 class Lookup:
     """The tokens of some texts, and the levels of their words and pairs once the filter has been searched."""
 
-    def __init__(self, ids: pa.Array | None, tokens: np.ndarray, offsets: np.ndarray, model: Model):
+    def __init__(self, ids: pa.Array, tokens: np.ndarray, offsets: np.ndarray, model: Model):
         self.ids, self.tokens, self.offsets, self.model = ids, tokens, offsets, model
         distinct, self.word = np.unique(tokens, return_inverse=True)
         place = np.minimum(np.searchsorted(model.words, distinct), max(len(model.words) - 1, 0))
@@ -227,37 +233,80 @@ class Lookup:
         return self.exact[self.word], alone, after, level
 
 
-def _search(lookups: list[Lookup], blocks: list[Broadcast]) -> None:
-    for block in blocks:
-        # A single block stays in memory for later texts; several are read anew each time.
-        path = getattr(block, "_path", None) if len(blocks) > 1 else None
-        held = block.load_from_path(path) if path else block.value
-        for texts in lookups:
-            own = held.covered(texts.keys)
-            texts.levels[own] = held.levels(texts.keys[own])
-        del held
+def _searched(batches, model: Broadcast, held: Broadcast):
+    """The look-ups of (id, text) rows in a filter that is held whole."""
+    for batch in batches:
+        for first, n, tokens, offsets in _tokens(batch.column(1)):
+            texts = Lookup(batch.column(0).slice(first, n), tokens, offsets, model.value)
+            texts.levels[:] = held.value.levels(texts.keys)
+            yield texts
 
 
-def _looked_up(batches, model: Broadcast, blocks: list[Broadcast], ids: int | None = None, text: int = 0):
-    """Yield the look-ups of all texts, in runs. ``ids`` and ``text`` are columns."""
-    waiting: list[Lookup] = []
+def _runs(batches):
+    """The tokens of some texts together, either all learned from or none; each run has a number of its own."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for learned in (True, False):
+            own = batch.filter(pc.equal(batch.column(2), learned))
+            chunks = _tokens(own.column(1))
+            while some := list(itertools.islice(chunks, CHUNKS_TOGETHER)):
+                first, n = some[0][0], sum(c[1] for c in some)
+                tokens, lengths = np.concatenate([c[2] for c in some]), np.concatenate([np.diff(c[3]) for c in some])
+                row = [[number], [learned], [own.column(0).slice(first, n).to_pylist()], [tokens.tobytes()], [lengths.astype(np.int64).tobytes()]]
+                kinds = [pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row, kinds, strict=True)], ["run", "learned", "ids", "tokens", "lengths"])
+                number += 1
+
+
+def _run_lookups(batches, model: Broadcast):
+    """(run's number, look-up, order of its keys, levels that were sent back) of each run."""
     for batch in batches:
-        for first, n, tokens, offsets in _tokens(batch.column(text)):
-            own = None if ids is None else batch.column(ids).slice(first, n).cast(pa.int64())
-            waiting.append(Lookup(own, tokens, offsets, model.value))
-            if len(blocks) == 1 or len(waiting) == CHUNKS_TOGETHER:
-                _search(waiting, blocks)
-                while waiting:
-                    yield waiting.pop(0)
-    if waiting:
-        _search(waiting, blocks)
-    yield from waiting
-
-
-def _gains(batches, model: Broadcast, blocks: list[Broadcast]):
+        for row in batch.to_pylist():
+            lengths = np.frombuffer(row["lengths"], np.int64)
+            texts = Lookup(pa.array(row["ids"], pa.int64()), np.frombuffer(row["tokens"], np.uint64), np.concatenate(([0], np.cumsum(lengths))), model.value)
+            yield row["run"], texts, np.argsort(texts.keys), row.get("levels")
+
+
+def _questions(batches, model: Broadcast, block_bits: int):
+    """Each run's words and pairs, in one row for each block of parts."""
+    for run, texts, order, _ in _run_lookups(batches, model):
+        keys = texts.keys[order]
+        blocks = _ranges(_part_of(keys, block_bits))
+        data = [keys[a:b].tobytes() for _, a, b in blocks]
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _, _ in blocks]), pa.array([run] * len(blocks)), pa.array(data, pa.binary())], ["block", "run", "data"])
+
+
+def _answers(batches, bits: int, block_bits: int):
+    """The levels for each row of words and pairs. A block's parts come before them, with negative numbers."""
+    size, current, parts, held = 1 << (bits - block_bits), None, {}, None
+    for batch in batches:
+        runs, data = batch.column(1).to_numpy(), batch.column(2)
+        for block, a, b in _ranges(batch.column(0).to_numpy()):
+            if block != current:
+                current, parts, held = block, {}, None
+            first = a + int((runs[a:b] < 0).sum())
+            parts |= {int(-1 - runs[k]): data[k].as_py() for k in range(a, first)}
+            if first == b:
+                continue
+            held = held or CountFilter(parts, bits, block * size, (block + 1) * size)
+            asked = data.slice(first, b - first)
+            levels = held.levels(np.frombuffer(b"".join(asked.to_pylist()), np.uint64)).astype(np.int8)
+            cut = np.cumsum(pc.binary_length(asked).to_numpy() // 8)[:-1]
+            found = [x.tobytes() for x in np.split(levels, cut)]
+            yield pa.RecordBatch.from_arrays([pa.array(runs[first:b]), pa.array([block] * (b - first)), pa.array(found, pa.binary())], ["run", "block", "levels"])
+
+
+def _answered(batches, model: Broadcast):
+    """The look-ups of runs whose levels were sent back."""
+    for _, texts, order, levels in _run_lookups(batches, model):
+        texts.levels[order] = np.frombuffer(b"".join(levels), np.int8)
+        yield texts
+
+
+def _gains(lookups):
     """How often a pair made a token likelier, by the first word's level: counts of log ratios."""
     table = np.zeros((_LEVELS, 200), np.int64)
-    for texts in _looked_up(batches, model, blocks):
+    for texts in lookups:
         _, alone, after, level = texts.parts(1)
         ratio = np.clip(np.round(10 * np.log10(np.maximum(after / alone, 1e-9))) + 60, 0, 199).astype(np.int64)
         table += np.bincount(level * 200 + np.where(after > 0, ratio, 0), minlength=table.size).reshape(table.shape)
@@ -279,9 +328,12 @@ def _mixing_weights(gains: pd.DataFrame) -> np.ndarray:
     return weights
 
 
-def _score(batches, model: Broadcast, blocks: list[Broadcast], weights: np.ndarray):
-    """A row of sums for each text, and one for each of its words that is not frequent."""
-    for texts in _looked_up(batches, model, blocks, 0, 1):
+def _score(lookups, weights: np.ndarray):
+    """A row of sums for each text, and one for each of its words that is not frequent.
+
+    A text's own row has no word. It gets an arbitrary one, which spreads these rows in the join.
+    """
+    for texts in lookups:
         ids, tokens, n = texts.ids, texts.tokens, len(texts.ids)
         exact, alone, after, level = texts.parts(0)
         weight = weights[level]
@@ -294,7 +346,7 @@ def _score(batches, model: Broadcast, blocks: list[Broadcast], weights: np.ndarr
         yield pa.RecordBatch.from_arrays(
             [
                 pa.concat_arrays([ids, ids.take(pa.array(text[rare]))]),
-                pa.concat_arrays([nulls(n, pa.int64()), pa.array(tokens[rare].view(np.int64))]),
+                pa.array(np.concatenate([textbytes.mix(np.arange(n, dtype=np.uint64) + tokens.sum()), tokens[rare]]).view(np.int64)),
                 pa.concat_arrays([pa.array(lengths, pa.int64()), nulls(len(rare), pa.int64())]),
                 pa.concat_arrays([pa.array(total(exact), pa.int64(), safe=False), nulls(len(rare), pa.int64())]),
                 pa.concat_arrays([pa.array(base), nulls(len(rare), pa.float64())]),
@@ -304,34 +356,32 @@ def _score(batches, model: Broadcast, blocks: list[Broadcast], weights: np.ndarr
         )
 
 
-def _filter_blocks(learned: DataFrame, total: int, block_bytes: int) -> list[Broadcast]:
-    """Broadcast the counts of all words and pairs, in blocks of whole parts."""
+def _filter_parts(learned: DataFrame, total: int) -> tuple[DataFrame, int]:
+    """The filter with the counts of all words and pairs, in ``2 ** bits`` parts; and ``bits``."""
     bits = max(0, math.ceil(math.log2(max(total, 1) / PART_TOKENS)))
     packed = learned.mapInArrow(lambda b: _pack_counts(b, bits), "part long, low binary, high binary, counts binary")
-    parts = packed.groupBy("part").applyInPandas(_fill_part, "part long, bits binary").checkpoint()
-    sizes = dict(parts.select("part", F.length("bits")).toPandas().itertuples(index=False, name=None))
-    cuts, held = [0], 0
-    for part in range(1 << bits):
-        held += sizes.get(part, 0)
-        if held > block_bytes and part > cuts[-1]:
-            cuts.append(part)
-            held = sizes.get(part, 0)
-    blocks = []
-    for first, last in zip(cuts, [*cuts[1:], 1 << bits], strict=True):
-        rows = parts.where(F.col("part").between(first, last - 1)).toArrow()
-        own = dict(zip(rows.column("part").to_pylist(), rows.column("bits").to_pylist(), strict=True))
-        del rows
-        blocks.append(learned.sparkSession.sparkContext.broadcast(CountFilter(own, bits, first, last)))
-    return blocks
+    return packed.groupBy("part").applyInPandas(_fill_part, "part long, bits binary").checkpoint(), bits
+
 
+def _ask_parts(texts: DataFrame, parts: DataFrame, bits: int, model: Broadcast) -> DataFrame:
+    """Runs of the (doc_id, text, learned) rows, with the levels of their words and pairs."""
+    block_bits = max(0, bits - BLOCK_BITS)
+    runs = texts.mapInArrow(_runs, "run long, learned boolean, ids array<long>, tokens binary, lengths binary").checkpoint()
+    asked = runs.mapInArrow(lambda b: _questions(b, model, block_bits), "block long, run long, data binary")
+    held = parts.select(F.shiftright("part", bits - block_bits).alias("block"), (-1 - F.col("part")).alias("run"), F.col("bits").alias("data"))
+    sent = held.union(asked).repartition(1 << block_bits, "block").sortWithinPartitions("block", "run")
+    answers = sent.mapInArrow(lambda b: _answers(b, bits, block_bits), "run long, block long, levels binary")
+    whole = answers.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("block", "levels"))).alias("found"))
+    return runs.join(whole.select("run", F.col("found.levels").alias("levels")), "run").checkpoint()
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for each document.
 
     The model learns from the rows where ``training`` is true. Scores are log10
     probabilities: ``base_score`` of single words with add-one smoothing from exact
-    counts, ``score`` of the model. ``block_bytes`` bounds what a task holds of the
-    model's counts at a time; all of them are used in any case.
+    counts, ``score`` of the model. A filter of more than ``broadcast_bytes`` is
+    not broadcast; all counts are used in any case.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -342,14 +392,23 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     word, times = frequent.column("word").to_numpy().view(np.uint64), frequent.column("c").to_numpy()
     order = np.argsort(word)
 
-    blocks = _filter_blocks(learned, size.total, block_bytes)
     shared = spark.sparkContext.broadcast(Model(word[order], times[order], size.total, size.n))
-    gains = learned.mapInArrow(lambda b: _gains(b, shared, blocks), "level long, ratio long, n long").groupBy("level", "ratio").agg(F.sum("n").alias("n")).toPandas()
+    parts, bits = _filter_parts(learned, size.total)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("learned"))
+    if (parts.agg(F.sum(F.length("bits"))).first()[0] or 0) <= broadcast_bytes:
+        rows = parts.toArrow()
+        own = dict(zip(rows.column("part").to_pylist(), rows.column("bits").to_pylist(), strict=True))
+        held = spark.sparkContext.broadcast(CountFilter(own, bits, 0, 1 << bits))
+        lookups = lambda b: _searched(b, shared, held)
+    else:
+        texts = _ask_parts(texts, parts, bits, shared)
+        lookups = lambda b: _answered(b, shared)
+    gains = texts.where("learned").mapInArrow(lambda b: _gains(lookups(b)), "level long, ratio long, n long").groupBy("level", "ratio").agg(F.sum("n").alias("n")).toPandas()
     weights = _mixing_weights(gains)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(lambda b: _score(b, shared, blocks, weights), "doc_id long, word long, n_tokens long, n_known long, base double, score double")
+    rows = texts.mapInArrow(lambda b: _score(lookups(b), weights), "doc_id long, word long, n_tokens long, n_known long, base double, score double")
     joined = rows.join(words, "word", "left")
-    alone = F.when(F.col("word").isNotNull(), F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(size.total + size.n + 1))))
+    alone = F.when(F.col("n_tokens").isNull(), F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(size.total + size.n + 1))))
     return joined.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.coalesce("n_known", F.when(F.col("c") > 0, 1).otherwise(0))).alias("n_known"),

@@ -239,26 +239,26 @@ def test_base_score_is_exact_and_the_model_beats_it(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
-def test_the_model_keeps_rare_words_and_pairs_in_any_number_of_blocks(spark, monkeypatch):
+def test_the_model_keeps_rare_words_and_pairs_in_any_number_of_parts(spark, monkeypatch):
     monkeypatch.setattr(ngram_lm, "PART_TOKENS", 64)
-    texts = corpus() * 3
+    texts = [*corpus() * 3, None, ""]
     docs, training = documents(spark, texts), F.col("doc_id") % 7 != 2
-    blocks = ngram_lm._filter_blocks(docs.where(training).select("text"), 20_000, 1 << 12)
-    held = [b.value for b in blocks]
-    assert len(held) > 2 and all(len(h.data) <= 1 << 12 for h in held)
+    parts, bits = ngram_lm._filter_parts(docs.where(training).select("text"), 20_000)
+    held = ngram_lm.CountFilter({r.part: bytes(r.bits) for r in parts.collect()}, bits, 0, 1 << bits)
     count = Counter()
     for k, t in enumerate(texts):
         if k % 7 != 2:
             for _, _, tokens, offsets in ngram_lm._tokens(pa.array([t], pa.string())):
                 count.update(np.concatenate([ngram_lm._single(tokens), ngram_lm._pairs(tokens, offsets)[1]]).tolist())
-    keys = np.array(list(count), np.uint64)
-    levels = np.zeros(len(keys), np.int64)
-    for h in held:
-        levels[h.covered(keys)] = h.levels(keys[h.covered(keys)])
-    assert (levels >= 1 + np.floor(np.log2(list(count.values())))).all()
-    whole = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, training).collect()}
-    split = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, training, block_bytes=1 << 12).collect()}
-    assert split == pytest.approx(whole)
+    least = 1 + np.floor(np.log2(list(count.values())))
+    found = held.levels(np.array(list(count), np.uint64))
+    assert (found >= least).all() and (found > least).mean() < 0.2
+    never_seen = np.random.default_rng(1).integers(1 << 63, size=100_000, dtype=np.uint64) * np.uint64(2)
+    assert (held.levels(never_seen) > 0).mean() < 0.03
+    whole = {r.doc_id: tuple(r) for r in ngram_lm.score_texts(docs, training).collect()}
+    asked = {r.doc_id: tuple(r) for r in ngram_lm.score_texts(docs, training, broadcast_bytes=0).collect()}
+    assert len(whole) == len(texts) and asked.keys() == whole.keys()
+    assert all(asked[k] == pytest.approx(whole[k]) for k in whole)
 
 
 def test_pseudonyms_of_very_long_runs_and_short_names(spark):
