@@ -5,7 +5,7 @@ Files are Avro containers named by the number of their delivery (``17.avro``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from summit.operators.groups import top_per_group
@@ -56,6 +56,42 @@ def take_in_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return corrected_winners(spark, table)
 
 
+def record_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Take in the Avro files of ``folder`` that ``table`` has not seen; return the history of all counts.
+
+    A count is the largest number that a file holds for a (state, gender, year, name),
+    null if it has none. One row per count and period: it stands from ``from_file``
+    until ``to_file`` brings another one, or to this day if that is null. Files must
+    arrive in ascending order. New files are merged with the standing counts only,
+    into a new version of the table, which readers see once it is complete.
+    """
+    latest = files.newest_version(spark, table, "/files")
+    seen = {r[0] for r in spark.read.parquet(f"{latest}/files").collect()} if latest else set()
+    paths = {int(p.rsplit("/", 1)[1].removesuffix(".avro")): p for p in files.list_files(spark, folder)}
+    new = sorted(paths.keys() - seen)
+    if new and seen and new[0] < max(seen):
+        raise ValueError(f"file {new[0]} arrived after file {max(seen)}, whose counts are already in the history")
+    if new:
+        records = read_avro(spark, [paths[i] for i in new], path_col="path")
+        file_id = F.regexp_extract("path", r"([0-9]+)\.avro$", 1).cast("long").alias("from_file")
+        counts = records.groupBy(*KEY, file_id).agg(F.max(NUMBER).alias(NUMBER))
+        past = spark.read.parquet(f"{latest}/history") if latest else None
+        if past is not None:
+            counts = counts.unionByName(past.where("to_file is null").drop("to_file"))
+        own = Window.partitionBy(*KEY).orderBy("from_file")
+        before = F.lag(F.struct(NUMBER)).over(own)
+        changes = counts.withColumn("changed", ~before.eqNullSafe(F.struct(NUMBER))).where("changed")
+        history = changes.select(*BIRTH_COLUMNS, "from_file", F.lead("from_file").over(own).alias("to_file"))
+        if past is not None:
+            history = history.unionByName(past.where("to_file is not null"))
+        latest = files.next_version(table, latest)
+        history.write.parquet(f"{latest}/history")
+        spark.createDataFrame([(i,) for i in sorted(seen.union(new))], "file_id long").write.parquet(f"{latest}/files")
+    if latest is None:
+        return spark.createDataFrame([], BIRTH_SCHEMA).select("*", *[F.lit(None).cast("long").alias(c) for c in ("from_file", "to_file")])
+    return spark.read.parquet(f"{latest}/history")
+
+
 def check_load(delivered: DataFrame, loaded: DataFrame, report: str, view: str | None = None) -> DataFrame:
     """Per state, how many delivered keys reached ``loaded`` unchanged.
 

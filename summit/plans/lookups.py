@@ -11,6 +11,7 @@ from summit.operators.broadcast import broadcast_if_small
 from summit.operators.setops import intersect_distinct
 from summit.plans import tables
 from summit.schema import BIRTH_COLUMNS, NUMBER, YEAR
+from summit.session import materialize_reliably
 
 KEY = [c for c in BIRTH_COLUMNS if c != NUMBER]
 
@@ -43,6 +44,38 @@ def name_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def state_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike every two states name their babies, decade by decade.
+
+    ``overlap`` adds up, over the names that both states gave, the smaller of the
+    name's two shares of births: 0 without a common name, 1 if all shares agree.
+    A (state, gender, year, name) key counts once, with its largest number. Rows with
+    a null or a number below 1 are left out.
+
+    Names are matched after their births are summed by decade, so a name meets itself
+    at most once for each two states, however many records it has.
+    """
+    records = tables.name_counts(spark, data_dir).dropna().where(F.col(NUMBER) >= 1)
+    counts = records.groupBy(*KEY).agg(F.max(NUMBER).alias(NUMBER))
+    decade = (F.col(YEAR) - F.pmod(F.col(YEAR), F.lit(10))).alias("decade")
+    given = counts.groupBy(decade, "state", "gender", "name").agg(F.sum(NUMBER).alias("born"))
+    given = materialize_reliably(given)
+    births = given.groupBy("decade", "state").agg(F.sum("born").alias("births"))
+    shares = given.join(broadcast_if_small(births), ["decade", "state"])
+    shares = shares.select("decade", "gender", "name", "state", (F.col("born") / F.col("births")).alias("share"))
+
+    def side(df: DataFrame, letter: str) -> DataFrame:
+        return df.withColumnsRenamed({"state": f"state_{letter}", "share": f"share_{letter}"})
+
+    in_order = F.col("state_a") < F.col("state_b")
+    pair = ["decade", "state_a", "state_b"]
+    both = side(shares, "a").join(side(shares, "b"), ["decade", "gender", "name"]).where(in_order)
+    alike = both.groupBy(*pair).agg(F.count("*").alias("shared_names"), F.sum(F.least("share_a", "share_b")).alias("overlap"))
+    states = births.select("decade", "state")
+    pairs = side(states, "a").join(side(states, "b"), "decade").where(in_order)
+    return pairs.join(alike, pair, "left").fillna(0, ["shared_names", "overlap"])
+
+
 def _same(left: Sequence[str], right: Sequence[str]):
     """Equality of columns, null equal to null."""
     cond = F.lit(True)

@@ -14,14 +14,17 @@ The reconciliations of the reported table leave each report behind as a view
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from summit.operators import compare, setops
 from summit.plans import tables
 from summit.plans.jobs import expected_top_rows, reconcile_job, summary_of, top_record_job
 from summit.plans.winners import top_name_per_year
-from summit.schema import BIRTH_SCHEMA, NUMBER, YEAR
+from summit.schema import BIRTH_COLUMNS, BIRTH_SCHEMA, NUMBER, YEAR
 from summit.session import materialize_reliably, new_work_dir
 from summit.sources.csv import read_csv, write_csv_folder
+from summit.sources.export_lines import parse_export_lines
+from summit.sources.views import materialize
 
 
 def expected_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +99,40 @@ def top_names_then_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         result.release()
 
 
+def reconcile_exported_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All checks of each exported file against the records: one row per file and check.
+
+    The files are checked together: the expected rows are repeated for each file, and
+    rows match within their file. ``bad_lines`` counts the lines that could not be read,
+    which view ``exported_bad_lines`` keeps. The readable rows are stored as
+    ``exported_rows``, and each report as a view ``exported_check_row_diff`` and so on.
+    """
+    lines = tables.export_lines(spark, data_dir)
+    parsed = parse_export_lines(lines.withColumn("text", F.col("line")))
+    bad = materialize(parsed.where(~F.col("valid")).select("file_name", "line_no", F.col("text").alias("line")), "exported_bad_lines")
+    good = materialize(parsed.where("valid").select("file_name", *BIRTH_COLUMNS), "exported_rows")
+    files = lines.select("file_name").distinct()
+    expected = expected_top_rows(tables.name_counts(spark, data_dir), YEAR, NUMBER)
+    names = F.lit([r.file_name for r in files.collect()]).cast("array<string>")
+    expected = expected.select(F.explode(names).alias("file_name"), *BIRTH_COLUMNS)
+    rec = compare.reconcile(expected, good.read(), ["file_name", YEAR], NUMBER, strict=False, view_prefix="exported_check_")
+
+    own_file = F.coalesce("expected_file_name", "actual_file_name").alias("file_name")
+    found = {
+        "expected_count": rec.expected,
+        "actual_count": rec.actual,
+        "bad_lines": bad.read(),
+        "row_diff": rec.row_diff,
+        "measure_diff": rec.measure_diff.select(own_file),
+        "symmetric_diff": rec.symmetric_diff,
+    }
+    # A row of its own for each file and check, so that checks without a finding report 0.
+    rows = files.select("file_name", F.explode(F.array(*map(F.lit, found))).alias("check"), F.lit(0).alias("found"))
+    for check, report in found.items():
+        rows = rows.unionByName(report.select("file_name", F.lit(check).alias("check"), F.lit(1).alias("found")))
+    return rows.groupBy("file_name", "check").agg(F.sum("found").alias("rows"))
+
+
 def expected_and_reported_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the expected rows ('Origin Data') and the reported table ('Result Data')."""
     return compare.count_report(expected_from_extract(spark, data_dir), tables.reported_top_names(spark, data_dir))

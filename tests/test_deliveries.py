@@ -6,7 +6,9 @@ import os
 import random
 import uuid
 
-from summit.plans.deliveries import check_load, corrected_winners, take_in_files
+import pytest
+
+from summit.plans.deliveries import check_load, corrected_winners, record_history, take_in_files
 from summit.schema import BIRTH_SCHEMA
 from tests.avro_files import birth_schema, write_avro
 from tests.helpers import bag
@@ -54,6 +56,33 @@ def test_files_taken_in_over_several_runs_or_at_once(spark, tmp_out):
     assert {tuple(r) for r in take_in_files(spark, inbox, f"{tmp_out}/other").collect()} == _winners(deliveries)
 
 
+def test_history_of_counts_over_several_runs_or_at_once(spark, tmp_out):
+    rng = random.Random(4)
+    inbox, table = f"{tmp_out}/inbox", f"{tmp_out}/history"
+    os.mkdir(inbox)
+    periods = {}
+    for file_id in (2, 9, 10, 11):
+        records = _records(rng, 30)
+        write_avro(spark, f"{inbox}/{file_id}.avro", birth_schema(), records)
+        own = {}
+        for *key, number in records:
+            own[tuple(key)] = max(own.get(tuple(key)), number, key=_low)
+        for key, number in own.items():
+            past = periods.setdefault(key, [])
+            if not past or past[-1][0] != number:
+                if past:
+                    past[-1][2] = file_id
+                past.append([number, file_id, None])
+        if file_id != 9:  # 9 and 10 are taken in together
+            want = bag((*key, *p) for key, past in periods.items() for p in past)
+            assert bag(record_history(spark, inbox, table).collect()) == want
+    assert bag(record_history(spark, inbox, f"{tmp_out}/other").collect()) == want
+    assert max(map(len, periods.values())) > 2
+    write_avro(spark, f"{inbox}/3.avro", birth_schema(), _records(rng, 1))
+    with pytest.raises(ValueError, match="file 3 arrived after file 11"):
+        record_history(spark, inbox, table)
+
+
 def test_load_check_counts_each_key_once(spark, tmp_out):
     rng = random.Random(5)
     sides = [_records(rng, 25), _records(rng, 25)]
