@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from summit.llm import (
@@ -143,6 +143,30 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("keep", F.col("quality") >= 0.5)
 
 
+def page_text(html: Column) -> Column:
+    """What a reader sees of a page: no scripts, styles, menus, comments and tags."""
+    text = F.regexp_replace(html, r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->", " ")
+    text = F.regexp_replace(text, "<[^>]*>", " ")
+    for entity, sign in {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}.items():
+        text = F.replace(text, F.lit(entity), F.lit(sign))
+    return text
+
+
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's quality from its text and from the other pages of its host and first folder.
+
+    The text classifier is fitted on the labelled documents. A page whose address
+    names no host belongs to the host "".
+    """
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    sample = logistic.labelled_sample(_documents(spark, data_dir).select("doc_id", "text"), labels, SAMPLE_ROWS)
+    host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    folder = F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*/([^/?#]+)/", 1)
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", host.alias("host"), folder.alias("folder"), page_text(F.col("html")).alias("text"))
+    judged = site_quality.judge_documents(pages, site_quality.fit_quality(sample), "host", "folder", id_col="page_id")
+    return judged.withColumnRenamed("doc_id", "page_id").withColumn("keep", F.col("quality") >= 0.5)
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model that a seventh of them is held out from."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2

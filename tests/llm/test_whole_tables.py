@@ -7,8 +7,10 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -84,6 +86,40 @@ def test_groups_equal_those_of_all_links(spark, sf0001, texts):
     assert {tuple(r) for r in found} == {(d, len(own), first(d)) for d, own in sets.items()}
 
 
+def test_pages_are_judged_by_host_and_folder(spark, sf0001):
+    urls = {r.page_id: r.url for r in spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", "url").collect()}
+    rows = queries.page_quality(spark, sf0001).collect()
+    assert sorted(r.page_id for r in rows) == sorted(urls)
+    hosts, folders = defaultdict(list), defaultdict(list)
+    for r in rows:
+        address = urlsplit(urls[r.page_id])
+        assert (r.host, r.path) == (address.hostname, address.path.split("/")[1] if address.path.count("/") > 1 else "")
+        hosts[r.host].append(r.text_quality)
+        folders[r.host, r.path].append(r.text_quality)
+    assert len(hosts) > 10
+    mean = sum(r.text_quality for r in rows) / len(rows)
+
+    def worth(groups: dict, parent) -> float:
+        """How many pages a parent's mean stands for."""
+        inside = sum((p - sum(g) / len(g)) ** 2 for g in groups.values() for p in g) / (len(rows) - len(groups))
+        between = sum(len(g) * (sum(g) / len(g) - parent(key)) ** 2 for key, g in groups.items())
+        spread = (between - (len(groups) - 1) * inside) / (len(rows) - sum(len(g) ** 2 for g in groups.values()) / len(rows))
+        return min(1e12, inside / max(spread, 1e-12))
+
+    k = worth(hosts, lambda _: mean)
+    of_host = {host: (sum(g) + k * mean) / (len(g) + k) for host, g in hosts.items()}
+    k = worth(folders, lambda key: of_host[key[0]])
+    for r in rows:
+        own = folders[r.host, r.path]
+        assert r.site_quality == pytest.approx((sum(own) - r.text_quality + k * of_host[r.host]) / (len(own) - 1 + k), rel=1e-6)
+
+
+def test_text_of_a_page(spark):
+    html = "<p>Tom &amp; <b>Ann</b><script>var t='</p>';</script><!-- <p>ad --><NAV><a>menu</a></nav> &amp;lt; end"
+    found = spark.createDataFrame([(html,), (None,)], "html string").select(queries.page_text(F.col("html")).alias("t")).collect()
+    assert found[0].t.split() == ["Tom", "&", "Ann", "&lt;", "end"] and found[1].t is None
+
+
 def test_pipeline_encodes_whole_documents_that_it_kept(spark, sf0001, texts):
     tokenizer = Tokenizer.from_file(queries.word_tokenizer_file())
     rows = corpus_pipeline.run(spark, sf0001).collect()
