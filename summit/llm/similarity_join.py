@@ -8,8 +8,8 @@ of at least ``percent`` / 100. The join follows the prefix-filtering scheme:
    shingle within their prefixes (the first 1 - percent / 100 of each set), so
    only prefix shingles are joined. The order is learnt in two steps:
 
-   - For all classes, from one in ``SAMPLED`` texts, chosen by their hash. It moves passages that
-     many documents share to the end of the order. Pairs come from the shingles that fewer than
+   - For all classes, from the number of texts that hold each shingle, counted over all texts. It
+     moves passages that many documents share to the end of the order. Pairs come from the shingles that fewer than
      ``CROWDED`` prefixes hold, so their number grows with the number of documents.
    - Classes that hold a more crowded prefix shingle are ordered again, by exact counts over these
      classes. So pairs that met in crowded shingles only are found as well.
@@ -26,7 +26,7 @@ of at least ``percent`` / 100. The join follows the prefix-filtering scheme:
    number of shingles falls into each of 256 cells.
 
 The order for all classes is a table of at most ``COMMON_SHINGLES`` entries, the most
-frequent of the sample. What it misses costs time, not links, and no step depends on how the
+frequent ones. What it misses costs time, not links, and no step depends on how the
 rows are partitioned. Sets are compared by 64-bit hashes.
 
 Defined cases: a text with fewer words than a shingle is one shingle; null and
@@ -47,7 +47,7 @@ from summit.llm.components import connected_components
 from summit.session import checkpoint_dir
 
 COMMON_SHINGLES = 1 << 20
-SAMPLED = 8
+PARTS = 1 << 10
 CROWDED = 32
 RANGES = 128
 ID_BITS = 1 << 26
@@ -100,27 +100,47 @@ def _describe(batches, words: int):
             )
 
 
+def _order_keys(hashes: np.ndarray) -> np.ndarray:
+    """What shingles are counted by: the part they belong to, and 32 more bits of their hash."""
+    return hashes // np.uint64((1 << 32) // PARTS)
+
+
 def _counted_shingles(batches, words: int):
-    """Shingles and the number of texts that hold them, by runs of texts."""
+    """Shingles and the number of texts that hold them, packed by part, for each batch of texts."""
     for batch in batches:
-        for _, flat, _ in _distinct_shingles(batch.column(0), words):
-            shingle, seen = np.unique(flat, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(seen, pa.int64())], ["shingle", "seen"])
+        sets = [flat for _, flat, _ in _distinct_shingles(batch.column(0), words)]
+        if not sets:
+            continue
+        keys, seen = np.unique(_order_keys(np.concatenate(sets)), return_counts=True)
+        ends = np.searchsorted(keys, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(32))
+        offsets = pa.py_buffer((4 * ends).astype(np.int32))
+        packed = [pa.Array.from_buffers(pa.binary(), PARTS, [None, offsets, pa.py_buffer(v.astype(np.uint32))]) for v in (keys, seen)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS), pa.int32()), *packed], ["part", "keys", "seen"]).filter(pa.array(np.diff(ends) > 0))
+
+
+def _most_frequent(part: pa.Table, limit: int) -> pa.Table:
+    """The ``limit`` shingles of a part that most texts hold, of those that several do."""
+    keys, seen = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32) for c in ("keys", "seen"))
+    keys, place = np.unique(keys, return_inverse=True)
+    seen = np.bincount(place, seen).astype(np.int64)
+    first = np.argsort(-seen, kind="stable")[:limit]
+    first = first[seen[first] > 1]
+    return pa.table({"key": keys[first].astype(np.int64) + (part.column("part")[0].as_py() << 32), "seen": seen[first]})
 
 
 def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted shingles that several sampled texts hold, and how many do."""
-    sampled = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text")
-    counts = sampled.mapInArrow(lambda b: _counted_shingles(b, words), "shingle long, seen long")
-    counts = counts.groupBy("shingle").agg(F.sum("seen").alias("seen")).where("seen > 1").checkpoint()
-    # The least count above which the table is small enough.
-    sizes = counts.groupBy(F.least("seen", F.lit(1 << 20)).alias("seen")).count().orderBy(F.desc("seen")).toArrow()
-    fits = np.cumsum(sizes.column("count").to_numpy()) <= COMMON_SHINGLES
-    least = int(sizes.column("seen").to_numpy()[fits].min(initial=1 << 20))
-    table = counts.where(F.col("seen") >= least).toArrow()
-    shingle = table.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(shingle)
-    return shingle[order], table.column("seen").to_numpy()[order]
+    """Sorted keys of the shingles that most texts hold, and how many do.
+
+    All shingles of all texts are counted. Hashes spread evenly over the parts, so each
+    part gives its share of the table.
+    """
+    counted = texts.select("text").mapInArrow(lambda b: _counted_shingles(b, words), "part int, keys binary, seen binary")
+    limit = -(-COMMON_SHINGLES // PARTS)
+    table = counted.groupBy("part").applyInArrow(lambda part: _most_frequent(part, limit), "key long, seen long").toArrow()
+    keys, seen = table.column("key").to_numpy().astype(np.uint64), table.column("seen").to_numpy()
+    kept = np.lexsort((keys, -seen))[:COMMON_SHINGLES]
+    kept = kept[np.argsort(keys[kept])]
+    return keys[kept], seen[kept]
 
 
 def _whole_sets(batches, words: int):
@@ -143,8 +163,9 @@ def _prefixes(batches, words: int, percent: int, common: Broadcast):
             _, own = np.unique(cls, return_index=True)
             own = own[(n[own] > 0) & ~np.isin(cls[own], written)]
             written = np.concatenate([written, cls[own]])
-            place = np.minimum(np.searchsorted(known, flat), max(len(known) - 1, 0))
-            seen = np.where(known[place] == flat, times[place], 0) if len(known) else np.zeros(len(flat), np.int64)
+            keys = _order_keys(flat)
+            place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+            seen = np.where(known[place] == keys, times[place], 0) if len(known) else np.zeros(len(flat), np.int64)
             out = []
             for k in own.tolist():
                 size = int(n[k])
@@ -226,8 +247,7 @@ def _shared_prefixes(texts: DataFrame, classes: DataFrame, words: int, percent:
     """(shingle, cls, n, place, share) for each prefix shingle that several classes hold."""
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, words))
     prefixes = texts.select("text").mapInArrow(lambda b: _prefixes(b, words, percent, common), "shingle long, cls long, n int, place int")
-    held = prefixes.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
-    shared = prefixes.join(held, "shingle").checkpoint()
+    shared = prefixes.withColumn("held", F.count("*").over(Window.partitionBy("shingle"))).where("held > 1").checkpoint()
     crowded = shared.where(F.col("held") >= CROWDED).select("cls").distinct()
     crowded = classes.join(crowded, "cls", "left_semi").select(F.col("rep").alias("doc_id"))
     again = _ordered_again(_rows_of(texts, crowded).checkpoint(), words, percent)

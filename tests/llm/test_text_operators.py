@@ -136,6 +136,15 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, crowded, common):
     assert similarity_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_common_shingles_are_counted_over_all_texts(spark):
+    rng, passages = random.Random(8), [words(random.Random(k), 12) for k in range(6)]
+    texts = [f"{words(rng, 5)} {passages[k % 6]} {passages[k % 4]}" for k in range(60)]
+    held = Counter(s for t in texts for s in {tuple(word_list(t)[k : k + 5]) for k in range(len(word_list(t)) - 4)})
+    keys, seen = similarity_join._common_shingles(documents(spark, texts).repartition(5), 5)
+    assert sorted(seen.tolist()) == sorted(n for n in held.values() if n > 1)
+    assert (np.diff(keys.astype(np.int64)) > 0).all()
+
+
 @pytest.mark.parametrize("task_links", [1 << 20, 0])
 def test_components_of_a_long_path(spark, monkeypatch, task_links):
     monkeypatch.setattr("summit.llm.components.TASK_LINKS", task_links)
