@@ -11,12 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from summit.operators.broadcast import bounded_side
 
 _LEFT = 1
 _RIGHT = 2
 
+# Bits in which the rows of one side are marked by their hash. They are broadcast
+# as at most 2^20 numbers of 64 bits, however many rows there are.
+_MARK_BITS = 1 << 26
+
+# Types whose equal values have equal hashes.
+_HASHED_TYPES = (T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType(), T.DateType(), T.TimestampType())
+
 
 def align(left: DataFrame, right: DataFrame) -> DataFrame:
     """``right`` with ``left``'s column names, matched by position."""
@@ -45,6 +53,22 @@ def _left_rows_found_in(left_distinct: DataFrame, right: DataFrame) -> DataFrame
     return found.toDF(*left_distinct.columns)
 
 
+def _rows_like(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of ``right`` that occur in ``left``, and the few others whose hash is marked too.
+
+    The other rows are dropped as they are read, before any shuffle. Columns of
+    different or other types are left out of the hash, so no match is lost.
+    """
+    columns = [a.name for a, b in zip(left.schema, right.schema, strict=True) if a.dataType == b.dataType and a.dataType in _HASHED_TYPES]
+    if not columns:
+        return right
+    bit = F.pmod(F.xxhash64(*columns), F.lit(_MARK_BITS))
+    marks = left.select(bit.alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word"))
+    marks = marks.agg(F.expr("bit_or(shiftleft(1L, cast(_bit % 64 as int)))").alias("_marks"))
+    marked = right.select("*", bit.alias("_bit")).join(F.broadcast(marks), F.shiftright("_bit", 6) == F.col("_word"))
+    return marked.where("shiftrightunsigned(_marks, cast(_bit % 64 as int)) & 1 = 1").select(*right.columns)
+
+
 def intersect_distinct(left: DataFrame, right: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
     """Distinct rows present on both sides.
 
@@ -52,12 +76,12 @@ def intersect_distinct(left: DataFrame, right: DataFrame, broadcast_rows: int |
     :func:`~summit.operators.broadcast.bounded_side`), the right side is
     semi-joined against them broadcast, so a large right table is read once
     and never shuffled. Otherwise Spark's own intersection (a shuffle join)
-    is used.
+    is used, on the right side's rows whose hash occurs on the left.
     """
     right = align(left, right)
     distinct_left, small = bounded_side(left.distinct(), broadcast_rows, probe_first=True)
     if not small:
-        return left.intersect(right)
+        return left.intersect(_rows_like(left, right))
     return _left_rows_found_in(distinct_left, right)
 
 

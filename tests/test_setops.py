@@ -19,6 +19,15 @@ def test_intersect_and_except_match_spark_with_and_without_broadcast(spark):
         assert bag(setops.except_distinct(left, right, limit).collect()) == bag(left.subtract(right).collect())
 
 
+def test_only_rows_like_the_left_ones_are_shuffled(spark):
+    left, right = births(spark, LEFT), births(spark, RIGHT + [("A", "F", 1, f"other{k}", k) for k in range(500)])
+    kept = setops._rows_like(left, right)
+    assert kept.columns == right.columns and kept.count() < 10
+    assert bag(kept.intersect(left).collect()) == bag(left.intersect(right).collect())
+    mixed = right.withColumn("number", F.col("number").cast("int"))
+    assert bag(setops.intersect_distinct(left, mixed, -1).collect()) == bag(left.intersect(right).collect())
+
+
 def test_union_keeps_left_names_and_repeats(spark):
     right = births(spark, RIGHT).toDF("a", "b", "c", "d", "e")
     out = setops.union_all(births(spark, LEFT), right)
