@@ -91,11 +91,12 @@ def except_distinct(left: DataFrame, right: DataFrame, broadcast_rows: int | Non
     Like :func:`intersect_distinct`, a small left side is broadcast so a
     large right table is only streamed; the rows found are then removed
     from the left side's distinct rows.
+    Of a right table that must be shuffled, only rows whose hash occurs on the left are.
     """
     right = align(left, right)
     distinct_left, small = bounded_side(left.distinct(), broadcast_rows, probe_first=True)
     if not small:
-        return left.subtract(right)
+        return left.subtract(_rows_like(left, right))
     found = _left_rows_found_in(distinct_left, right)
     return distinct_left.join(found, _same_row(distinct_left, found), "left_anti")
 

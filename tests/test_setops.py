@@ -28,6 +28,12 @@ def test_only_rows_like_the_left_ones_are_shuffled(spark):
     assert bag(setops.intersect_distinct(left, mixed, -1).collect()) == bag(left.intersect(right).collect())
 
 
+def test_large_sides_are_filtered_before_their_shuffle(spark):
+    for operation in (setops.intersect_distinct, setops.except_distinct):
+        found = operation(births(spark, LEFT), births(spark, RIGHT), -1)
+        assert "_marks" in found._jdf.queryExecution().toString()
+
+
 def test_union_keeps_left_names_and_repeats(spark):
     right = births(spark, RIGHT).toDF("a", "b", "c", "d", "e")
     out = setops.union_all(births(spark, LEFT), right)
