@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from summit.operators.broadcast import broadcast_if_small
+from summit.operators.groups import gather
 from summit.operators.setops import intersect_distinct
 from summit.plans import tables
 from summit.schema import BIRTH_COLUMNS, NUMBER, YEAR
@@ -23,9 +24,10 @@ def name_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated rows and late corrections are not added up. Rows without gender,
     year, name or a number above 0 are left out. Births are summed by year
     before they are put in order, so a name has at most one row for each year there.
+    All steps run where the records of a name were brought together, after one shuffle.
     """
     name = ["gender", "name"]
-    records = tables.name_counts(spark, data_dir).dropna(subset=[*name, YEAR]).where(F.col(NUMBER) >= 1)
+    records = gather(tables.name_counts(spark, data_dir), name).dropna(subset=[*name, YEAR]).where(F.col(NUMBER) >= 1)
     counts = records.groupBy(*KEY).agg(F.max(NUMBER).alias(NUMBER))
     years = counts.groupBy(*name, YEAR).agg(F.sum(NUMBER).alias("born"))
     own = Window.partitionBy(*name)

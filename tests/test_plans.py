@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from summit.operators import setops
-from summit.plans import relational, tables, winners
+from summit.plans import lookups, relational, tables, winners
 
 
 def physical(df) -> str:
@@ -45,3 +47,13 @@ def test_rendering_stays_in_generated_code(spark, sf001):
     for query in (exports.extract_as_lines, exports.extract_as_labelled_text, exports.extract_as_json):
         plan = physical(query(spark, sf001))
         assert "Python" not in plan and "*(" in plan
+
+
+def shuffle_keys(df) -> list[str]:
+    """The columns that each shuffle in the plan of ``df`` deals rows by."""
+    plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString())
+    return re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+
+
+def test_birth_years_need_one_shuffle(spark, sf001):
+    assert shuffle_keys(lookups.name_birth_years(spark, sf001)) == ["gender, name"]
