@@ -17,6 +17,7 @@ from summit.functions.numeric import low32_signed
 from summit.functions.render import delimited_line, json_object, labelled_text
 from summit.operators.groups import (
     cross_group_max_matches,
+    gather,
     group_max,
     matches_any_group_max,
     tied_groups,
@@ -128,9 +129,11 @@ def national_top_names(spark: SparkSession, data_dir: str, ranks: int = 10) -> D
     number are left out.
     """
     group = [YEAR, "gender"]
-    records = tables.name_counts(spark, data_dir).dropna(subset=[*group, "name", NUMBER])
+    records = gather(tables.name_counts(spark, data_dir), ["gender", "name"]).dropna(subset=[*group, "name", NUMBER])
     counts = records.groupBy("state", *group, "name").agg(F.max(NUMBER).alias(NUMBER))
     totals = counts.groupBy(*group, "name").agg(F.sum(NUMBER).alias("total"))
+    # Both the sums and the ranks read the totals from this shuffle, so they are computed once.
+    totals = totals.repartition(*group, "name")
     everyone = totals.groupBy(*group).agg(F.sum("total").alias("babies"))
     # The rank limit reaches below the window's shuffle: each task sends its own top ranks only.
     ranked = totals.withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(F.desc("total")))).where(F.col("rank") <= ranks)

@@ -57,3 +57,8 @@ def shuffle_keys(df) -> list[str]:
 
 def test_birth_years_need_one_shuffle(spark, sf001):
     assert shuffle_keys(lookups.name_birth_years(spark, sf001)) == ["gender, name"]
+
+
+def test_national_ranks_shuffle_no_records_by_state(spark, sf001):
+    keys = shuffle_keys(winners.national_top_names(spark, sf001))
+    assert keys and not [k for k in keys if "state" in k]
