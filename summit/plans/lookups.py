@@ -12,7 +12,7 @@ from summit.operators.groups import gather
 from summit.operators.setops import intersect_distinct
 from summit.plans import tables
 from summit.schema import BIRTH_COLUMNS, NUMBER, YEAR
-from summit.session import materialize_reliably
+from summit.session import new_work_dir
 
 KEY = [c for c in BIRTH_COLUMNS if c != NUMBER]
 
@@ -54,27 +54,34 @@ def state_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     A (state, gender, year, name) key counts once, with its largest number. Rows with
     a null or a number below 1 are left out.
 
-    Names are matched after their births are summed by decade, so a name meets itself
-    at most once for each two states, however many records it has.
+    The records of a name are brought together once. The states that gave it in a
+    decade are then stored in one row, which yields each two of them without a join.
     """
-    records = tables.name_counts(spark, data_dir).dropna().where(F.col(NUMBER) >= 1)
+    name = ["gender", "name"]
+    records = gather(tables.name_counts(spark, data_dir), name).dropna().where(F.col(NUMBER) >= 1)
     counts = records.groupBy(*KEY).agg(F.max(NUMBER).alias(NUMBER))
     decade = (F.col(YEAR) - F.pmod(F.col(YEAR), F.lit(10))).alias("decade")
-    given = counts.groupBy(decade, "state", "gender", "name").agg(F.sum(NUMBER).alias("born"))
-    given = materialize_reliably(given)
-    births = given.groupBy("decade", "state").agg(F.sum("born").alias("births"))
-    shares = given.join(broadcast_if_small(births), ["decade", "state"])
-    shares = shares.select("decade", "gender", "name", "state", (F.col("born") / F.col("births")).alias("share"))
+    given = counts.groupBy(*name, decade, "state").agg(F.sum(NUMBER).alias("born"))
+    folder = new_work_dir(spark, "names-by-decade")
+    given.groupBy(*name, "decade").agg(F.sort_array(F.collect_list(F.struct("state", "born"))).alias("states")).write.parquet(folder)
+    given = spark.read.parquet(folder).select("decade", "states")
+
+    births = given.select("decade", F.inline("states")).groupBy("decade", "state").agg(F.sum("born").alias("births"))
+    births = broadcast_if_small(births)
 
     def side(df: DataFrame, letter: str) -> DataFrame:
-        return df.withColumnsRenamed({"state": f"state_{letter}", "share": f"share_{letter}"})
+        return df.withColumnsRenamed({c: f"{c}_{letter}" for c in ("state", "born", "births") if c in df.columns})
 
-    in_order = F.col("state_a") < F.col("state_b")
+    # Each state with those after it in order.
+    first = given.select("decade", "states", F.posexplode("states").alias("place", "a"))
+    later = F.slice("states", F.col("place") + 2, F.size("states"))
+    both = first.select("decade", F.col("a.state").alias("state_a"), F.col("a.born").alias("born_a"), F.inline(later).alias("state_b", "born_b"))
+    both = both.join(side(births, "a"), ["decade", "state_a"]).join(side(births, "b"), ["decade", "state_b"])
     pair = ["decade", "state_a", "state_b"]
-    both = side(shares, "a").join(side(shares, "b"), ["decade", "gender", "name"]).where(in_order)
-    alike = both.groupBy(*pair).agg(F.count("*").alias("shared_names"), F.sum(F.least("share_a", "share_b")).alias("overlap"))
+    smaller = F.least(F.col("born_a") / F.col("births_a"), F.col("born_b") / F.col("births_b"))
+    alike = both.groupBy(*pair).agg(F.count("*").alias("shared_names"), F.sum(smaller).alias("overlap"))
     states = births.select("decade", "state")
-    pairs = side(states, "a").join(side(states, "b"), "decade").where(in_order)
+    pairs = side(states, "a").join(side(states, "b"), "decade").where(F.col("state_a") < F.col("state_b"))
     return pairs.join(alike, pair, "left").fillna(0, ["shared_names", "overlap"])
 
 

@@ -62,3 +62,8 @@ def test_birth_years_need_one_shuffle(spark, sf001):
 def test_national_ranks_shuffle_no_records_by_state(spark, sf001):
     keys = shuffle_keys(winners.national_top_names(spark, sf001))
     assert keys and not [k for k in keys if "state" in k]
+
+
+def test_states_are_compared_without_a_shuffle_of_names(spark, sf001):
+    keys = shuffle_keys(lookups.state_likeness(spark, sf001))
+    assert keys and not [k for k in keys if "name" in k]
