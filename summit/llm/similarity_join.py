@@ -4,18 +4,14 @@ Two texts are linked if their sets of distinct shingles have a Jaccard similarit
 of at least ``percent`` / 100. The join follows the prefix-filtering scheme:
 
 1. Texts with equal sets form a class; only classes are compared from here on.
-2. Shingles have one global order, rare ones first. Similar sets must share a
-   shingle within their prefixes (the first 1 - percent / 100 of each set), so
-   only prefix shingles are joined. The order is learnt in two steps:
-
-   - For all classes, from the number of texts that hold each shingle, counted over all texts. It
-     moves passages that many documents share to the end of the order. Pairs come from the shingles that fewer than
-     ``CROWDED`` prefixes hold, so their number grows with the number of documents.
-   - Classes that hold a more crowded prefix shingle are ordered again, by exact counts over these
-     classes. So pairs that met in crowded shingles only are found as well.
+2. Shingles have one global order, those that few texts hold first, counted over all texts.
+   Similar sets must share a shingle within their prefixes (the first 1 - percent / 100 of
+   each set), so only prefix shingles are joined. Passages that many documents share are at
+   the end of the order.
 3. Each prefix shingle has a leader, the class with the fewest shingles of its own: in a
    group of near copies, most likely what the others were copied from. In a first round each
-   class is compared with at most ``LEADERS`` of its shingles' leaders. This joins large
+   class is compared with at most ``LEADERS`` of its shingles' leaders, first those of shingles
+   that at least ``CROWDED`` prefixes hold. This joins large
    groups at the cost of a few comparisons per member. In a second round, all pairs with a
    common prefix shingle are compared whose members are not connected yet. So no link between
    groups is lost, and a group never yields all its pairs.
@@ -25,7 +21,7 @@ of at least ``percent`` / 100. The join follows the prefix-filtering scheme:
    by how they spread over 128 ranges of hashes, and by whether an even or odd
    number of shingles falls into each of 256 cells.
 
-The order for all classes is a table of at most ``COMMON_SHINGLES`` entries, the most
+The order is a table of at most ``COMMON_SHINGLES`` entries, the most
 frequent ones. What it misses costs time, not links, and no step depends on how the
 rows are partitioned. Sets are compared by 64-bit hashes.
 
@@ -143,18 +139,8 @@ def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
     return keys[kept], seen[kept]
 
 
-def _whole_sets(batches, words: int):
-    """All shingles of each text, with its class and size."""
-    for batch in batches:
-        for _, flat, offsets in _distinct_shingles(batch.column(0), words):
-            n, cls = np.diff(offsets), _classes(flat, offsets)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(flat.view(np.int64)), pa.array(np.repeat(cls, n).view(np.int64)), pa.array(np.repeat(n, n), pa.int32())], ["shingle", "cls", "n"]
-            )
-
-
 def _prefixes(batches, words: int, percent: int, common: Broadcast):
-    """The prefix shingles of each class, with the set's size and the place in the global order."""
+    """The prefix shingles of each class, with the set's size, their place in the global order and the share of shingles that other texts hold too."""
     known, times = common.value
     written = np.zeros(0, np.uint64)
     for batch in batches:
@@ -166,6 +152,8 @@ def _prefixes(batches, words: int, percent: int, common: Broadcast):
             keys = _order_keys(flat)
             place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
             seen = np.where(known[place] == keys, times[place], 0) if len(known) else np.zeros(len(flat), np.int64)
+            held = np.concatenate(([0], np.cumsum(seen > 0)))
+            share = (held[offsets[1:]] - held[offsets[:-1]]) / np.maximum(n, 1)
             out = []
             for k in own.tolist():
                 size = int(n[k])
@@ -177,8 +165,14 @@ def _prefixes(batches, words: int, percent: int, common: Broadcast):
                 lengths = np.array([len(p) for p in out])
                 place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(cls[own], lengths).view(np.int64)), pa.array(np.repeat(n[own], lengths), pa.int32()), pa.array(place, pa.int32())],
-                    ["shingle", "cls", "n", "place"],
+                    [
+                        pa.array(np.concatenate(out).view(np.int64)),
+                        pa.array(np.repeat(cls[own], lengths).view(np.int64)),
+                        pa.array(np.repeat(n[own], lengths), pa.int32()),
+                        pa.array(place, pa.int32()),
+                        pa.array(np.repeat(share[own], lengths)),
+                    ],
+                    ["shingle", "cls", "n", "place", "share"],
                 )
 
 
@@ -230,29 +224,12 @@ def _rows_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.where("doc_id is not null").select("doc_id", "text", bit.alias("bit")).mapInArrow(keep, "doc_id long, text string")
 
 
-def _ordered_again(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The shared prefix shingles of ``texts``, ordered by how many of their classes hold each."""
-    sets = texts.select("text").mapInArrow(lambda b: _whole_sets(b, words), "shingle long, cls long, n int")
-    held = sets.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
-    own = Window.partitionBy("cls")
-    rows = sets.join(held, "shingle").withColumn("common", F.count("*").over(own))
-    # What no other class holds comes first, and can be left out.
-    rows = rows.withColumn("place", F.expr("n - common - 1") + F.row_number().over(own.orderBy("held", "shingle")))
-    rows = rows.where(f"place <= n - ceil({percent} * n / 100)")
-    # These shingles don't meet those of the first order.
-    return rows.select(F.bitwise_not("shingle").alias("shingle"), "cls", "n", F.col("place").cast("int").alias("place"), (F.col("common") / F.col("n")).alias("share"))
-
-
-def _shared_prefixes(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """(shingle, cls, n, place, share) for each prefix shingle that several classes hold."""
+def _shared_prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(shingle, cls, n, place, crowded, share) for each prefix shingle that several classes hold."""
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, words))
-    prefixes = texts.select("text").mapInArrow(lambda b: _prefixes(b, words, percent, common), "shingle long, cls long, n int, place int")
-    shared = prefixes.withColumn("held", F.count("*").over(Window.partitionBy("shingle"))).where("held > 1").checkpoint()
-    crowded = shared.where(F.col("held") >= CROWDED).select("cls").distinct()
-    crowded = classes.join(crowded, "cls", "left_semi").select(F.col("rep").alias("doc_id"))
-    again = _ordered_again(_rows_of(texts, crowded).checkpoint(), words, percent)
-    few = shared.where(F.col("held") < CROWDED).select("shingle", "cls", "n", "place", F.lit(1.0).alias("share"))
-    return few.union(again).checkpoint()
+    prefixes = texts.select("text").mapInArrow(lambda b: _prefixes(b, words, percent, common), "shingle long, cls long, n int, place int, share double")
+    shared = prefixes.withColumn("held", F.count("*").over(Window.partitionBy("shingle"))).where("held > 1")
+    return shared.select("shingle", "cls", "n", "place", (F.col("held") >= CROWDED).alias("crowded"), "share").checkpoint()
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,8 +241,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = texts.mapInArrow(lambda b: _describe(b, words), _SETS).checkpoint()
     classes = sets.where("n > 0").groupBy("cls").agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("n", "spread", *_PARITIES)]).checkpoint()
-    shared = _shared_prefixes(texts, classes, words, percent)
-    leaders = shared.groupBy("shingle").agg(F.max(F.struct("share", "cls")).alias("leader"))
+    shared = _shared_prefixes(texts, words, percent)
+    leaders = shared.groupBy("shingle").agg(F.max(F.struct("crowded", "share", "cls")).alias("leader"))
     shared = shared.join(leaders, "shingle").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:

@@ -136,6 +136,18 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, crowded, common):
     assert similarity_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies_shares_prefixes_only(spark):
+    rng, base = random.Random(9), words(random.Random(10), 200).split()
+    texts = [" ".join(base), *[" ".join([*base[:k], f"new{k}", *base[k + 1 :]]) for k in rng.sample(range(200), 50)]]
+    shared = similarity_join._shared_prefixes(documents(spark, texts), 5, 80).collect()
+    assert any(r.crowded for r in shared)
+    # Each text brings the start of its set in one order, however many others share it.
+    assert all(r.place <= r.n - -(-80 * r.n // 100) for r in shared)
+    assert len({(r.shingle, r.cls) for r in shared}) == len(shared) <= sum({r.cls: r.n - -(-80 * r.n // 100) + 1 for r in shared}.values())
+    # What the others were copied from has the fewest shingles of its own, so it leads.
+    assert sum(share == 1 for share in {r.cls: r.share for r in shared}.values()) == 1
+
+
 def test_common_shingles_are_counted_over_all_texts(spark):
     rng, passages = random.Random(8), [words(random.Random(k), 12) for k in range(6)]
     texts = [f"{words(rng, 5)} {passages[k % 6]} {passages[k % 4]}" for k in range(60)]
