@@ -6,12 +6,11 @@ letters are one. Records that cannot be used are set aside with the reasons.
 
 from __future__ import annotations
 
-from unicodedata import normalize
+from functools import reduce
+from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from summit.plans import tables
 from summit.schema import BIRTH_COLUMNS, NUMBER, YEAR
@@ -23,22 +22,25 @@ WHITE_SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *r
 FIRST_YEAR, LAST_YEAR = 1910, 2020
 
 
-@F.arrow_udf(StringType())
-def _composed(text: pa.Array) -> pa.Array:
-    """Unicode normal form C, which Spark has no function for. Each distinct text is composed once."""
-    coded = text.dictionary_encode()
-    composed = [t and normalize("NFC", t) for t in coded.dictionary.to_pylist()]
-    return pa.array(composed, pa.string()).take(coded.indices)
+def _composed(text: Column) -> Column:
+    """Unicode normal form C, by the ICU library that Spark brings along. Only characters from U+0300 on can change."""
+    form_c = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(text.rlike(r"[^\x00-\x{2FF}]"), form_c).otherwise(text)
 
 
 def _clean_text(name: str) -> Column:
-    return _composed(F.upper(F.btrim(F.col(name), F.lit(WHITE_SPACE))))
+    return F.upper(F.btrim(F.col(name), F.lit(WHITE_SPACE)))
 
 
 def judge_records(records: DataFrame) -> DataFrame:
-    """``records`` with their cleaned texts (``clean_state`` and so on) and ``broken``, the columns that make each unusable."""
+    """``records`` with their cleaned texts (``clean_state`` and so on), ``usable``, and ``broken``, the columns that make each unusable.
+
+    Names are not in Unicode normal form yet, since no rule depends on it.
+    """
     texts = ("state", "gender", "name")
     cleaned = records.select(*BIRTH_COLUMNS, *[_clean_text(c).alias(f"clean_{c}") for c in texts])
+    # The Kelvin sign is the only other character whose normal form is a letter from A to Z.
+    cleaned = cleaned.withColumn("clean_state", F.translate("clean_state", "\u212a", "K"))
     rules = {
         "state": F.col("clean_state").rlike(r"^[A-Z]{2}\z"),
         "gender": F.col("clean_gender").isin("F", "M"),
@@ -46,8 +48,10 @@ def judge_records(records: DataFrame) -> DataFrame:
         "name": F.col("clean_name") != "",
         NUMBER: F.col(NUMBER) >= 1,
     }
-    broken = [F.when(~F.coalesce(kept, F.lit(False)), F.lit(column)) for column, kept in rules.items()]
-    return cleaned.withColumn("broken", F.array_compact(F.array(*broken)))
+    kept = {column: F.coalesce(rule, F.lit(False)) for column, rule in rules.items()}
+    broken = F.array_compact(F.array(*[F.when(~k, F.lit(column)) for column, k in kept.items()]))
+    # A filter on ``usable`` is compiled by Spark; one on the array would be interpreted for each record.
+    return cleaned.select("*", reduce(and_, kept.values()).alias("usable"), broken.alias("broken"))
 
 
 def clean_counts(records: DataFrame, clean_folder: str, unusable_folder: str) -> DataFrame:
@@ -58,11 +62,11 @@ def clean_counts(records: DataFrame, clean_folder: str, unusable_folder: str) ->
     are kept unchanged, with ``broken`` naming the columns whose rule they break.
     """
     judged = judge_records(records)
-    key = [F.col("clean_state").alias("state"), F.col("clean_gender").alias("gender"), YEAR, F.col("clean_name").alias("name")]
-    usable = judged.where(F.size("broken") == 0)
-    counts = usable.groupBy(*key).agg(F.max(NUMBER).alias(NUMBER), F.count("*").alias("records"))
+    key = [F.col("clean_state").alias("state"), F.col("clean_gender").alias("gender"), YEAR, _composed(F.col("clean_name")).alias("name")]
+    usable = judged.where("usable")
+    counts = usable.select(*key, NUMBER).groupBy("state", "gender", YEAR, "name").agg(F.max(NUMBER).alias(NUMBER), F.count("*").alias("records"))
     counts.write.parquet(clean_folder)
-    judged.where(F.size("broken") > 0).select(*BIRTH_COLUMNS, "broken").write.parquet(unusable_folder)
+    judged.where("not usable").select(*BIRTH_COLUMNS, "broken").write.parquet(unusable_folder)
     return records.sparkSession.read.parquet(clean_folder)
 
 

@@ -74,6 +74,14 @@ def test_spellings_of_one_name_are_cleaned_alike(spark, tmp_out):
     assert [r.broken for r in spark.read.parquet(f"{tmp_out}/unusable").collect()] == [["name"]]
 
 
+def test_records_are_judged_without_python(spark):
+    # Made up: a state spelt with the Kelvin sign, whose normal form is the letter K, and a record that breaks all rules.
+    rows = [("\u212ay", "m", 2000, "Ann", 5), (None, "x", 1900, "\t", 0)]
+    judged = cleaning.judge_records(spark.createDataFrame(rows, "state string, gender string, year long, name string, number long"))
+    assert [(r.clean_state, r.usable, r.broken) for r in judged.collect()] == [("KY", True, []), (None, False, ["state", "gender", "year", "name", "number"])]
+    assert "EvalPython" not in judged._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_likeness_of_every_two_states(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
