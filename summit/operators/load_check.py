@@ -33,8 +33,11 @@ def compare_keys(delivered: DataFrame, loaded: DataFrame, keys: Sequence[str], m
     return sides.select(*keys, "delivered", "loaded", kind.alias("kind"))
 
 
-def count_kinds(compared: DataFrame, by: str) -> DataFrame:
-    """Keys of each kind per value of ``by``, and by how much changed values grew in sum."""
-    kinds = [F.count_if(F.col("kind") == k).alias(f"{k}_keys") for k in ("missing", "surplus", "same", "changed")]
+def count_kinds(compared: DataFrame, by: str, keys: str) -> DataFrame:
+    """Keys of each kind per value of ``by``, and by how much changed values grew in sum.
+
+    Column ``keys`` tells how many keys a row stands for; a changed key has a row of its own.
+    """
+    kinds = [F.sum(F.when(F.col("kind") == k, F.col(keys)).otherwise(0)).alias(f"{k}_keys") for k in ("missing", "surplus", "same", "changed")]
     change = F.sum(F.when(F.col("kind") == "changed", F.col("loaded") - F.col("delivered")))
     return compared.groupBy(by).agg(*kinds, F.coalesce(change, F.lit(0)).cast("long").alias("net_change"))

@@ -99,8 +99,13 @@ def check_load(delivered: DataFrame, loaded: DataFrame, report: str, view: str |
     With ``view``, that table can be read by this name for as long as the session lasts.
     """
     checkpoint_dir(loaded.sparkSession)
-    compared = compare_keys(delivered, loaded, KEY, NUMBER).checkpoint()
-    compared.where("kind in ('missing', 'changed')").write.parquet(report)
+    compared = compare_keys(delivered, loaded, KEY, NUMBER)
+    # Keys that are not listed are counted at once, so that only the differences are stored.
+    columns = [*KEY, "delivered", "loaded"]
+    listed = F.col("kind").isin("missing", "changed")
+    details = [F.when(listed, F.col(c)).alias(c) for c in columns if c != "state"]
+    found = compared.groupBy("state", *details, "kind").agg(F.count("*").alias("keys")).checkpoint()
+    found.where(listed).select(*columns, "kind").write.parquet(report)
     if view is not None:
         loaded.sparkSession.read.parquet(report).createOrReplaceTempView(view)
-    return count_kinds(compared, "state")
+    return count_kinds(found, "state", "keys")

@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 
+from summit.operators.load_check import count_kinds
 from summit.plans.deliveries import check_load, corrected_winners, record_history, take_in_files
 from summit.schema import BIRTH_SCHEMA
 from tests.avro_files import birth_schema, write_avro
@@ -83,6 +84,12 @@ def test_history_of_counts_over_several_runs_or_at_once(spark, tmp_out):
         record_history(spark, inbox, table)
 
 
+def test_kinds_of_keys_that_are_counted_already(spark):
+    rows = [("TX", "same", 7, None, None), ("TX", "surplus", 2, None, None), ("TX", "changed", 1, 5, 3), ("TX", "changed", 1, None, 3), (None, "missing", 1, 4, None)]
+    found = spark.createDataFrame(rows, "state string, kind string, keys long, delivered long, loaded long")
+    assert bag(count_kinds(found, "state", "keys").collect()) == bag([("TX", 0, 2, 7, 2, -2), (None, 1, 0, 0, 0, 0)])
+
+
 def test_load_check_counts_each_key_once(spark, tmp_out):
     rng = random.Random(5)
     sides = [_records(rng, 25), _records(rng, 25)]
