@@ -5,7 +5,7 @@ Files are Avro containers named by the number of their delivery (``17.avro``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from summit.operators.groups import top_per_group
@@ -18,6 +18,11 @@ from summit.sources.avro import read_avro
 KEY = [c for c in BIRTH_COLUMNS if c != NUMBER]
 
 
+def _delivery_number(path: str) -> Column:
+    """The number in the name of each record's file, searched for in the name only, since paths are long."""
+    return F.regexp_extract(F.substring_index(path, "/", -1), r"([0-9]+)\.avro$", 1).cast("long")
+
+
 def corrected_winners(spark: SparkSession, table: str) -> DataFrame:
     """The current top record of each year, as :func:`take_in_files` left it."""
     latest = files.newest_version(spark, table, "/winners")
@@ -42,8 +47,7 @@ def take_in_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     new = sorted(paths.keys() - seen)
     if new:
         records = read_avro(spark, [paths[i] for i in new], path_col="path")
-        file_id = F.regexp_extract("path", r"([0-9]+)\.avro$", 1).cast("long").alias("file_id")
-        records = records.select(*BIRTH_COLUMNS, file_id)
+        records = records.select(*BIRTH_COLUMNS, _delivery_number("path").alias("file_id"))
         if latest:
             records = records.unionByName(spark.read.parquet(f"{latest}/counts"))
         newest = F.max(F.struct("file_id", NUMBER)).alias("newest")
@@ -73,8 +77,7 @@ def record_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
         raise ValueError(f"file {new[0]} arrived after file {max(seen)}, whose counts are already in the history")
     if new:
         records = read_avro(spark, [paths[i] for i in new], path_col="path")
-        file_id = F.regexp_extract("path", r"([0-9]+)\.avro$", 1).cast("long").alias("from_file")
-        counts = records.groupBy(*KEY, file_id).agg(F.max(NUMBER).alias(NUMBER))
+        counts = records.groupBy(*KEY, _delivery_number("path").alias("from_file")).agg(F.max(NUMBER).alias(NUMBER))
         past = spark.read.parquet(f"{latest}/history") if latest else None
         if past is not None:
             counts = counts.unionByName(past.where("to_file is null").drop("to_file"))

@@ -46,6 +46,9 @@ ACCEPTED_AVRO_TYPES = {
 # Length of the marker that ends the header and each block of an Avro file.
 SYNC_BYTES = 16
 
+# Holds a record's path among its fields. Avro allows no space in the name of a field.
+_PATH_KEY = "file path"
+
 _CUT_OFF = "ends within a block of records"
 _NO_HEADER = "no Avro header"
 
@@ -190,16 +193,26 @@ def read_avro(spark: SparkSession, path: str | list[str], schema: T.StructType =
     except AnalysisException as exc:
         if "Failed to find data source" not in str(exc):
             raise
-    if path_col is None:
-        return spark.read.schema(schema).option("mode", "FAILFAST").json(_record_texts(spark, files)).select(*schema.fieldNames())
-    # The input format does not tell a record's file, so each file is read by its name.
-    named = [_record_texts(spark, [f]).map(lambda text, f=f: (f, text)) for f in files]
-    texts = spark.createDataFrame(spark.sparkContext.union(named), "path string, text string")
-    record = F.from_json("text", schema, {"mode": "FAILFAST"})
-    return texts.select(record.alias("record"), "path").select("record.*", F.col("path").alias(path_col))
+    texts = _record_texts(spark, files, with_path=path_col is not None)
+    fields = schema if path_col is None else T.StructType([*schema.fields, T.StructField(_PATH_KEY, T.StringType())])
+    records = spark.read.schema(fields).option("mode", "FAILFAST").json(texts)
+    return records.select(*schema.fieldNames(), *([F.col(f"`{_PATH_KEY}`").alias(path_col)] if path_col else []))
+
 
+def _record_texts(spark: SparkSession, files: list[str], with_path: bool = False) -> RDD:
+    """The records of Avro files as JSON texts, on request with the path of the record's file.
 
-def _record_texts(spark: SparkSession, files: list[str]) -> RDD:
-    """The records of Avro files as JSON texts."""
+    All files are one input, however many there are. A partition holds records of one
+    file only, so the partition tells the path.
+    """
     text = "org.apache.hadoop.io.Text"
-    return spark.sparkContext.hadoopFile(",".join(files), "org.apache.avro.mapred.AvroAsTextInputFormat", text, text).keys()
+    records = spark.sparkContext.hadoopFile(",".join(files), "org.apache.avro.mapred.AvroAsTextInputFormat", text, text)
+    if not with_path:
+        return records.keys()
+    paths = spark.sparkContext.broadcast([p.inputSplit().value().getPath().toString() for p in records._jrdd.partitions()])
+
+    def add_path(partition, pairs):
+        end = f", {json.dumps(_PATH_KEY)}: {json.dumps(paths.value[partition])}}}"
+        return (record[:-1] + end for record, _ in pairs)
+
+    return records.mapPartitionsWithIndex(add_path)

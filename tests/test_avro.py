@@ -73,6 +73,33 @@ def test_nested_folders_are_read(spark, tmp_out):
     assert bag(read_avro(spark, tmp_out).collect()) == bag(ROWS[:4])
 
 
+def test_paths_of_records_take_no_job_per_file(spark, tmp_out):
+    files = {f"{tmp_out}/{i}.avro": [("CA", "F", 1990, f"Name{i}-{j}", j) for j in range(40 * i)] for i in range(1, 7)}
+    for path, rows in files.items():
+        write_avro(spark, path, birth_schema(), rows, block_size=64)
+
+    def jobs(group, **options):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            found = read_avro(spark, tmp_out, **options)
+            return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    _, without_paths = jobs("records")
+    found, with_paths = jobs("records and paths", path_col="path")
+    assert found.columns == ["state", "gender", "year", "name", "number", "path"]
+    assert bag(found.collect()) == bag([(*row, f"file:{path}") for path, rows in files.items() for row in rows])
+    assert with_paths == without_paths
+
+
+def test_one_file_in_several_partitions_keeps_its_path(spark, tmp_out):
+    write_avro(spark, f"{tmp_out}/1.avro", birth_schema(), ROWS * 50, block_size=64)
+    found = read_avro(spark, tmp_out, path_col="path")
+    assert found.rdd.getNumPartitions() > 1
+    assert bag(found.collect()) == bag([(*row, f"file:{tmp_out}/1.avro") for row in ROWS * 50])
+
+
 @pytest.mark.parametrize("only_spark_opens", [False, True])
 @pytest.mark.parametrize("lost", [1, 40])
 def test_truncated_file_fails(spark, tmp_out, monkeypatch, lost, only_spark_opens):
