clean_counts_job: shuffle usable records before they are merged

Symptom: tasks that scan the records spill to disk, since they hold one entry for nearly every record until the shuffle.
Evidence: event logs show 933 MB spilled over 60 million records in tasks of 6 million (450 MB of memory a task), all in the aggregate before the shuffle, which combined under 1 % of the records.
Fix: records are shuffled as they are, into tasks of a million on average, and merged there. Only keys that would take up much of such a task are merged before the shuffle; they are found by counting the records by a hash of their key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3745 -> 2942 s, shuffle 4.45 -> 5.05 GB, spill 3.16 -> 0.00 GB, read 3.86 -> 4.74 GB, longest task 103 -> 49 s, peak JVM execution memory of a task 973 -> 772 MB; at 6 GB of input CPU 20616 -> 16386 s, shuffle 26.22 -> 30.97 GB, spill 20.69 -> 0.00 GB, read 22.93 -> 28.48 GB, longest task 103 -> 51 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 2476 -> 3116 s, shuffle 4.13 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 4.27 GB, longest task 49 -> 66 s, peak JVM execution memory of a task 872 -> 772 MB.

@@ -23,7 +23,7 @@ slower (measured on 20 million rows with a third in one group).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,12 @@ ColumnLike = str | Column
 # Rows that a task of a gathered table gets on average, if the table is large.
 GATHERED_ROWS = 1 << 21
 
+# The same for tasks that merge rows by keys that seldom repeat, and so hold nearly all of them.
+MERGED_ROWS = 1 << 20
+
+# Hash values by which rows are counted to find frequent keys.
+KEY_BUCKETS = 1 << 16
+
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -268,3 +274,29 @@ def gather(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     tasks = records.count() // GATHERED_ROWS
     usual = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return records.repartition(*([tasks] if tasks > usual else []), *columns)
+
+
+def frequent_keys(records: DataFrame, columns: Sequence[str]) -> Column:
+    """Condition for rows of ``records`` whose values of ``columns`` would take up much of a merging task.
+
+    Rows are counted by a hash of these values, which needs little memory however many
+    there are. Some rare values share a hash with a frequent one, so use it for plans only.
+    """
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(KEY_BUCKETS))
+    found = records.groupBy(bucket.alias("bucket")).count().where(F.col("count") > MERGED_ROWS // 4).collect()
+    return bucket.isin([r.bucket for r in found]) if found else F.lit(False)
+
+
+def merge_rows(rare: DataFrame, frequent: DataFrame, keys: Sequence[str], merges: dict[str, Callable[[str], Column]], count: int) -> DataFrame:
+    """One row per key of both inputs, with each column of ``merges`` merged by its function, in any order and grouping.
+
+    For about ``count`` rows whose keys seldom repeat. Spark's own first aggregate would hold all
+    keys of a scan task and spill them, so the rows of ``rare`` are shuffled as they are, into
+    tasks of ``MERGED_ROWS`` rows on average. Only those of ``frequent`` are merged before
+    that, so that a key with many rows does not fill a task.
+    """
+    merged = [merge(column).alias(column) for column, merge in merges.items()]
+    rows = rare.select(*keys, *merges).unionAll(frequent.groupBy(*keys).agg(*merged))
+    tasks = count // MERGED_ROWS
+    usual = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(*([tasks] if tasks > usual else []), *keys).groupBy(*keys).agg(*merged)

@@ -12,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from summit.operators.groups import frequent_keys, merge_rows
 from summit.plans import tables
 from summit.schema import BIRTH_COLUMNS, NUMBER, YEAR
 from summit.session import new_work_dir
@@ -54,6 +55,19 @@ def judge_records(records: DataFrame) -> DataFrame:
     return cleaned.select("*", reduce(and_, kept.values()).alias("usable"), broken.alias("broken"))
 
 
+def merge_usable(records: DataFrame) -> DataFrame:
+    """One row per cleaned state, gender, year and name of the usable records."""
+    key = ["state", "gender", YEAR, "name"]
+    cleaned = [F.col("clean_state").alias("state"), F.col("clean_gender").alias("gender"), YEAR, _composed(F.col("clean_name")).alias("name")]
+
+    def usable(part: DataFrame) -> DataFrame:
+        return judge_records(part).where("usable").select(*cleaned, NUMBER, F.lit(1).cast("long").alias("records"))
+
+    # Parted before they are cleaned, so that no record is cleaned twice.
+    frequent = frequent_keys(records, key)
+    return merge_rows(usable(records.where(~frequent)), usable(records.where(frequent)), key, {NUMBER: F.max, "records": F.sum}, records.count())
+
+
 def clean_counts(records: DataFrame, clean_folder: str, unusable_folder: str) -> DataFrame:
     """Write the clean counts and the unusable records as tables; return the clean counts.
 
@@ -61,12 +75,8 @@ def clean_counts(records: DataFrame, clean_folder: str, unusable_folder: str) ->
     and ``records`` the number of records behind it, copies included. Unusable records
     are kept unchanged, with ``broken`` naming the columns whose rule they break.
     """
-    judged = judge_records(records)
-    key = [F.col("clean_state").alias("state"), F.col("clean_gender").alias("gender"), YEAR, _composed(F.col("clean_name")).alias("name")]
-    usable = judged.where("usable")
-    counts = usable.select(*key, NUMBER).groupBy("state", "gender", YEAR, "name").agg(F.max(NUMBER).alias(NUMBER), F.count("*").alias("records"))
-    counts.write.parquet(clean_folder)
-    judged.where("not usable").select(*BIRTH_COLUMNS, "broken").write.parquet(unusable_folder)
+    merge_usable(records).write.parquet(clean_folder)
+    judge_records(records).where("not usable").select(*BIRTH_COLUMNS, "broken").write.parquet(unusable_folder)
     return records.sparkSession.read.parquet(clean_folder)
 
 

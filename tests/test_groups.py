@@ -8,10 +8,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from summit.functions.numeric import low32_signed
+from summit.operators import groups
 from summit.operators.groups import (
     cross_group_max_matches,
+    frequent_keys,
     group_max,
     matches_any_group_max,
+    merge_rows,
     tied_groups,
     top_per_group,
 )
@@ -186,3 +189,15 @@ def test_rewritten_input_gives_fresh_winners(spark, tmp_out):
     # A fresh read of the path must not be served maxima kept from the first run.
     second = top_per_group(read_records(spark, path), ["year"], "number").collect()
     assert [r["name"] for r in first] == ["Ann"] and [r["name"] for r in second] == ["Bea"]
+
+
+@pytest.mark.parametrize("merged_rows", [8, 1 << 20])
+def test_rows_merge_alike_with_and_without_frequent_keys(spark, monkeypatch, merged_rows):
+    monkeypatch.setattr(groups, "MERGED_ROWS", merged_rows)
+    values = [("a", 1, 5)] * 30 + [("a", 1, None), ("a", None, 2), (None, None, 3), (None, None, 4), ("b", 1, None)]
+    rows = spark.createDataFrame(values, "k string, j long, number long")
+    frequent = frequent_keys(rows, ["k", "j"])
+    assert rows.where(frequent).count() == (31 if merged_rows == 8 else 0)
+    rows = rows.withColumn("records", F.lit(1).cast("long"))
+    found = merge_rows(rows.where(~frequent), rows.where(frequent), ["k", "j"], {"number": F.max, "records": F.sum}, rows.count())
+    assert bag(found.collect()) == bag([("a", 1, 5, 31), ("a", None, 2, 1), (None, None, 4, 2), ("b", 1, None, 1)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from summit.operators import setops
-from summit.plans import lookups, relational, tables, winners
+from summit.plans import cleaning, lookups, relational, tables, winners
 
 
 def physical(df) -> str:
@@ -67,3 +67,9 @@ def test_national_ranks_shuffle_no_records_by_state(spark, sf001):
 def test_states_are_compared_without_a_shuffle_of_names(spark, sf001):
     keys = shuffle_keys(lookups.state_likeness(spark, sf001))
     assert keys and not [k for k in keys if "name" in k]
+
+
+def test_usable_records_are_shuffled_before_they_are_merged(spark, sf001):
+    plan = cleaning.merge_usable(tables.name_counts(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    # A merge before the shuffle would hold nearly all records of a scan task.
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
