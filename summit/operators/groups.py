load_check_by_state: shuffle loaded records before they are compared

Symptom: tasks that scan the loaded table spill to disk, since they hold one entry for nearly every key until the shuffle.
Evidence: over 20 million loaded records and 100 record files, the event log shows 382 MB spilled, all in the aggregate before the shuffle.
Fix: loaded records are shuffled as they are and merged in tasks of half a million on average. Delivered records, and loaded ones with a frequent key, are still merged before that. The smaller tasks also hold for clean_counts_job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1818 -> 1375 s, shuffle 5.24 -> 6.43 GB, spill 3.44 -> 0.00 GB, read 1.42 -> 2.15 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 1074 -> 872 MB; at 6 GB of input CPU 12437 -> 6579 s, shuffle 31.10 -> 39.26 GB, spill 48.37 -> 0.00 GB, read 8.54 -> 12.93 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 1074 -> 872 MB; with hot keys, at 1 GB of input CPU 1723 -> 1374 s, shuffle 4.73 -> 6.12 GB, spill 2.87 -> 0.00 GB, read 1.39 -> 2.10 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 940 -> 872 MB.

@@ -37,7 +37,7 @@ ColumnLike = str | Column
 GATHERED_ROWS = 1 << 21
 
 # The same for tasks that merge rows by keys that seldom repeat, and so hold nearly all of them.
-MERGED_ROWS = 1 << 20
+MERGED_ROWS = 1 << 19
 
 # Hash values by which rows are counted to find frequent keys.
 KEY_BUCKETS = 1 << 16
@@ -283,7 +283,7 @@ def frequent_keys(records: DataFrame, columns: Sequence[str]) -> Column:
     there are. Some rare values share a hash with a frequent one, so use it for plans only.
     """
     bucket = F.pmod(F.xxhash64(*columns), F.lit(KEY_BUCKETS))
-    found = records.groupBy(bucket.alias("bucket")).count().where(F.col("count") > MERGED_ROWS // 4).collect()
+    found = records.groupBy(bucket.alias("bucket")).count().where(F.col("count") > MERGED_ROWS // 2).collect()
     return bucket.isin([r.bucket for r in found]) if found else F.lit(False)
 
 

@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from summit.operators.groups import frequent_keys, merge_rows
+
 
 def compare_keys(delivered: DataFrame, loaded: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """One row per key of either side: the key, ``delivered``, ``loaded`` and ``kind``.
 
     Each side's value is its largest non-null ``measure`` for the key. ``kind`` is
     ``missing`` (delivered only), ``surplus`` (loaded only), ``same`` or ``changed``.
-    Null is a key value of its own. One aggregate over both sides, no join.
+    Null is a key value of its own. Both sides are merged in one shuffle, no join. Keys that are
+    delivered are usually loaded too, so the loaded rows tell how many tasks it takes.
     """
     value, none = F.col(measure).cast("long"), F.lit(None).cast("long")
-    left = delivered.select(*keys, value.alias("delivered"), none.alias("loaded"), F.lit(True).alias("is_delivered"))
-    right = loaded.select(*keys, none.alias("delivered"), value.alias("loaded"), F.lit(False).alias("is_delivered"))
-    sides = left.unionAll(right).groupBy(*keys).agg(
-        F.max("delivered").alias("delivered"),
-        F.max("loaded").alias("loaded"),
-        F.bool_or("is_delivered").alias("found_delivered"),
-        F.bool_and("is_delivered").alias("only_delivered"),
-    )
+
+    def side(rows: DataFrame, delivered: Column, loaded: Column, is_delivered: bool) -> DataFrame:
+        found = [F.lit(is_delivered).alias(c) for c in ("found_delivered", "only_delivered")]
+        return rows.select(*keys, delivered.alias("delivered"), loaded.alias("loaded"), *found)
+
+    left, right = side(delivered, value, none, True), side(loaded, none, value, False)
+    frequent = frequent_keys(loaded, keys)
+    merges = {"delivered": F.max, "loaded": F.max, "found_delivered": F.bool_or, "only_delivered": F.bool_and}
+    # Deliveries may repeat their keys, and counting them first would read them twice.
+    sides = merge_rows(right.where(~frequent), left.unionAll(right.where(frequent)), keys, merges, loaded.count())
     kind = (
         F.when(F.col("only_delivered"), "missing")
         .when(~F.col("found_delivered"), "surplus")

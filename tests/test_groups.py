@@ -191,7 +191,7 @@ def test_rewritten_input_gives_fresh_winners(spark, tmp_out):
     assert [r["name"] for r in first] == ["Ann"] and [r["name"] for r in second] == ["Bea"]
 
 
-@pytest.mark.parametrize("merged_rows", [8, 1 << 20])
+@pytest.mark.parametrize("merged_rows", [8, 1 << 19])
 def test_rows_merge_alike_with_and_without_frequent_keys(spark, monkeypatch, merged_rows):
     monkeypatch.setattr(groups, "MERGED_ROWS", merged_rows)
     values = [("a", 1, 5)] * 30 + [("a", 1, None), ("a", None, 2), (None, None, 3), (None, None, 4), ("b", 1, None)]

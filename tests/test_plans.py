@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from summit.operators import setops
+from summit.operators import load_check, setops
 from summit.plans import cleaning, lookups, relational, tables, winners
 
 
@@ -73,3 +73,11 @@ def test_usable_records_are_shuffled_before_they_are_merged(spark, sf001):
     plan = cleaning.merge_usable(tables.name_counts(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     # A merge before the shuffle would hold nearly all records of a scan task.
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_loaded_records_are_shuffled_before_they_are_compared(spark, sf001):
+    loaded, delivered = tables.name_counts(spark, sf001), tables.name_counts_extract(spark, sf001)
+    compared = load_check.compare_keys(delivered, loaded, ["state", "gender", "year", "name"], "number")
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    # A merge before the shuffle would hold nearly all loaded keys of a scan task.
+    assert "Aggregate" not in plan.split("Union")[1].split("FileScan")[0]
