@@ -63,7 +63,7 @@ def state_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     decade = (F.col(YEAR) - F.pmod(F.col(YEAR), F.lit(10))).alias("decade")
     given = counts.groupBy(*name, decade, "state").agg(F.sum(NUMBER).alias("born"))
     folder = new_work_dir(spark, "names-by-decade")
-    given.groupBy(*name, "decade").agg(F.sort_array(F.collect_list(F.struct("state", "born"))).alias("states")).write.parquet(folder)
+    given.groupBy(*name, "decade").agg(F.collect_list(F.struct("state", "born")).alias("states")).write.parquet(folder)
     given = spark.read.parquet(folder).select("decade", "states")
 
     births = given.select("decade", F.inline("states")).groupBy("decade", "state").agg(F.sum("born").alias("births"))
@@ -72,13 +72,13 @@ def state_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     def side(df: DataFrame, letter: str) -> DataFrame:
         return df.withColumnsRenamed({c: f"{c}_{letter}" for c in ("state", "born", "births") if c in df.columns})
 
-    # Each state with those after it in order.
-    first = given.select("decade", "states", F.posexplode("states").alias("place", "a"))
-    later = F.slice("states", F.col("place") + 2, F.size("states"))
-    both = first.select("decade", F.col("a.state").alias("state_a"), F.col("a.born").alias("born_a"), F.inline(later).alias("state_b", "born_b"))
-    both = both.join(side(births, "a"), ["decade", "state_a"]).join(side(births, "b"), ["decade", "state_b"])
+    # The first state's share is looked up once for each name, not for each pair.
+    first = given.select("decade", "states", F.inline("states").alias("state_a", "born_a")).join(side(births, "a"), ["decade", "state_a"])
+    first = first.select("decade", "states", "state_a", (F.col("born_a") / F.col("births_a")).alias("share_a"))
+    both = first.select("decade", "state_a", "share_a", F.inline("states").alias("state_b", "born_b")).where(F.col("state_a") < F.col("state_b"))
+    both = both.join(side(births, "b"), ["decade", "state_b"])
     pair = ["decade", "state_a", "state_b"]
-    smaller = F.least(F.col("born_a") / F.col("births_a"), F.col("born_b") / F.col("births_b"))
+    smaller = F.least("share_a", F.col("born_b") / F.col("births_b"))
     alike = both.groupBy(*pair).agg(F.count("*").alias("shared_names"), F.sum(smaller).alias("overlap"))
     states = births.select("decade", "state")
     pairs = side(states, "a").join(side(states, "b"), "decade").where(F.col("state_a") < F.col("state_b"))

@@ -69,6 +69,12 @@ def test_states_are_compared_without_a_shuffle_of_names(spark, sf001):
     assert keys and not [k for k in keys if "name" in k]
 
 
+def test_shares_are_looked_up_before_states_are_paired(spark, sf001):
+    plan = lookups.state_likeness(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    second, first = plan.split("Generate inline")[1:]
+    assert "Join" in second and "Join" not in first
+
+
 def test_usable_records_are_shuffled_before_they_are_merged(spark, sf001):
     plan = cleaning.merge_usable(tables.name_counts(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     # A merge before the shuffle would hold nearly all records of a scan task.
